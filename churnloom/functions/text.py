@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 # The characters that have Unicode's White_Space property.
 WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0 "
-    "           "
-    "    　"
+    "\t\n\v\f\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 _UNCASED_CHARACTER = r"([^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}])"
@@ -29,10 +29,11 @@ def title_case(text: Column) -> Column:
     """Capitalise each run of letters: ``e-commerce`` gives ``E-Commerce`` and ``b2b`` gives ``B2B``.
 
     ``initcap`` starts a word only after a space, so one is put after every character that has no case
-    and is taken out again afterwards.
+    and is taken out again afterwards. A plain capitalised word, by far the usual value, skips all that.
     """
     spaced = F.regexp_replace(text, _UNCASED_CHARACTER, "$1 ")
-    return F.regexp_replace(F.initcap(spaced), _UNCASED_CHARACTER + " ", "$1")
+    capitalised = F.regexp_replace(F.initcap(spaced), _UNCASED_CHARACTER + " ", "$1")
+    return F.when(text.rlike(r"^[A-Z][a-z]*\z"), text).otherwise(capitalised)
 
 
 def first_match(text: Column, pattern: str) -> Column:

@@ -80,7 +80,7 @@ def run_refresh(
     earlier = Progress.load(output)
     progress = Progress(_describe_request(input_dir, output, as_of), earlier.runs + 1)
     if earlier.request == progress.request:
-        intact = takewhile(lambda stage: stage in earlier.finished and all(map(output.has, STAGE_OUTPUTS[stage])), stages)
+        intact = takewhile(lambda stage: all(map(output.has, STAGE_OUTPUTS[stage])), earlier.finished)
         progress.finished = {stage: earlier.finished[stage] for stage in intact}
     # Saved before anything is overwritten, so that the note never vouches for outputs of another request.
     progress.save(output)

@@ -26,7 +26,7 @@ def plan_moves(subscriptions: DataFrame, as_of: date) -> DataFrame:
     history, by_month = so_far(["account_id"], "month"), in_order(["account_id"], "month")
     highest_plan = F.coalesce(*[F.when(F.sum(plan).over(history) > 0, plan) for plan in reversed(PAID_PLANS)])
     states = (
-        monthly_changes(subscriptions.where(F.col("plan_tier").isin(*PAID_PLANS)), on_plan)
+        monthly_changes(subscriptions, on_plan)
         .where(F.col("month") <= last_month)
         .withColumn("plan", highest_plan)
         .withColumn("has_paid", F.count("plan").over(history) > 0)

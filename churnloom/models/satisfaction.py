@@ -46,7 +46,8 @@ def estimate_satisfaction(tickets: DataFrame, train_before: date) -> DataFrame:
         centred = [or_zero(predictor - mean) for predictor, mean in zip(predictors, means, strict=True)]
         regression = LinearRegression(labelCol="satisfaction_score", solver="normal", regParam=_RIDGE)
         model = regression.fit(training.withColumn("features", array_to_vector(F.array(*centred))))
-        effects = [term * weight for term, weight in zip(centred, model.coefficients.tolist(), strict=True)]
+        weights = model.coefficients.toArray().tolist()
+        effects = [term * weight for term, weight in zip(centred, weights, strict=True)]
         lowest, highest = map(F.lit, SATISFACTION_RANGE)
         estimate = F.greatest(lowest, F.least(highest, sum(effects, F.lit(model.intercept))))
     return others.select("ticket_id", "satisfaction_score", estimate.alias("estimated_score"))

@@ -56,10 +56,8 @@ def feedback_topics(
     """
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     own_words = F.array_except(words(F.col("feedback_text")), stop_words)
-    comments = materialize(
-        events.dropna(subset="feedback_text").distinct().select("reason_code", "refund_amount_usd", own_words.alias("words")),
-        "comments",
-    )
+    commented = events.dropna(subset="feedback_text").distinct()
+    comments = materialize(commented.select("reason_code", "refund_amount_usd", own_words.alias("words")), "comments")
     vocabulary = _vocabulary(comments, vocabulary_size, max_word_share)
     if vocabulary:
         assigned, descriptions = _main_topics(comments, vocabulary, count, words_shown, passes, seed)

@@ -30,14 +30,14 @@ def support_forecast(tickets: DataFrame, first_day: date, days: int = FORECAST_D
         .groupBy("priority", F.datediff(F.to_date("submitted_at"), F.lit(first_day)).alias("offset"))
         .count()
     )
-    in_rhythm = offset.between(-_RHYTHM_DAYS, -1)
+    in_rhythm, in_forecast = offset.between(-_RHYTHM_DAYS, -1), offset.between(0, days - 1)
     history = daily.groupBy("priority").agg(
         F.min(offset).alias("earliest"),
         (tickets_where(offset.between(-_LEVEL_DAYS, -1)) / _LEVEL_DAYS).alias("baseline"),
         (tickets_where(offset.between(-2 * _LEVEL_DAYS, -_LEVEL_DAYS - 1)) / _LEVEL_DAYS).alias("former_level"),
         tickets_where(in_rhythm).alias("all_weekdays"),
         F.array(*[tickets_where(in_rhythm & (F.pmod(offset, 7) == day)) for day in range(7)]).alias("by_weekday"),
-        F.map_from_entries(F.collect_list(F.when(offset.between(0, days - 1), F.struct(offset, "count")))).alias("actual"),
+        F.map_from_entries(F.collect_list(F.when(in_forecast, F.struct(offset, "count")))).alias("actual"),
     )
 
     baseline = F.col("baseline")

@@ -54,8 +54,8 @@ def frequent_feature_sets(
 
 def _account_masks(uses: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per 64 accounts, one bit each: who ``uses`` each feature, and who has ``churned``."""
-    flags = [f"uses_{place}" for place in range(len(features))]
-    has_used = [F.bool_or(F.col("feature_name") == name).alias(flag) for name, flag in zip(features, flags, strict=True)]
+    flags = {f"uses_{place}": name for place, name in enumerate(features)}
+    has_used = [F.bool_or(F.col("feature_name") == name).alias(flag) for flag, name in flags.items()]
     # Sorting makes the numbering the same if a task has to run again.
     numbered = (
         uses.groupBy("account_id", "is_churned")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from churnloom.functions.bins import TENURE_GROUPS
 from churnloom.functions.numeric import or_zero, percent, rounded
+from churnloom.operators.joins import with_group_facts
 from churnloom.operators.reshape import complete_domain
 from churnloom.sources.scratch import materialize
 
@@ -49,7 +50,7 @@ def histogram(rows: DataFrame, column: str, by: str, bins: int = HISTOGRAM_BINS)
     guess = F.floor((value - low) / (high - low) * bins).cast("int")
     corrected = F.when(value < edge(guess), guess - 1).when(value >= edge(guess + 1), guess + 1).otherwise(guess)
     filled = (
-        counts.join(ranges, by)
+        with_group_facts(counts, ranges, by)
         .groupBy(by, F.least(corrected, F.lit(bins - 1)).alias("bin_index"))
         .agg(F.sum("count").alias("count"))
     )

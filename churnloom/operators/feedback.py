@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnloom.functions.text import words
+from churnloom.operators.joins import with_group_facts
 from churnloom.sources.scratch import materialize
 
 
@@ -28,11 +29,8 @@ def feedback_terms(events: DataFrame, per_reason: int = 20) -> DataFrame:
     )
     by_reason = counts.groupBy("reason_code").agg(F.sum("comments_begun").alias("reason_comments"))
     by_word = counts.groupBy("word").agg(F.sum("comments").alias("word_comments"))
-    margins = (
-        counts.join(by_word, "word")
-        .join(by_reason, "reason_code")
-        .withColumn("all_comments", counts.agg(F.sum("comments_begun")).scalar())
-    )
+    margins = with_group_facts(counts.join(by_word, "word"), by_reason, "reason_code")
+    margins = margins.withColumn("all_comments", counts.agg(F.sum("comments_begun")).scalar())
     # Ranking by the excess times the number of comments keeps to integers, so ties are exact.
     observed = _exact_product("comments", "all_comments")
     expected = _exact_product("reason_comments", "word_comments")

@@ -1,10 +1,12 @@
-"""Joins from a log to its parent table that stay balanced when a few keys hold much of the log."""
+"""Many-to-one joins that stay balanced when a few keys hold much of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_GROUPS = 100_000
+
 _SALT = "_salt"
 _PROBE_FRACTION = 0.01
 _SPREAD_KEYS = 50
@@ -27,6 +29,16 @@ def lookup(rows: DataFrame, parents: DataFrame, on: Sequence[str], how: str = "l
     return dealt.join(copied, [*on, _SALT], how).drop(_SALT)
 
 
+def with_group_facts(rows: DataFrame, facts: DataFrame, on: str, max_groups: int = MAX_BROADCAST_GROUPS) -> DataFrame:
+    """An inner join to one short row of facts per group, where a few groups may hold all rows.
+
+    The facts are broadcast if a count shows that there are at most ``max_groups``, and looked up otherwise.
+    """
+    if facts.limit(max_groups + 1).count() <= max_groups:
+        return rows.join(F.broadcast(facts), on)
+    return lookup(rows, facts, [on], "inner")
+
+
 def subscription_owners(subscriptions: DataFrame) -> DataFrame:
     """The account of each subscription."""
     return subscriptions.select("subscription_id", "account_id").where(F.col("account_id").isNotNull())

@@ -80,8 +80,8 @@ def upgrade_funnel(accounts: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 def paying_changes(subscriptions: DataFrame) -> DataFrame:
     """Per account and ``day``: how many paying subscriptions ``started``, and the net ``change`` in their number."""
-    paying = subscriptions.where(ever_pays() & F.isnotnull("account_id"))
-    return level_changes(paying, ["account_id"], F.col("start_date"), F.col("end_date"), {"change": F.lit(1)}, "day")
+    start, end = F.col("start_date"), F.col("end_date")
+    return level_changes(subscriptions, ["account_id"], start, end, {"change": F.lit(1)}, "day", ever_pays())
 
 
 def paying_spells(subscriptions: DataFrame) -> DataFrame:

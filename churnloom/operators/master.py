@@ -1,11 +1,12 @@
 """The master table: one row per account with its rollups and segments.
 
-It is assembled from steps that each add a block of columns. A report that needs only some blocks can
-apply only those steps, and so never touches the other logs.
+It is assembled from steps that each add a block of columns. A report that needs only some blocks asks for
+those, and so never touches the other logs.
 """
 
 from collections.abc import Mapping
 from datetime import date
+from enum import Flag, auto
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +17,10 @@ from churnloom.functions.dates import month_label, quarter_label
 from churnloom.functions.numeric import rounded
 from churnloom.operators import cleaning
 from churnloom.operators.ordering import quantile_tier, rank_first
-from churnloom.operators.rollups import subscription_rollup, ticket_rollup, usage_rollup
+from churnloom.operators.rollups import engagement_rollup, subscription_rollup, ticket_rollup, usage_rollup
 from churnloom.schemas import MASTER_ACCOUNTS
 from churnloom.session import run_together
 
-MASTER_SOURCES = ("accounts", "subscriptions", "feature_usage", "support_tickets")
-
 REVENUE_TIERS = ("Low", "Medium", "High", "Very High")
 
 # The cohort of accounts whose signup date is missing or unreadable.
@@ -37,6 +36,27 @@ ZERO_WHEN_ABSENT = (
 )
 
 
+class Block(Flag):
+    """The parts of the master table that cost a scan or a sort of their own.
+
+    ``BILLING``, the account and subscription columns, is always there. ``ENGAGEMENT`` is the score with its
+    inputs, its tier and the risk flag; ``USAGE`` is that and the rest of the usage rollup.
+    """
+
+    BILLING = 0
+    REVENUE_TIER = auto()
+    ENGAGEMENT = auto()
+    USAGE = auto()
+    SUPPORT = auto()
+    ALL = REVENUE_TIER | ENGAGEMENT | USAGE | SUPPORT
+
+    @property
+    def sources(self) -> list[str]:
+        """The raw tables that these blocks are made from."""
+        logs = {"feature_usage": Block.ENGAGEMENT | Block.USAGE, "support_tickets": Block.SUPPORT}
+        return ["accounts", "subscriptions", *[log for log, readers in logs.items() if self & readers]]
+
+
 def with_rollup(accounts: DataFrame, rollup: DataFrame) -> DataFrame:
     """Attach a one-row-per-account table. Every account stays; rows of unknown accounts do not."""
     zero_filled = [name for name in ZERO_WHEN_ABSENT if name in rollup.columns]
@@ -86,32 +106,46 @@ def with_engagement(billed: DataFrame, scored_usage: DataFrame) -> DataFrame:
     )
 
 
-def master_accounts(
-    status: DataFrame, subscriptions: DataFrame, usage: DataFrame, tickets: DataFrame
-) -> DataFrame:
+def _assemble(billed: DataFrame, scored_usage: DataFrame | None, support: DataFrame | None) -> DataFrame:
+    master = with_signup_periods(billed)
+    if scored_usage is not None:
+        master = with_engagement(master, scored_usage)
+    if support is not None:
+        master = with_rollup(master, support)
+    return master.select([name for name in MASTER_ACCOUNTS.names if name in master.columns])
+
+
+def master_accounts(status: DataFrame, subscriptions: DataFrame, usage: DataFrame, tickets: DataFrame) -> DataFrame:
     """All 45 columns, from the labelled accounts and the cleaned subscriptions, usage and tickets."""
-    tiered, scored_usage = run_together(
-        status.sparkSession,
-        [
-            lambda: with_revenue_tier(with_billing(status, subscriptions)),
-            lambda: usage_rollup(usage, subscriptions),
-        ],
-    )
-    master = with_rollup(with_engagement(tiered, scored_usage), ticket_rollup(tickets))
-    return with_signup_periods(master).select(MASTER_ACCOUNTS.names)
-
-
-def master_from_raw(raw: Mapping[str, DataFrame], as_of: date) -> DataFrame:
-    """:func:`master_accounts` straight from the ``MASTER_SOURCES``, with no cleaned tables stored between."""
-    status = cleaning.account_churn_status(raw["accounts"])
-    usage, tickets = run_together(
-        status.sparkSession,
-        [
-            lambda: cleaning.clean_feature_usage(raw["feature_usage"]),
-            lambda: cleaning.clean_support_tickets(raw["support_tickets"]),
-        ],
-    )
-    return master_accounts(status, cleaning.clean_subscriptions(raw["subscriptions"], as_of), usage, tickets)
+    parts = [
+        lambda: with_revenue_tier(with_billing(status, subscriptions)),
+        lambda: usage_rollup(usage, subscriptions),
+        lambda: ticket_rollup(tickets),
+    ]
+    return _assemble(*run_together(status.sparkSession, parts))
+
+
+def master_from_raw(raw: Mapping[str, DataFrame], as_of: date, blocks: Block = Block.ALL) -> DataFrame:
+    """The master table, or only some blocks of it, straight from the raw tables in ``blocks.sources``."""
+    subscriptions = cleaning.clean_subscriptions(raw["subscriptions"], as_of)
+
+    def billing() -> DataFrame:
+        billed = with_billing(cleaning.account_churn_status(raw["accounts"]), subscriptions)
+        return with_revenue_tier(billed) if Block.REVENUE_TIER in blocks else billed
+
+    def usage() -> DataFrame | None:
+        if Block.USAGE in blocks:
+            return usage_rollup(cleaning.clean_feature_usage(raw["feature_usage"]), subscriptions)
+        if Block.ENGAGEMENT in blocks:
+            return engagement_rollup(cleaning.standardize(raw["feature_usage"]), subscriptions)
+        return None
+
+    def support() -> DataFrame | None:
+        if Block.SUPPORT in blocks:
+            return ticket_rollup(cleaning.clean_support_tickets(raw["support_tickets"]))
+        return None
+
+    return _assemble(*run_together(subscriptions.sparkSession, [billing, usage, support]))
 
 
 def by_status(master: DataFrame, churned: bool) -> DataFrame:

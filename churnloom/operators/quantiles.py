@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnloom.operators.joins import with_group_facts
 from churnloom.operators.ordering import running_count
 
 # Spark's ``percentile`` keeps every distinct value in one task. It is used only up to this many.
@@ -39,7 +40,7 @@ def grouped_quantiles(
         return below + (above - below) * F.max(position - F.floor(position))
 
     columns = [quantile(fraction).alias(name) for name, fraction in quantiles.items()]
-    return ranked.join(extents, "group").groupBy(*by).agg(F.sum("rows").alias("row_count"), *columns)
+    return with_group_facts(ranked, extents, "group").groupBy(*by).agg(F.sum("rows").alias("row_count"), *columns)
 
 
 def exact_quantile(

@@ -39,9 +39,8 @@ def mrr_by_plan(subscriptions: DataFrame, day: date) -> DataFrame:
 
 def monthly_changes(subscriptions: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
     """Per account and ``month``: how the amounts of its paying subscriptions changed since the month before."""
-    paying = subscriptions.where(ever_pays() & F.isnotnull("account_id"))
     start, end = month_number("start_date"), month_number("end_date")
-    return level_changes(paying, ["account_id"], start, end, amounts, "month").drop("started")
+    return level_changes(subscriptions, ["account_id"], start, end, amounts, "month", ever_pays()).drop("started")
 
 
 def _mrr_changes(subscriptions: DataFrame) -> DataFrame:
@@ -160,7 +159,7 @@ def account_month_history(
     )
     entries = union_all(
         [
-            counted(accounts, "signup_date", "signups"),
+            counted(accounts.dropna(subset="signup_date"), "signup_date", "signups"),
             counted(tickets, F.to_date("submitted_at"), "ticket_count"),
             counted(events, "churn_date", "churn_event_count"),
             monthly_usage.withColumn("features_used", F.isnotnull("feature_name").cast("int")),
@@ -168,11 +167,10 @@ def account_month_history(
         ]
     )
     flows = ["usage_events", "features_used", "ticket_count", "churn_event_count"]
-    months = (
-        entries.dropna(subset="month")
-        .groupBy("account_id", "month")
-        .agg(*[total(name).alias(name) for name in (*flows, "signups", "change")], F.max("usage_date").alias("used"))
+    months = entries.groupBy("account_id", "month").agg(
+        *[total(name).alias(name) for name in (*flows, "signups", "change")], F.max("usage_date").alias("used")
     )
+    # Undated entries sort before the signup, and so drop out with the months before it.
     history = so_far(["account_id"], "month")
     levels = months.withColumns(
         {

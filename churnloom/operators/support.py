@@ -32,15 +32,10 @@ def support_latency(tickets: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def support_backlog(tickets: DataFrame) -> DataFrame:
     """Tickets opened, closed and still open, per priority and day. A redelivered ticket counts once."""
-    is_in_order = F.isnull("closed_at") | (F.col("closed_at") >= F.col("submitted_at"))
-    cases = (
-        tickets.select("ticket_id", "submitted_at", "closed_at", "priority")
-        .dropna(subset=["submitted_at", "priority"])
-        .where(is_in_order)
-        .distinct()
-    )
+    cases = tickets.select("ticket_id", "submitted_at", "closed_at", "priority").dropna(subset="priority").distinct()
+    is_in_order = F.coalesce("closed_at", "submitted_at") >= F.col("submitted_at")
     opened, closed = F.to_date("submitted_at"), F.to_date("closed_at")
-    changes = level_changes(cases, ["priority"], opened, closed, {"change": F.lit(1)}, "report_date")
+    changes = level_changes(cases, ["priority"], opened, closed, {"change": F.lit(1)}, "report_date", is_in_order)
     all_days = Window.partitionBy()
     spanned = changes.withColumns(
         {"first_day": F.min("report_date").over(all_days), "last_day": F.max("report_date").over(all_days)}

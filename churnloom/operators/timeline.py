@@ -26,19 +26,26 @@ def so_far(by: Sequence[str], *time: str | Column) -> WindowSpec:
 
 
 def level_changes(
-    periods: DataFrame, by: Sequence[str], start: Column, end: Column, amounts: Mapping[str, Column], time: str
+    periods: DataFrame,
+    by: Sequence[str],
+    start: Column,
+    end: Column,
+    amounts: Mapping[str, Column],
+    time: str,
+    where: Column | None = None,
 ) -> DataFrame:
     """Per key and ``time``: the net change of each amount, and how many periods ``started``.
 
-    A period includes its start and not its end; a null end never comes.
+    A period includes its start and not its end; a null end never comes. A condition on the dates is cheaper
+    as ``where`` than as a filter beforehand, in which Spark would parse them again for every mention.
     """
-    edges = F.array(
-        F.struct(start.alias(time), F.lit(1).alias("sign")), F.struct(end.alias(time), F.lit(-1).alias("sign"))
-    )
+    opening = F.struct(start.alias(time), F.lit(1).alias("sign"))
+    closing = F.struct(end.alias(time), F.lit(-1).alias("sign"))
+    edges = F.array(opening, closing)
     sign = F.col("sign")
     return (
-        periods.select(*by, *[amount.alias(name) for name, amount in amounts.items()], edges.alias("edges"))
-        .select(*by, *amounts, F.inline("edges"))
+        periods.withColumns(dict(amounts))
+        .select(*by, *amounts, F.inline(edges if where is None else F.when(where, edges)))
         .where(F.col(time).isNotNull())
         .groupBy(*by, time)
         .agg(F.count_if(sign > 0).alias("started"), *[F.sum(sign * F.col(name)).alias(name) for name in amounts])

@@ -9,7 +9,8 @@ from churnloom.functions.numeric import rounded
 from churnloom.jobs.cleaning import write_cleaned_tables
 from churnloom.jobs.features import FEATURE_INPUTS, run_features
 from churnloom.operators import cleaning, joins, master, rollups
-from churnloom.plans.inputs import AS_OF, billed_accounts, output_folder, scored_accounts, standardized
+from churnloom.operators.master import Block
+from churnloom.plans.inputs import AS_OF, master_view, output_folder, standardized
 from churnloom.sources.inputs import read_table, read_tables
 
 
@@ -37,13 +38,13 @@ def ticket_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All accounts ranked by total MRR and split into four tiers."""
-    tiered = master.with_revenue_tier(billed_accounts(spark, data_dir, AS_OF).select("account_id", "total_mrr"))
+    tiered = master.with_revenue_tier(master_view(spark, data_dir, Block.BILLING).select("account_id", "total_mrr"))
     return tiered.withColumn("total_mrr", rounded(F.col("total_mrr")))
 
 
 def account_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each account's tenure group, signup cohort, tiers, lifetime value and high-risk flag."""
-    return scored_accounts(spark, data_dir, as_of, tiered=True).select(
+    return master_view(spark, data_dir, Block.ENGAGEMENT | Block.REVENUE_TIER, as_of).select(
         "account_id",
         "TenureGroup",
         "signup_month",
@@ -58,7 +59,7 @@ def account_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 def high_risk_accounts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The high-risk accounts that have not churned yet, as a work list for onboarding."""
-    retained = master.by_status(scored_accounts(spark, data_dir, as_of), churned=False)
+    retained = master.by_status(master_view(spark, data_dir, Block.ENGAGEMENT, as_of), churned=False)
     return retained.where(F.col("HighRisk") == 1).select(
         "account_id", "account_name", "plan_tier", "max_tenure_months", "engagement_score", "total_mrr"
     )
@@ -69,5 +70,5 @@ def master_accounts(
 ) -> DataFrame:
     """Clean and store the source tables, then write the 45-column master table as CSV and return it."""
     cleaned = output_folder(spark, output_dir, "parquet")
-    write_cleaned_tables(read_tables(spark, data_dir, master.MASTER_SOURCES), cleaned, as_of, FEATURE_INPUTS)
+    write_cleaned_tables(read_tables(spark, data_dir, Block.ALL.sources), cleaned, as_of, FEATURE_INPUTS)
     return run_features(cleaned, output_folder(spark, cleaned.root, "csv"), as_of)

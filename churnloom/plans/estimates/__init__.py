@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnloom.operators import sampling, sketches
 from churnloom.operators.reshape import stack_labelled
-from churnloom.plans.inputs import AS_OF, billed_accounts, output_folder, standardized
+from churnloom.operators.master import Block
+from churnloom.plans.inputs import master_view, output_folder, standardized
 from churnloom.schemas import FOREIGN_KEYS
 
 
@@ -38,4 +39,4 @@ def stratified_account_sample(
 
 def mrr_loss_intervals(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """The share of MRR lost to churn with a bootstrapped 95% interval, overall and per plan tier."""
-    return sampling.mrr_loss_intervals(billed_accounts(spark, data_dir, AS_OF), seed=seed)
+    return sampling.mrr_loss_intervals(master_view(spark, data_dir, Block.BILLING), seed=seed)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnloom.jobs.exploration import run_exploration
 from churnloom.operators import charts, cohorts, profiling
-from churnloom.plans.inputs import AS_OF, billed_accounts, labelled_accounts, output_folder, scored_accounts
+from churnloom.operators.master import Block
+from churnloom.plans.inputs import AS_OF, labelled_accounts, master_view, output_folder
 from churnloom.sources.inputs import read_tables
 
 
@@ -46,12 +47,12 @@ def churn_rate_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_by_tenure(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The churn rate of each of the five tenure groups, empty ones included."""
-    return charts.churn_by_tenure(billed_accounts(spark, data_dir, as_of))
+    return charts.churn_by_tenure(master_view(spark, data_dir, Block.BILLING, as_of))
 
 
 def engagement_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of engagement scores among retained and among churned accounts, in 30 bins each."""
-    return charts.engagement_histogram(scored_accounts(spark, data_dir, AS_OF))
+    return charts.engagement_histogram(master_view(spark, data_dir, Block.ENGAGEMENT))
 
 
 def retention_trend(spark: SparkSession, data_dir: str) -> DataFrame:

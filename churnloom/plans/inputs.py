@@ -4,16 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnloom.operators import master
-from churnloom.operators.cleaning import (
-    account_churn_status,
-    clean_feature_usage,
-    clean_subscriptions,
-    clean_support_tickets,
-    standardize,
-)
-from churnloom.operators.rollups import engagement_rollup, ticket_rollup, usage_rollup
-from churnloom.session import run_together
+from churnloom.operators.cleaning import account_churn_status, standardize
+from churnloom.operators.master import Block, master_from_raw, with_signup_periods
 from churnloom.sources.inputs import read_table, read_tables
 from churnloom.sources.outputs import OutputFolder
 from churnloom.sources.scratch import scratch_folder
@@ -30,44 +22,12 @@ def standardized(spark: SparkSession, data_dir: str, *tables: str) -> list[DataF
 
 def labelled_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master table's columns that come from the account table alone."""
-    return master.with_signup_periods(account_churn_status(read_table(spark, data_dir, "accounts")))
+    return with_signup_periods(account_churn_status(read_table(spark, data_dir, "accounts")))
 
 
-def billed_accounts(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    """The master table's columns that come from accounts and subscriptions, short of the revenue tier."""
-    accounts, subscriptions = read_tables(spark, data_dir, ["accounts", "subscriptions"]).values()
-    billed = master.with_billing(account_churn_status(accounts), clean_subscriptions(subscriptions, as_of))
-    return master.with_signup_periods(billed)
-
-
-def scored_accounts(spark: SparkSession, data_dir: str, as_of: date, tiered: bool = False) -> DataFrame:
-    """:func:`billed_accounts` with engagement and risk and, if ``tiered``, the revenue tier."""
-    raw = read_tables(spark, data_dir, ["accounts", "subscriptions", "feature_usage"])
-    subscriptions = clean_subscriptions(raw["subscriptions"], as_of)
-
-    def billing() -> DataFrame:
-        billed = master.with_billing(account_churn_status(raw["accounts"]), subscriptions)
-        return master.with_revenue_tier(billed) if tiered else billed
-
-    def engagement() -> DataFrame:
-        return engagement_rollup(standardize(raw["feature_usage"]), subscriptions)
-
-    return master.with_signup_periods(master.with_engagement(*run_together(spark, [billing, engagement])))
-
-
-def measured_accounts(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    """All of the master table but the revenue tier, the one column that takes a sort."""
-    accounts, subscriptions, usage, tickets = read_tables(spark, data_dir, master.MASTER_SOURCES).values()
-    subscriptions = clean_subscriptions(subscriptions, as_of)
-    scored_usage, support = run_together(
-        spark,
-        [
-            lambda: usage_rollup(clean_feature_usage(usage), subscriptions),
-            lambda: ticket_rollup(clean_support_tickets(tickets)),
-        ],
-    )
-    billed = master.with_billing(account_churn_status(accounts), subscriptions)
-    return master.with_signup_periods(master.with_rollup(master.with_engagement(billed, scored_usage), support))
+def master_view(spark: SparkSession, data_dir: str, blocks: Block, as_of: date = AS_OF) -> DataFrame:
+    """The given blocks of the master table. Only the tables that they need are read."""
+    return master_from_raw(read_tables(spark, data_dir, blocks.sources), as_of, blocks)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, file_format: str) -> OutputFolder:

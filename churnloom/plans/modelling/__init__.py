@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnloom.models import lifetime, odds, personas, plan_states, prediction, reasons, satisfaction, topics, workload
 from churnloom.operators.lifecycle import account_lifetimes
-from churnloom.plans.inputs import AS_OF, measured_accounts, output_folder, standardized
+from churnloom.operators.master import Block
+from churnloom.plans.inputs import AS_OF, master_view, output_folder, standardized
 from churnloom.schemas import SOURCE_TABLES
 from churnloom.sources.literals import literal_table
 from churnloom.sources.outputs import OutputFolder
@@ -62,7 +63,7 @@ def current_churn_risk(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 def churn_odds_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How plan, plan changes, renewal, engagement and support each change the odds of churn."""
-    return odds.churn_odds(measured_accounts(spark, data_dir, AS_OF))
+    return odds.churn_odds(master_view(spark, data_dir, Block.ENGAGEMENT | Block.SUPPORT))
 
 
 def lifetime_model(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

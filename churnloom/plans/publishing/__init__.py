@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from churnloom.jobs.manifest import check_exports
 from churnloom.jobs.refresh import refresh_inventory, run_refresh
 from churnloom.jobs.reports import report_cells, run_cohorts, run_metrics
-from churnloom.operators.master import MASTER_SOURCES, master_from_raw
+from churnloom.operators.master import Block
 from churnloom.operators.reshape import stack_labelled
-from churnloom.plans.inputs import AS_OF, output_folder
-from churnloom.sources.inputs import read_table, read_tables
+from churnloom.plans.inputs import AS_OF, master_view, output_folder
+from churnloom.sources.inputs import read_table
 from churnloom.sources.outputs import OutputFolder
 
 
 def _folder_with_master(spark: SparkSession, data_dir: str, as_of: date, output_dir: str | None) -> OutputFolder:
     folder = output_folder(spark, output_dir, "csv")
-    folder.write("master_accounts", master_from_raw(read_tables(spark, data_dir, MASTER_SOURCES), as_of))
+    folder.write("master_accounts", master_view(spark, data_dir, Block.ALL, as_of))
     return folder
 
 

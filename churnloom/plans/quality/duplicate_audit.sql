@@ -8,11 +8,18 @@ WITH table_names(table_name) AS (
     SELECT 'feature_usage', usage_id, t::VARCHAR FROM feature_usage t
     UNION ALL
     SELECT 'support_tickets', ticket_id, t::VARCHAR
-    FROM (SELECT * REPLACE (if(isnan(resolution_time_hours), NULL, resolution_time_hours) AS resolution_time_hours,
-                            if(isnan(satisfaction_score), NULL, satisfaction_score) AS satisfaction_score) FROM support_tickets) t
+    FROM (
+        SELECT * REPLACE (
+            if(isnan(resolution_time_hours), NULL, resolution_time_hours) AS resolution_time_hours,
+            if(isnan(satisfaction_score), NULL, satisfaction_score) AS satisfaction_score
+        )
+        FROM support_tickets
+    ) t
     UNION ALL
     SELECT 'churn_events', churn_event_id, t::VARCHAR
-    FROM (SELECT * REPLACE (if(isnan(refund_amount_usd), NULL, refund_amount_usd) AS refund_amount_usd) FROM churn_events) t
+    FROM (
+        SELECT * REPLACE (if(isnan(refund_amount_usd), NULL, refund_amount_usd) AS refund_amount_usd) FROM churn_events
+    ) t
 ), compared AS (
     SELECT *, content <> min(content) OVER (PARTITION BY table_name, id) AS conflicts FROM contents
 )

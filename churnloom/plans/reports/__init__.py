@@ -5,30 +5,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from churnloom.operators import associations, cohorts, metrics
-from churnloom.plans.inputs import (
-    AS_OF,
-    billed_accounts,
-    labelled_accounts,
-    measured_accounts,
-    output_folder,
-    scored_accounts,
-)
+from churnloom.operators.master import Block
+from churnloom.plans.inputs import AS_OF, labelled_accounts, master_view, output_folder
 from churnloom.sources.inputs import read_table
 
 
 def core_metrics(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The twelve headline figures: churn, retention, tenure, lifetime value, MRR lost and accounts at risk."""
-    return metrics.core_metrics(scored_accounts(spark, data_dir, as_of))
+    return metrics.core_metrics(master_view(spark, data_dir, Block.ENGAGEMENT, as_of))
 
 
 def segment_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Churn, retention, MRR and lifetime value for every value of seven segmentations."""
-    return metrics.segment_summary(scored_accounts(spark, data_dir, as_of, tiered=True))
+    return metrics.segment_summary(master_view(spark, data_dir, Block.ENGAGEMENT | Block.REVENUE_TIER, as_of))
 
 
 def engagement_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean product use and support experience of retained and of churned accounts."""
-    return metrics.engagement_comparison(measured_accounts(spark, data_dir, AS_OF))
+    return metrics.engagement_comparison(master_view(spark, data_dir, Block.ENGAGEMENT | Block.SUPPORT))
 
 
 def churn_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,27 +37,27 @@ def reason_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_impact(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The case for retention: MRR lost, what a 20% recovery would bring, and the gap in lifetime value."""
-    return metrics.revenue_impact(billed_accounts(spark, data_dir, as_of))
+    return metrics.revenue_impact(master_view(spark, data_dir, Block.BILLING, as_of))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Retention, revenue, lifetime value and engagement of each signup month."""
-    return cohorts.cohort_retention(scored_accounts(spark, data_dir, as_of))
+    return cohorts.cohort_retention(master_view(spark, data_dir, Block.ENGAGEMENT, as_of))
 
 
 def cohort_by_quarter(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Retention, revenue and lifetime value of each signup quarter."""
-    return cohorts.cohort_by_quarter(billed_accounts(spark, data_dir, as_of))
+    return cohorts.cohort_by_quarter(master_view(spark, data_dir, Block.BILLING, as_of))
 
 
 def churn_heatmap(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The churn rate of each pair of plan tier and tenure group."""
-    return cohorts.churn_heatmap(billed_accounts(spark, data_dir, as_of))
+    return cohorts.churn_heatmap(master_view(spark, data_dir, Block.BILLING, as_of))
 
 
 def cohort_drill_down(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each signup month broken down by industry, plan tier and referral source."""
-    return cohorts.cohort_drill_down(billed_accounts(spark, data_dir, as_of))
+    return cohorts.cohort_drill_down(master_view(spark, data_dir, Block.BILLING, as_of))
 
 
 def cohort_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,16 +67,16 @@ def cohort_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slicer_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store churn and lost revenue for every combination of the dashboard's five filters."""
-    cube = metrics.slicer_cube(billed_accounts(spark, data_dir, AS_OF))
+    cube = metrics.slicer_cube(master_view(spark, data_dir, Block.BILLING))
     return output_folder(spark, output_dir, "parquet").write("slicer_cube", cube)
 
 
 def segment_churn_tests(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """For each segmentation, a chi-square test of whether churn differs between its segments."""
-    breakdown = metrics.segment_breakdown(scored_accounts(spark, data_dir, as_of, tiered=True))
+    breakdown = metrics.segment_breakdown(master_view(spark, data_dir, Block.ENGAGEMENT | Block.REVENUE_TIER, as_of))
     return associations.segment_churn_tests(breakdown)
 
 
 def churn_correlations(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The correlations of nine account measures with churn and with each other."""
-    return associations.correlations(measured_accounts(spark, data_dir, as_of))
+    return associations.correlations(master_view(spark, data_dir, Block.USAGE | Block.SUPPORT, as_of))

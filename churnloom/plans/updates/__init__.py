@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnloom.jobs.updates import CHANGE_FEEDS, SubscriptionTable, arrival_batches, master_versions, refresh_master
 from churnloom.operators import changes
-from churnloom.operators.master import MASTER_SOURCES, master_from_raw
+from churnloom.operators.master import Block, master_from_raw
 from churnloom.plans.inputs import AS_OF, UPDATED_AS_OF, output_folder, standardized
 from churnloom.sources.inputs import read_tables
 
@@ -40,7 +40,7 @@ def master_refresh_changes(
 
     A folder without a master table first gets the one of the source tables, as of ``first_as_of``.
     """
-    raw = read_tables(spark, data_dir, [*MASTER_SOURCES, *CHANGE_FEEDS.values()])
+    raw = read_tables(spark, data_dir, [*Block.ALL.sources, *CHANGE_FEEDS.values()])
     folder = output_folder(spark, output_dir, "parquet")
     versions = master_versions(spark, folder.root)
     if versions.last_batch() is None:

@@ -27,8 +27,8 @@ def _as_text(schema: StructType) -> StructType:
 
 
 def _field_count(record: Column) -> Column:
-    unquoted = F.regexp_replace(record, _QUOTED_FIELD, "")
-    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
+    unquoted = F.when(record.contains('"'), F.regexp_replace(record, _QUOTED_FIELD, "")).otherwise(record)
+    return F.array_size(F.split(unquoted, ","))
 
 
 def _with_status(records: DataFrame, schema: StructType, is_skipped: Column) -> DataFrame:

@@ -14,18 +14,29 @@ from churnloom.sources.inputs import InputError
 
 FORMATS = ("csv", "parquet")
 
-_CSV = CSV_DIALECT | {"header": True, "lineSep": "\n"}
-
 _WRITE_OPTIONS = {
     "parquet": {},
-    # Files with quoted line breaks cannot be split when read, so each is kept to one task's worth.
-    "csv": _CSV
-    | {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "maxRecordsPerFile": 1_000_000},
+    "csv": {
+        **CSV_DIALECT,
+        "header": True,
+        "lineSep": "\n",
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        # Files with quoted line breaks cannot be split when read, so each is kept to one task's worth.
+        "maxRecordsPerFile": 1_000_000,
+    },
 }
 _READ_OPTIONS = {
     "parquet": {},
-    # With a Unicode noncharacter as the null marker, an empty field is null but "" stays empty text.
-    "csv": _CSV | {"multiLine": True, "nullValue": "￾", "enforceSchema": False, "mode": "FAILFAST"},
+    "csv": {
+        **CSV_DIALECT,
+        "header": True,
+        "multiLine": True,
+        "enforceSchema": False,
+        "mode": "FAILFAST",
+        # With a Unicode noncharacter as the null marker, an empty field is null but "" stays empty text.
+        "nullValue": chr(0xFFFE),
+    },
 }
 
 

@@ -19,7 +19,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that all executors share and that lasts as long as the application."""
-    return FileSystem(spark).make_temporary_folder(_shared_folder(spark), f"churnloom-{label}")
+    shared = _shared_folder(spark)
+    return FileSystem(spark).make_temporary_folder(shared, f"churnloom-{label}")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -86,13 +86,19 @@ class UsageStreaks(BatchwiseJob):
     logs = ("feature_usage",)
 
     def __init__(
-        self, spark: SparkSession, root: str, subscriptions: DataFrame, as_of: date, max_pause_days: int = MAX_PAUSE_DAYS
+        self,
+        spark: SparkSession,
+        root: str,
+        subscriptions: DataFrame,
+        as_of: date,
+        max_pause_days: int = MAX_PAUSE_DAYS,
     ):
         super().__init__(spark, root)
         self.subscriptions = subscriptions
         self.as_of = as_of
         self.max_pause_days = max_pause_days
-        self.streaks = MergedTable(spark, f"{root}/streaks", _STREAKS, partial(merge_streaks, max_pause_days=max_pause_days))
+        merge = partial(merge_streaks, max_pause_days=max_pause_days)
+        self.streaks = MergedTable(spark, f"{root}/streaks", _STREAKS, merge)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         days = usage_by_account(rows.dropna(subset="usage_date"), self.subscriptions, ["usage_date"], ["usage_count"])

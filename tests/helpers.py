@@ -1,6 +1,7 @@
 """Building small inputs, and comparing Spark's results with DuckDB's."""
 
 import math
+import re
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -52,7 +53,7 @@ def sql_result(data_dir: str, name: str, query: str = "FROM result") -> duckdb.D
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
-    return [tuple(row) for row in rows.select(*columns or "*").collect()]
+    return [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]
 
 
 def values(rows: DataFrame, column: str) -> list:
@@ -82,3 +83,12 @@ def assert_matches(actual: DataFrame, expected: duckdb.DuckDBPyRelation) -> None
     assert actual.columns == expected.columns
     assert [_DUCKDB_TYPES.get(kind, kind.upper()) for _, kind in actual.dtypes] == list(map(str, expected.types))
     assert_same_rows(tuples(actual), expected.fetchall())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scales(plan: str) -> None:
+    """No join without a key, and no Python on the executors."""
+    assert not re.search(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)

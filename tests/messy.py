@@ -11,12 +11,21 @@ from datetime import date, datetime, timedelta
 from churnloom.functions.fields import MISSING_TOKENS
 from churnloom.schemas import SOURCE_TABLES
 
-_PADDING = [" ", "\t", "\n", "\r\n", "\xa0", "　", "  "]
-_ANCHORS = ["2023-11-30", "2024-02-29", "2024-03-10", "2024-05-29", "2024-09-01", "2024-12-01", "2025-01-29", "2025-03-01"]
+_PADDING = [" ", "\t", "\n", "\r\n", "\xa0", "\u3000", "  "]
+_ANCHORS = "2023-11-30 2024-02-29 2024-03-10 2024-05-29 2024-09-01 2024-12-01 2025-01-29 2025-03-01".split()
 _OFFSETS = [0, 0, 0, 0, 1, -1, 7, -7, 8, -8, 28, 30, -30, 31, -31, -60, -61, 90, -90, 91, -91, 92, 180, 181, -721]
 _UNREADABLE = ["pending", "2024-02-30", "17/03/2024", "2024-1-5", "2024-01", "2024-01-05x", "2024-01-05 24:00:00"]
 _NAMES = ['Acme, "North"', "Zé 工房", "back\\slash\\", "NA", "null", "two\nlines", "cr\r\nlf", "lone\rcr", "#1", '""']
-_COMMENTS = ["too expensive", "Budget was cut", "no API", "très cher 🙂", 'a "rival", cheaper', "C:\\exports\\", "ok", "NA"]
+_COMMENTS = [
+    "too expensive",
+    "Budget was cut",
+    "no API",
+    "très cher 🙂",
+    'a "rival", cheaper',
+    "C:\\exports\\",
+    "ok",
+    "NA",
+]
 
 
 class _Maker:
