@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from churnloom.functions.bins import label_position
 from churnloom.functions.numeric import or_zero, percent
-from churnloom.operators.joins import features_by_account
+from churnloom.operators.attribution import usage_by_account
 from churnloom.session import run_together
 from churnloom.sources.scratch import materialize
 
@@ -75,7 +75,8 @@ def usage_personas(
 ) -> Personas:
     """Split the known accounts that have usage into ``count`` personas. Churn plays no part in the split."""
     labels = accounts.select("account_id", F.col("churn_flag").alias("is_churned"))
-    uses = materialize(features_by_account(usage, subscriptions).join(labels, "account_id"), "account-features")
+    by_feature = usage_by_account(usage.dropna(subset="feature_name"), subscriptions, ["feature_name"])
+    uses = materialize(by_feature.join(labels, "account_id"), "account-features")
     profiles = materialize(_profiles(uses, max_slots), "profiles")
     members = _assign(profiles, count, restarts, seed).select("account_id", "usage_events", "is_churned", "persona")
 

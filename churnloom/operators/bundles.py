@@ -14,7 +14,7 @@ from itertools import combinations, islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnloom.operators.joins import features_by_account
+from churnloom.operators.attribution import features_by_account
 from churnloom.sources.literals import literal_table
 from churnloom.sources.scratch import materialize
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from churnloom.functions.numeric import exact_sum, or_zero, percent, rounded
-from churnloom.operators.joins import usage_by_account
+from churnloom.operators.attribution import usage_by_account
 from churnloom.operators.lifecycle import paying_changes
 from churnloom.operators.reshape import union_all
 from churnloom.operators.timeline import in_order, latest_as_of, so_far
@@ -32,7 +32,7 @@ def pre_churn_signals(
     """
     churn_days = _churn_days(events)
     daily_usage = usage_by_account(
-        usage.withColumnRenamed("usage_date", "day"), subscriptions, ["day"], sums=["usage_count"]
+        usage.withColumnRenamed("usage_date", "day"), subscriptions, ["day"], usage_count=F.sum
     )
     daily_tickets = tickets.groupBy("account_id", F.to_date("submitted_at").alias("day")).agg(
         F.count("*").alias("tickets"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnloom.functions.numeric import or_zero, percent, total
-from churnloom.operators.joins import features_by_account, usage_by_account
+from churnloom.operators.attribution import features_by_account, usage_by_account
 from churnloom.operators.timeline import fill_gaps, in_order, level_changes, so_far
 
 # The lengths, in days, of the periods in which active accounts are counted.
@@ -44,7 +44,7 @@ def beta_adoption(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
     )
     is_first_week = F.row_number().over(in_order(["account_id", "feature_name"], "week_start")) == 1
     weeks = (
-        usage_by_account(in_beta, subscriptions, ["feature_name", "week_start"], sums=["error_events"])
+        usage_by_account(in_beta, subscriptions, ["feature_name", "week_start"], error_events=F.sum)
         .withColumn("is_new", is_first_week)
         .groupBy("feature_name", "week_start")
         .agg(

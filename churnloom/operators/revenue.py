@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from churnloom.functions.billing import ever_pays, pays_on
 from churnloom.functions.dates import last_full_month, month_end, month_label, month_number, quarter_label
 from churnloom.functions.numeric import exact_sum, percent, rounded, total
-from churnloom.operators.joins import usage_by_account
+from churnloom.operators.attribution import feature_masks, usage_by_account
 from churnloom.operators.metrics import NONE
 from churnloom.operators.reshape import union_all
 from churnloom.operators.timeline import fill_gaps, level_changes, so_far
@@ -151,18 +151,16 @@ def account_month_history(
     def counted(rows: DataFrame, day: Column | str, name: str) -> DataFrame:
         return rows.select("account_id", month_number(day).alias("month"), F.lit(1).alias(name))
 
+    masks = feature_masks(usage.withColumn("month", month_number("usage_date")))
     monthly_usage = usage_by_account(
-        usage.withColumn("month", month_number("usage_date")),
-        subscriptions,
-        ["month", "feature_name"],
-        maxima=["usage_date"],
+        masks.usage, subscriptions, ["month", *masks.by], usage_date=F.max, feature_mask=F.bit_or
     )
     entries = union_all(
         [
             counted(accounts.dropna(subset="signup_date"), "signup_date", "signups"),
             counted(tickets, F.to_date("submitted_at"), "ticket_count"),
             counted(events, "churn_date", "churn_event_count"),
-            monthly_usage.withColumn("features_used", F.isnotnull("feature_name").cast("int")),
+            monthly_usage.withColumn("features_used", F.bit_count("feature_mask")),
             _mrr_changes(subscriptions),
         ]
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnloom.functions.numeric import exact_mean, exact_sum, ratio, rounded, total
-from churnloom.operators.joins import usage_by_account
+from churnloom.operators.attribution import feature_masks, usage_by_account
 from churnloom.sources.scratch import materialize
 
 # The points that breadth and volume of use each contribute to the engagement score, at most.
@@ -37,15 +37,16 @@ def subscription_rollup(subscriptions: DataFrame) -> DataFrame:
 
 def usage_totals(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Each account's product use, attributed through its subscriptions."""
-    measured = usage.withColumns(
+    masks = feature_masks(usage)
+    measured = masks.usage.withColumns(
         {
             "timed_events": F.isnotnull("usage_duration_secs").cast("int"),
             "beta_events": F.col("is_beta_feature").cast("int"),
         }
     )
-    sums = ["usage_count", "usage_duration_secs", "timed_events", "error_count", "beta_events"]
+    sums = dict.fromkeys(["usage_count", "usage_duration_secs", "timed_events", "beta_events"], F.sum)
     return (
-        usage_by_account(measured, subscriptions, ["feature_name"], sums)
+        usage_by_account(measured, subscriptions, masks.by, **sums, error_count=exact_sum, feature_mask=F.bit_or)
         .groupBy("account_id")
         .agg(
             total("usage_events").alias("total_usage_events"),
@@ -53,7 +54,7 @@ def usage_totals(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
             total("usage_duration_secs").alias("total_usage_duration"),
             F.try_divide(F.sum("usage_duration_secs"), F.sum("timed_events")).alias("avg_usage_duration"),
             exact_sum("error_count").alias("total_errors"),
-            F.count("feature_name").alias("unique_features_used"),
+            total(F.bit_count("feature_mask")).alias("unique_features_used"),
             total("beta_events").alias("beta_feature_usage"),
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnloom.functions.dates import month_label, quarter_label
-from churnloom.operators.joins import usage_by_subscription
+from churnloom.operators.attribution import usage_by_subscription
 from churnloom.operators.metrics import ALL
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnloom.functions.numeric import rounded
 from churnloom.jobs.cleaning import write_cleaned_tables
 from churnloom.jobs.features import FEATURE_INPUTS, run_features
-from churnloom.operators import cleaning, joins, master, rollups
+from churnloom.operators import attribution, cleaning, master, rollups
 from churnloom.operators.master import Block
 from churnloom.plans.inputs import AS_OF, master_view, output_folder, standardized
 from churnloom.sources.inputs import read_table, read_tables
@@ -22,7 +22,7 @@ def subscription_rollup(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 def usage_with_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usage row with the account that owns its subscription, null for an unknown subscription."""
-    return joins.usage_with_account(*standardized(spark, data_dir, "feature_usage", "subscriptions"))
+    return attribution.usage_with_account(*standardized(spark, data_dir, "feature_usage", "subscriptions"))
 
 
 def usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

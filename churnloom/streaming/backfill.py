@@ -12,6 +12,9 @@ from churnloom.streaming.job import StreamJob
 
 INSTALMENTS = 3
 
+# Small row groups let many tasks share a delivered file.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 def _with_instalment(log: DataFrame, instalments: int) -> DataFrame:
     """Number equal, consecutive parts of a Parquet table in its stored order: by file name, then by row."""
@@ -39,7 +42,7 @@ def backfill(job: StreamJob, data_dir: str, landing: str, instalments: int = INS
 
     def stage(log: str) -> None:
         parts = _with_instalment(read_table(spark, data_dir, log), instalments)
-        parts.write.partitionBy("instalment").parquet(f"{staging}/{log}")
+        parts.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("instalment").parquet(f"{staging}/{log}")
         files.make_folder(f"{landing}/{log}")
 
     run_together(spark, [partial(stage, log) for log in job.logs])

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,18 +15,24 @@ from churnloom.schemas import LONG, RAW_TABLES, schema_of
 from churnloom.sources.batches import MergedTable
 from churnloom.sources.literals import literal_table
 
+_SETTINGS_LOCK = Lock()
+
 
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the moment, those of the settings that the session has not chosen for itself."""
-    missing = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in missing.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
+    """Change settings for a moment, then put back what the session had."""
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 class StreamJob(ABC):
@@ -36,7 +43,7 @@ class StreamJob(ABC):
     """
 
     logs: ClassVar[tuple[str, ...]]
-    # Defaults for the streaming query alone, which takes a copy of the session's settings when it starts.
+    # For the streaming query alone, which takes a copy of the session's settings when it starts.
     settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, root: str):
@@ -92,6 +99,8 @@ class AggregationJob(StreamJob):
     """
 
     key: ClassVar[Sequence[str]]
+    # Rows are pre-aggregated where they are read. The small state that is left needs few stores to checkpoint.
+    settings = {"spark.sql.shuffle.partitions": "4"}
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)

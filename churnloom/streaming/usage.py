@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from churnloom.functions.numeric import total
-from churnloom.operators.joins import usage_by_account
+from churnloom.operators.attribution import feature_masks, usage_by_account
 from churnloom.operators.product import daily_feature_usage, merge_streaks
 from churnloom.operators.rollups import with_engagement_score
 from churnloom.schemas import DATE, LONG, TEXT, schema_of
 from churnloom.sources.batches import MergedTable
+from churnloom.sources.scratch import materialize
 from churnloom.streaming.job import AggregationJob, BatchwiseJob
 
 MAX_PAUSE_DAYS = 7
@@ -52,18 +53,22 @@ class AccountEngagement(BatchwiseJob):
         self.totals = MergedTable(spark, f"{root}/totals", _ACCOUNT_TOTALS, self._add_up)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        by_feature = usage_by_account(rows, self.subscriptions, ["feature_name"], ["usage_count"], ["usage_date"])
-        by_account = by_feature.groupBy("account_id").agg(
+        masks = feature_masks(rows)
+        parts = usage_by_account(
+            masks.usage, self.subscriptions, masks.by, usage_count=F.sum, usage_date=F.max, feature_mask=F.bit_or
+        )
+        by_account = parts.groupBy("account_id").agg(
             F.sum("usage_events").alias("total_usage_events"),
             total("usage_count").alias("total_usage_count"),
-            F.collect_list("feature_name").alias("features"),
+            F.flatten(F.collect_list(masks.names)).alias("features"),
             F.max("usage_date").alias("last_usage_date"),
         )
         self.totals.update(batch, by_account)
 
     def result(self) -> DataFrame:
         totals = self.totals.read().withColumn("features", F.size("features").cast("bigint"))
-        return with_engagement_score(totals.withColumnRenamed("features", "unique_features_used"))
+        merged = materialize(totals.withColumnRenamed("features", "unique_features_used"), "usage-totals")
+        return with_engagement_score(merged)
 
     @staticmethod
     def _add_up(parts: DataFrame) -> DataFrame:
@@ -101,7 +106,7 @@ class UsageStreaks(BatchwiseJob):
         self.streaks = MergedTable(spark, f"{root}/streaks", _STREAKS, merge)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        days = usage_by_account(rows.dropna(subset="usage_date"), self.subscriptions, ["usage_date"], ["usage_count"])
+        days = usage_by_account(rows.dropna(subset="usage_date"), self.subscriptions, ["usage_date"], usage_count=F.sum)
         pieces = days.withColumn("last_date", F.col("usage_date")).withColumnsRenamed(
             {"usage_date": "first_date", "usage_count": "total_usage_count"}
         )

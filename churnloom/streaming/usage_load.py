@@ -37,7 +37,7 @@ class UsageLoad(BatchwiseJob):
 
         # What an interrupted run of this same batch left behind is ignored here and overwritten below.
         stored = self._read([f"{self.tables}/{folder}" for (folder,) in touched]).where(F.col("batch") < batch)
-        suspects = stored.join(rows.select("usage_id"), "usage_id", "left_semi")
+        suspects = stored.join(rows.select("usage_id").distinct(), "usage_id", "left_semi")
         fresh = (
             union_all([rows, suspects.select(*rows.columns, "batch")])
             .groupBy(*rows.columns)

@@ -7,14 +7,24 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from churnloom.operators import bundles
-from churnloom.operators.joins import lookup
+from churnloom.operators import attribution, bundles
+from churnloom.operators.joins import lookup, with_group_facts
 from churnloom.operators.master import REVENUE_TIERS
 from churnloom.operators.ordering import SLICE, quantile_tier, rank_first, sorted_slices
 from churnloom.operators.quantiles import exact_quantile
+from churnloom.operators.rollups import usage_totals
 from churnloom.plans import catalog
 from churnloom.sources.literals import literal_table
-from tests.helpers import assert_matches, assert_same_rows, sql_result, tuples, values, write_tables
+from tests.helpers import (
+    assert_matches,
+    assert_same_rows,
+    physical_plan,
+    sql_result,
+    tidy_rows,
+    tuples,
+    values,
+    write_tables,
+)
 from tests.messy import messy_tables
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -68,6 +78,28 @@ def test_feature_sets_are_whole_when_candidates_take_several_passes(spark, messy
     assert_matches(found, sql_result(messy_dir, "frequent_feature_sets"))
 
 
+@pytest.mark.parametrize("features", [attribution.FEATURES_PER_MASK, attribution.FEATURES_PER_MASK + 1])
+def test_feature_sets_are_exact_whether_or_not_they_fit_one_mask(spark, features):
+    names = [f"f{number}" for number in range(features)]
+    uses = [("S1", name) for name in [*names, None]] + [("S2", names[0]), ("S3", max(names)), ("S4", None)]
+    usage = tidy_rows(spark, "feature_usage", *[{"subscription_id": key, "feature_name": name} for key, name in uses])
+    owners = literal_table(
+        spark, [("S1", "A"), ("S2", "A"), ("S3", "B"), ("S4", "C")], "subscription_id string, account_id string"
+    )
+    counts = tuples(usage_totals(usage, owners), "account_id", "unique_features_used")
+    assert dict(counts) == {"A": features, "B": 1, "C": 0}
+    expected = [("A", name) for name in names] + [("B", max(names))]
+    assert_same_rows(tuples(attribution.features_by_account(usage, owners)), expected)
+
+
+@pytest.mark.parametrize(("max_groups", "is_broadcast"), [(3, True), (2, False)])
+def test_group_facts_are_broadcast_only_when_they_are_few(spark, max_groups, is_broadcast):
+    rows = spark.range(3000).withColumn("group", F.least("id", F.lit(2)))
+    joined = with_group_facts(rows, rows.groupBy("group").count(), "group", max_groups)
+    assert ("BroadcastExchange" in physical_plan(joined)) == is_broadcast
+    assert sorted(values(joined, "count")) == [1, 1] + [2998] * 2998
+
+
 @pytest.mark.parametrize("name", ["account_history", "revenue_tiers", "support_latency", "churn_event_flag_audit"])
 def test_queries_that_slice_or_salt_match_their_sql(spark, tmp_path, name):
     data_dir = write_tables(tmp_path, **messy_tables(seed=2))
