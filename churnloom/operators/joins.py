@@ -24,7 +24,8 @@ def lookup(rows: DataFrame, parents: DataFrame, on: Sequence[str], how: str = "l
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ways = F.when(key_hash.isin([key.key_hash for key in busiest]), 4 * partitions).otherwise(1)
 
-    dealt = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), ways))
+    # The partition number spreads even rows that are exact copies of each other.
+    dealt = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), ways))
     copied = parents.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(copied, [*on, _SALT], how).drop(_SALT)
 

@@ -6,6 +6,7 @@ shifted by the total of the slices before it. Only those totals, one per partiti
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,14 +14,20 @@ from churnloom.functions.bins import cut
 from churnloom.sources.scratch import materialize
 
 SLICE = "_slice"
+PLACE = "_place"
 
+# Spark's increasing ids count the rows of a partition in their lower 33 bits.
+_PLACE_BITS = 2**33 - 1
 
-def sorted_slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """The rows with a ``SLICE`` number that rises with the sort order. Slices are of similar size.
+
+def sorted_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """The rows with a ``SLICE`` number that rises with the sort order, and their ``PLACE`` in it from 0.
 
     Spark picks the boundaries from a sample, so the table is stored to give every reader the same ones.
     """
-    return materialize(rows.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id()), "slices")
+    numbers = {SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id().bitwiseAND(_PLACE_BITS)}
+    in_order = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    return materialize(in_order.withColumns(numbers), "slices")
 
 
 def _offsets(sliced: DataFrame, weight: Column) -> tuple[Column, int]:
@@ -29,7 +36,7 @@ def _offsets(sliced: DataFrame, weight: Column) -> tuple[Column, int]:
     offsets = [0]
     for number in range(max(totals, default=0) + 1):
         offsets.append(offsets[-1] + totals.get(number, 0))
-    return F.lit(offsets).cast("array<bigint>")[F.col(SLICE)], offsets[-1]
+    return F.lit(np.array(offsets, dtype=np.int64))[F.col(SLICE)], offsets[-1]
 
 
 def running_count(rows: DataFrame, order_by: Sequence[str], weight: Column, name: str) -> tuple[DataFrame, int]:
@@ -37,7 +44,7 @@ def running_count(rows: DataFrame, order_by: Sequence[str], weight: Column, name
     sliced = sorted_slices(rows, order_by)
     offset, grand_total = _offsets(sliced, weight)
     so_far = Window.partitionBy(SLICE).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.withColumn(name, offset + F.sum(weight).over(so_far)).drop(SLICE), grand_total
+    return sliced.withColumn(name, offset + F.sum(weight).over(so_far)).drop(SLICE, PLACE), grand_total
 
 
 def rank_first(rows: DataFrame, value: str, tie_break: str, name: str = "rank") -> tuple[DataFrame, int]:
@@ -46,8 +53,9 @@ def rank_first(rows: DataFrame, value: str, tie_break: str, name: str = "rank")
     The tie-break is part of the sort order, so even a value that most rows share is spread over slices.
     """
     has_value = F.col(value).isNotNull()
-    counted, ranked_rows = running_count(rows, [value, tie_break], has_value.cast("int"), name)
-    return counted.withColumn(name, F.when(has_value, F.col(name))), ranked_rows
+    sliced = sorted_slices(rows, [F.asc_nulls_last(value), tie_break])
+    offset, ranked_rows = _offsets(sliced, has_value.cast("int"))
+    return sliced.withColumn(name, F.when(has_value, offset + F.col(PLACE) + 1)).drop(SLICE, PLACE), ranked_rows
 
 
 def quantile_tier(rank: Column, ranked_rows: int, labels: Sequence[str]) -> Column:

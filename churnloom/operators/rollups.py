@@ -61,25 +61,23 @@ def usage_totals(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 
 def with_engagement_score(totals: DataFrame, weights: Mapping[str, float] = ENGAGEMENT_WEIGHTS) -> DataFrame:
-    """Score each account against the highest value of every weighted measure; null if a highest is 0."""
-    highest = totals.agg(F.struct(*[F.max(measure).alias(measure) for measure in weights])).scalar()
-    score = sum(F.try_divide(measure, f"highest.{measure}") * points for measure, points in weights.items())
-    return totals.withColumn("highest", highest).select(*totals.columns, rounded(score).alias("engagement_score"))
+    """Score each account against the highest value of every weighted measure; null if a highest is 0.
 
+    The totals are stored first, so that finding the maxima does not group the usage log a second time.
+    """
+    totals = materialize(totals, "usage-totals")
+    highest = totals.agg(*[F.max(measure).alias(measure) for measure in weights]).first()
+    score = sum(F.try_divide(measure, F.lit(highest[measure])) * points for measure, points in weights.items())
+    return totals.withColumn("engagement_score", rounded(score))
 
-def usage_rollup(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """:func:`usage_totals` with an engagement score from 0 to 100.
 
-    The totals are stored first. Otherwise Spark would find the maxima by a narrower second scan of the log.
-    """
-    return with_engagement_score(materialize(usage_totals(usage, subscriptions), "usage-totals"))
+def usage_rollup(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """:func:`usage_totals` with an engagement score from 0 to 100."""
+    return with_engagement_score(usage_totals(usage, subscriptions))
 
 
 def engagement_rollup(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Only the engagement score and its two inputs, which takes three columns of the log instead of six.
-
-    Scores and maxima need the same columns here, so they share one scan without anything being stored.
-    """
+    """Only the engagement score and its two inputs, which takes three columns of the log instead of six."""
     return with_engagement_score(usage_totals(usage, subscriptions).select("account_id", *ENGAGEMENT_WEIGHTS))
 
 

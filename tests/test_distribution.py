@@ -72,6 +72,13 @@ def test_a_lookup_spreads_a_busy_key_and_equals_a_plain_join(spark):
     assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 10_000
 
 
+def test_a_lookup_spreads_exact_copies_too(spark):
+    copies = spark.range(0, 40_000, numPartitions=40).select(F.least("id", F.lit(1)).alias("key"))
+    joined = lookup(copies, spark.range(2).withColumnRenamed("id", "key"), ["key"])
+    sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 40_000 and max(sizes) < 15_000
+
+
 def test_feature_sets_are_whole_when_candidates_take_several_passes(spark, messy_dir, monkeypatch):
     monkeypatch.setattr(bundles, "_CANDIDATES_PER_PASS", 7)
     found = catalog()["frequent_feature_sets"](spark, messy_dir)

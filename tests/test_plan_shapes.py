@@ -43,14 +43,16 @@ def test_row_level_jobs_never_gather_or_broadcast_a_table(plans_of, name):
         assert all(child.endswith("Aggregate") for child in gathered)
 
 
-def test_the_engagement_score_takes_one_narrow_scan_of_the_log(plans_of):
-    (plan,) = plans_of("core_metrics")
-    assert usage_scans(plan) == {frozenset({"subscription_id", "feature_name", "usage_count"})}
-    assert "ReusedExchange" in plan
+def test_the_engagement_score_groups_the_log_once_and_reads_three_columns(plans_of):
+    narrow = frozenset({"subscription_id", "feature_name", "usage_count"})
+    assert list(map(usage_scans, plans_of("core_metrics"))) == [{narrow}, set()]
 
 
-def test_the_full_usage_rollup_groups_the_log_once(plans_of):
-    assert [len(usage_scans(plan)) for plan in plans_of("usage_rollup")] == [1, 0]
+def test_the_full_usage_rollup_groups_the_log_once_and_shuffles_it_twice(plans_of):
+    totals, scores = plans_of("usage_rollup")
+    assert (len(usage_scans(totals)), len(usage_scans(scores))) == (1, 0)
+    # The third shuffle is that of the subscriptions.
+    assert totals.count("Exchange hashpartitioning") == 3
 
 
 @pytest.mark.parametrize("name", ["winback_targets", "feedback_terms"])
