@@ -28,7 +28,7 @@ def run_exploration(raw: Mapping[str, DataFrame], output: OutputFolder, as_of: d
             "key_coverage": lambda: profiling.foreign_key_coverage(raw),
             "join_fanout": lambda: profiling.foreign_key_fanout(raw),
             "churn_label_check": lambda: profiling.churn_label_check(raw["accounts"], raw["churn_events"]),
-            "raw_value_counts": lambda: profiling.per_table(raw, profiling.category_counts),
+            "raw_value_counts": lambda: profiling.category_counts(raw),
             "churn_distribution": lambda: charts.churn_distribution(accounts),
             "churn_rate_by_plan": lambda: charts.churn_rate_by(accounts, "plan_tier"),
             "churn_by_tenure": lambda: charts.churn_by_tenure(with_billing(accounts, subscriptions)),

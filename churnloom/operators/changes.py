@@ -46,6 +46,19 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return merged.where(~F.col("is_deleted")).select(rows.columns)
 
 
+def net_changes(known: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """What a batch does to a table: each touched key's row before it with ``sign`` -1, and after it with 1.
+
+    ``known`` has a change header and may hold several rows per key. An absent or deleted key has no row.
+    """
+    earlier = known.join(changes.select(key).distinct(), key, "left_semi").withColumn("is_known", F.lit(True))
+    row, stamp = F.struct(*changes.columns), F.struct("changed_at", "update_id")
+    before = F.max_by(row, F.when(F.col("is_known"), stamp)).withField("sign", F.lit(-1))
+    after = F.max_by(row, stamp).withField("sign", F.lit(1))
+    sides = union_all([earlier, changes]).groupBy(key).agg(F.array(before, after).alias("sides"))
+    return sides.select(F.inline("sides")).where(~F.col("is_deleted"))
+
+
 def version_history(rows: DataFrame, changes: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """A dated history (slowly changing dimension, type 2) of the tracked columns.
 

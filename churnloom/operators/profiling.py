@@ -98,9 +98,10 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return values.groupBy("column_name", "raw_value").agg(F.count("*").alias("row_count"))
 
 
-def category_counts(rows: DataFrame) -> DataFrame:
-    """:func:`value_counts` of every category column that a source table has."""
-    return value_counts(rows, [name for name in rows.columns if name in CATEGORY_CASES])
+def category_counts(tables: Tables) -> DataFrame:
+    """:func:`value_counts` of every category column of the source tables, the most frequent spelling first."""
+    counts = per_table(tables, lambda rows: value_counts(rows, sorted(CATEGORY_CASES.keys() & set(rows.columns))))
+    return counts.orderBy("table_name", "column_name", F.desc("row_count"), "raw_value")
 
 
 def preview(rows: DataFrame, count: int = 3) -> DataFrame:

@@ -26,13 +26,13 @@ def table_previews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of every category in the raw tables, with its frequency."""
-    return profiling.per_table(read_tables(spark, data_dir), profiling.category_counts)
+    return profiling.category_counts(read_tables(spark, data_dir))
 
 
 def group_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many accounts have one, two or more subscriptions, and likewise cancellations."""
     tables = read_tables(spark, data_dir, ["subscriptions", "churn_events"])
-    return profiling.per_table(tables, profiling.group_size_distribution)
+    return profiling.per_table(tables, profiling.group_size_distribution).orderBy("table_name", "group_size")
 
 
 def churn_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,13 +18,18 @@ class InputError(ValueError):
 
 
 def locate_table(spark: SparkSession, folder: str, table: str) -> str:
-    """The path of ``<table>.parquet`` or else ``<table>.csv``; either may be a file or a folder."""
+    """The path of ``<table>.parquet``, or ``<table>.csv``, or the one export named ``<anything>_<table>.csv``.
+
+    Each may be a file or a folder of files.
+    """
     files = FileSystem(spark)
-    for extension in ("parquet", "csv"):
-        path = f"{folder}/{table}.{extension}"
+    for path in (f"{folder}/{table}.parquet", f"{folder}/{table}.csv"):
         if files.exists(path):
             return path
-    raise InputError(f"Neither {table}.parquet nor {table}.csv is in {folder}")
+    matches = [name for name in files.children(folder) if name.endswith(f"_{table}.csv")]
+    if len(matches) != 1:
+        raise InputError(f"{folder} should hold one {table}.parquet or {table}.csv, but has {matches or 'none'}")
+    return f"{folder}/{matches[0]}"
 
 
 def _as_declared(field: StructField, stored: StructType) -> Column | str:
@@ -37,7 +42,7 @@ def read_table(spark: SparkSession, folder: str, table: str, multiline: bool = T
     """One raw table with exactly its declared columns. Raises :class:`InputError` if any is missing.
 
     CSV fields may hold line breaks, which keeps each file in one task; ``multiline=False`` lets Spark
-    split large files that have none.
+    split large files that have none. Surplus fields are ignored; the load job quarantines such records.
     """
     schema = RAW_TABLES[table]
     path = locate_table(spark, folder, table)

@@ -1,27 +1,30 @@
 """The current recurring revenue per plan, kept up to date from the stream of subscription changes."""
 
+import math
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnloom.operators.changes import latest_changes
-from churnloom.operators.reshape import union_all
-from churnloom.operators.revenue import mrr_by_plan
-from churnloom.schemas import DOUBLE, LONG, SUBSCRIPTION_CHANGES, TEXT, schema_of
+from churnloom.functions.billing import pays_on
+from churnloom.functions.numeric import exact_sum, rounded, total
+from churnloom.operators.changes import apply_changes, latest_changes, net_changes, with_change_header
+from churnloom.operators.metrics import NONE
+from churnloom.schemas import DATE, DOUBLE, LONG, SUBSCRIPTION_CHANGES, TEXT, schema_of
+from churnloom.session import run_together
 from churnloom.sources.batches import BatchLog, MergedTable
 from churnloom.streaming.job import BatchwiseJob
 
-_TOTALS = schema_of(plan_tier=TEXT, paying_subscriptions=LONG, total_seats=LONG, mrr=DOUBLE)
+_KEY = "subscription_id"
+_TOTALS = schema_of(as_of=DATE, plan_tier=TEXT, paying_subscriptions=LONG, total_seats=LONG, mrr=DOUBLE)
 
 
 class CurrentMrr(BatchwiseJob):
     """The totals of the subscriptions paying on ``as_of``, published after every batch.
 
-    The starting table is never rewritten: only the latest change of each changed subscription is stored,
-    and laid over it. Totals are summed afresh rather than adjusted, because subscriptions also start and
-    stop paying without any change, as ``as_of`` moves on from one run to the next.
+    The starting table is never rewritten; only the latest change of each changed subscription is stored.
+    A batch takes the old rows of the subscriptions it touches out of the totals and puts their new rows in.
     """
 
     logs = ("subscription_updates",)
@@ -30,20 +33,43 @@ class CurrentMrr(BatchwiseJob):
         super().__init__(spark, root)
         self.subscriptions = subscriptions
         self.as_of = as_of
-        latest = partial(latest_changes, key="subscription_id")
-        self.changed = MergedTable(spark, f"{root}/changed", SUBSCRIPTION_CHANGES, latest)
+        self.changed = MergedTable(spark, f"{root}/changed", SUBSCRIPTION_CHANGES, partial(latest_changes, key=_KEY))
         self.totals = BatchLog(spark, f"{root}/totals", _TOTALS)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self.changed.update(batch, self.changed.merge(rows))
-        self.totals.write(batch, self._sum_up())
+        def publish() -> None:
+            known = with_change_header(self.subscriptions).unionByName(self.changed.unmerged(before=batch))
+            corrections = self._amounts(net_changes(known, rows, _KEY))
+            self.totals.write(batch, self._add_up(self._amounts_before(batch).unionByName(corrections)))
+
+        run_together(self.spark, [publish, lambda: self.changed.update(batch, self.changed.merge(rows))])
 
     def result(self) -> DataFrame:
-        published = self.totals.last_batch()
-        return self._sum_up() if published is None else self.totals.read_batch(published)
-
-    def _sum_up(self) -> DataFrame:
-        changes = self.changed.unmerged()
-        unchanged = self.subscriptions.join(changes, "subscription_id", "left_anti")
-        current = self.changed.merge(changes).where(~F.col("is_deleted"))
-        return mrr_by_plan(union_all([unchanged, current]), self.as_of)
+        return self._add_up(self._amounts_before(math.inf)).drop("as_of").withColumn("mrr", rounded(F.col("mrr")))
+
+    def _amounts_before(self, batch: float) -> DataFrame:
+        """The last published totals or, if there are none for this ``as_of``, every subscription's own amounts."""
+        published = self.totals.read_last(before=batch).where(F.col("as_of") == self.as_of)
+        if not published.isEmpty():
+            return published
+        current = apply_changes(self.subscriptions, self.changed.unmerged(before=batch), _KEY)
+        return self._amounts(current.withColumn("sign", F.lit(1)))
+
+    def _amounts(self, signed_rows: DataFrame) -> DataFrame:
+        sign = F.col("sign")
+        return signed_rows.where(pays_on(self.as_of)).select(
+            F.lit(self.as_of).alias("as_of"),
+            F.coalesce("plan_tier", F.lit(NONE)).alias("plan_tier"),
+            sign.alias("paying_subscriptions"),
+            (sign * F.col("seats")).alias("total_seats"),
+            (sign * F.col("mrr_amount")).alias("mrr"),
+        )
+
+    @staticmethod
+    def _add_up(amounts: DataFrame) -> DataFrame:
+        totals = amounts.groupBy("as_of", "plan_tier").agg(
+            F.sum("paying_subscriptions").alias("paying_subscriptions"),
+            total("total_seats").alias("total_seats"),
+            exact_sum("mrr").alias("mrr"),
+        )
+        return totals.where(F.col("paying_subscriptions") > 0)

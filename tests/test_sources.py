@@ -58,9 +58,9 @@ def test_a_missing_table_or_column_is_an_error(spark, tmp_path):
         OutputFolder(spark, str(tmp_path)).read("master_accounts")
 
 
-def test_raw_csv_columns_are_found_by_name(spark, tmp_path):
+def test_a_prefixed_csv_file_and_its_columns_are_found_by_name(spark, tmp_path):
     header = ",".join([*reversed(CHURN_EVENTS.names), "unknown"])
-    (tmp_path / "churn_events.csv").write_text(f'{header}\r\n"a, ""b""",True,,NA,4,budget,soon,A-1,C-1,x\r\n')
+    (tmp_path / "acme_churn_events.csv").write_text(f'{header}\r\n"a, ""b""",True,,NA,4,budget,soon,A-1,C-1,x\r\n')
     events = read_table(spark, str(tmp_path), "churn_events")
     assert events.schema.simpleString() == CHURN_EVENTS.simpleString()
     assert tuples(events) == [("C-1", "A-1", "soon", "budget", 4.0, None, None, True, 'a, "b"')]

@@ -1,7 +1,7 @@
 """The streaming jobs under late rows, stops and replayed batches."""
 
 import itertools
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -78,6 +78,23 @@ def test_a_late_row_joins_two_streaks(spark, tmp_path):
     assert tuples(job.result()) == [("A", date(2025, 2, 8), date(2025, 2, 22), 3, 6, False)]
 
 
+def test_current_mrr_follows_plan_changes_and_a_later_as_of_date(spark, tmp_path):
+    running = {"subscription_id": "S1", "start_date": "2025-01-01", "plan_tier": "basic", "mrr_amount": 10.0}
+    ending = running | {"subscription_id": "S2", "end_date": "2025-04-01", "plan_tier": None}
+    subscriptions, landing = tidy_rows(spark, "subscriptions", running, ending), tmp_path / "landing"
+
+    def after(update_id: int, day: int, plan: str, as_of: date) -> dict[str, float]:
+        header = {"update_id": update_id, "changed_at": datetime(2025, 3, day), "is_deleted": False}
+        deliver(landing, "subscription_updates", [header | running | {"plan_tier": plan}])
+        job = CurrentMrr(spark, str(tmp_path / "job"), subscriptions, as_of)
+        job.catch_up(str(landing))
+        return dict(tuples(job.totals.read_last(), "plan_tier", "mrr"))
+
+    assert after(1, 10, "pro", AS_OF) == {"Pro": 10, "(none)": 10}
+    assert after(2, 5, "enterprise", AS_OF) == {"Pro": 10, "(none)": 10}
+    assert after(3, 20, "basic", UPDATED_AS_OF) == {"Basic": 10}
+
+
 def test_a_day_is_published_once_and_never_reopened(spark, tmp_path):
     root, landing = tmp_path / "job", tmp_path / "landing"
 
