@@ -13,22 +13,25 @@ from churnloom.sources.scratch import materialize
 
 _TOPIC_WORDS = "topic int, typical_words string"
 
+# The model learns in steps, each from a random batch. Together they are at least one pass over the comments.
+_STEPS = 15
+_MIN_BATCH = 5000
 
-def _vocabulary(comments: DataFrame, size: int, max_share: float) -> list[str]:
+
+def _vocabulary(comments: DataFrame, size: int, max_comments: float) -> list[str]:
     """The most widespread words that recur, short of those so common that they tell no themes apart."""
-    too_common = max(2, max_share * comments.count())
     counts = comments.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = counts.where(F.col("count").between(2, too_common)).orderBy(F.desc("count"), "word")
+    telling = counts.where(F.col("count").between(2, max(2, max_comments))).orderBy(F.desc("count"), "word")
     return [row.word for row in telling.take(size)]
 
 
-def _main_topics(
-    comments: DataFrame, vocabulary: list[str], count: int, words_shown: int, passes: int, seed: int
-) -> tuple[DataFrame, DataFrame]:
+def _main_topics(comments: DataFrame, vocabulary: list[str], lda: LDA, words_shown: int) -> tuple[DataFrame, DataFrame]:
     """The comments with the ``topic`` that weighs most in each, and the typical words of every topic."""
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    vectors = vectorizer.transform(comments)
-    model = LDA(k=count, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(vectors)
+    # Inference costs far more than reading, so even a table of a single file is spread over all cores.
+    partitions = int(comments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    vectors = vectorizer.transform(comments.repartition(partitions))
+    model = lda.fit(vectors)
 
     weights = F.col("weights")
     heaviest = F.when(F.array_max(weights) > 0, F.array_position(weights, F.array_max(weights)).cast("int") - 1)
@@ -46,7 +49,6 @@ def feedback_topics(
     words_shown: int = 8,
     vocabulary_size: int = 20_000,
     max_word_share: float = 0.15,
-    passes: int = 15,
     seed: int = 0,
 ) -> DataFrame:
     """One row per theme: its typical words, its comments and their refunds, and their most logged reason.
@@ -58,9 +60,12 @@ def feedback_topics(
     own_words = F.array_except(words(F.col("feedback_text")), stop_words)
     commented = events.dropna(subset="feedback_text").distinct()
     comments = materialize(commented.select("reason_code", "refund_amount_usd", own_words.alias("words")), "comments")
-    vocabulary = _vocabulary(comments, vocabulary_size, max_word_share)
+    comment_count = comments.count()
+    vocabulary = _vocabulary(comments, vocabulary_size, max_word_share * comment_count)
     if vocabulary:
-        assigned, descriptions = _main_topics(comments, vocabulary, count, words_shown, passes, seed)
+        batch_share = min(1.0, max(1 / _STEPS, _MIN_BATCH / comment_count))
+        lda = LDA(k=count, maxIter=_STEPS, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
+        assigned, descriptions = _main_topics(comments, vocabulary, lda, words_shown)
     else:
         assigned = comments.withColumn("topic", F.lit(None).cast("int"))
         descriptions = literal_table(events.sparkSession, [], _TOPIC_WORDS)

@@ -6,7 +6,7 @@ SELECT
     count(is_churned) AS TotalAccounts,
     count(*) FILTER (is_churned) AS Churned,
     round_even(sum(max_tenure_months::DECIMAL(18, 1))::DOUBLE / count(max_tenure_months) * 100, 0) / 100 AS AvgTenure,
-    round_even(sum(avg_mrr::DECIMAL(18, 9))::DOUBLE / count(avg_mrr) * 100, 0) / 100 AS AvgMRR,
+    round_even(sum(avg_mrr::DECIMAL(38, 9))::DOUBLE / count(avg_mrr) * 100, 0) / 100 AS AvgMRR,
     round_even(coalesce(sum(total_mrr::DECIMAL(18, 6)), 0)::DOUBLE * 100, 0) / 100 AS TotalMRR,
     round_even(sum(CLV::DECIMAL(18, 2))::DOUBLE / count(CLV) * 100, 0) / 100 AS AvgCLV,
     round_even(sum(engagement_score::DECIMAL(18, 2))::DOUBLE / count(*) * 100, 0) / 100 AS AvgEngagement,

@@ -1,6 +1,6 @@
 -- uses: month_end_payments
 WITH paid AS (
-    SELECT account_id, month_end, round_even(sum(amount)::DOUBLE * 100, 0) / 100 AS mrr
+    SELECT account_id, month_end, sum(amount)::DECIMAL(38, 2) AS mrr
     FROM month_end_payments
     GROUP BY ALL
     HAVING mrr > 0
@@ -20,13 +20,13 @@ WITH paid AS (
 )
 SELECT
     month_end,
-    sum(opening) AS opening_mrr,
-    sum(if(month_end = first_paid, closing, 0)) AS new_mrr,
-    sum(if(month_end > first_paid AND opening = 0, closing, 0)) AS reactivated_mrr,
-    sum(if(opening > 0, greatest(closing - opening, 0), 0)) AS expansion_mrr,
-    sum(if(closing > 0, greatest(opening - closing, 0), 0)) AS contraction_mrr,
-    sum(if(closing = 0, opening, 0)) AS churned_mrr,
-    sum(closing) AS closing_mrr,
+    sum(opening)::DOUBLE AS opening_mrr,
+    sum(if(month_end = first_paid, closing, 0))::DOUBLE AS new_mrr,
+    sum(if(month_end > first_paid AND opening = 0, closing, 0))::DOUBLE AS reactivated_mrr,
+    sum(if(opening > 0, greatest(closing - opening, 0), 0))::DOUBLE AS expansion_mrr,
+    sum(if(closing > 0, greatest(opening - closing, 0), 0))::DOUBLE AS contraction_mrr,
+    sum(if(closing = 0, opening, 0))::DOUBLE AS churned_mrr,
+    sum(closing)::DOUBLE AS closing_mrr,
     (opening_mrr + expansion_mrr - contraction_mrr - churned_mrr) / nullif(opening_mrr, 0) * 100 AS net_retention_pct
 FROM steps
 GROUP BY month_end

@@ -5,9 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnloom.operators.joins import with_group_facts
 from churnloom.session import run_together
 from churnloom.sources.filesystem import FileSystem
-from churnloom.sources.inputs import read_table
+from churnloom.sources.inputs import locate_table, read_table
+from churnloom.sources.scratch import materialize
 from churnloom.streaming.job import StreamJob
 
 INSTALMENTS = 3
@@ -20,35 +22,41 @@ def _with_instalment(log: DataFrame, instalments: int) -> DataFrame:
     """Number equal, consecutive parts of a Parquet table in its stored order: by file name, then by row."""
     placed = log.select("*", "_metadata.file_path", "_metadata.row_index")
     # One row per file: no more than the file listing that Spark already holds to plan the scan.
-    files = placed.groupBy("file_path").count()
-    files = files.select(
+    sizes = placed.groupBy("file_path").count()
+    files = sizes.select(
         "file_path",
         (F.sum("count").over(Window.orderBy("file_path")) - F.col("count")).alias("rows_before"),
         F.sum("count").over(Window.partitionBy()).alias("all_rows"),
     )
     instalment = F.floor((F.col("rows_before") + F.col("row_index")) * instalments / F.col("all_rows"))
-    return placed.join(F.broadcast(files), "file_path").select(*log.columns, instalment.alias("instalment"))
+    return with_group_facts(placed, files, "file_path").select(*log.columns, instalment.alias("instalment"))
 
 
 def backfill(job: StreamJob, data_dir: str, landing: str, instalments: int = INSTALMENTS) -> None:
-    """Deliver the job's logs from ``data_dir`` to an empty landing folder in parts, catching up after each.
+    """Deliver the job's logs from ``data_dir`` to its landing folder in parts, catching up after each.
 
     Every row is delivered once, unchanged and in stored order, so late rows arrive late as they once did.
+    A backfill that was stopped can be run again. Any other arrivals are refused, as they may be the same rows.
     """
     spark, files = job.spark, FileSystem(job.spark)
-    if files.children(landing):
-        raise FileExistsError(f"{landing} already holds arrivals; a backfill on top would count them twice")
     staging = files.make_temporary_folder(job.root, "_staging")
 
-    def stage(log: str) -> None:
-        parts = _with_instalment(read_table(spark, data_dir, log), instalments)
-        parts.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("instalment").parquet(f"{staging}/{log}")
-        files.make_folder(f"{landing}/{log}")
-
-    run_together(spark, [partial(stage, log) for log in job.logs])
-    for number in range(instalments):
-        for log in job.logs:
-            part = f"{staging}/{log}/instalment={number}"
-            if files.exists(part):
-                files.move(part, f"{landing}/{log}/backfill-{number}")
+    def stage(log: str) -> list[tuple[str, str]]:
+        """Write the instalments of one log; return where each lies and where it is to go."""
+        source, staged, arrivals = locate_table(spark, data_dir, log), f"{staging}/{log}", f"{landing}/{log}"
+        size = files.fingerprint(source).size
+        names = [f"backfill-{size}-bytes-{number + 1}-of-{instalments}" for number in range(instalments)]
+        if not set(files.children(arrivals)) <= set(names):
+            raise FileExistsError(f"{arrivals} already holds other arrivals")
+        files.make_folder(arrivals)
+
+        rows = read_table(spark, data_dir, log)
+        parts = _with_instalment(rows if source.endswith(".parquet") else materialize(rows, log), instalments)
+        parts.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("instalment").parquet(staged)
+        return [(f"{staged}/instalment={number}", f"{arrivals}/{name}") for number, name in enumerate(names)]
+
+    for deliveries in zip(*run_together(spark, [partial(stage, log) for log in job.logs]), strict=True):
+        for part, target in deliveries:
+            if files.exists(part) and not files.exists(target):
+                files.move(part, target)
         job.catch_up(landing)

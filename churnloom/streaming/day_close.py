@@ -1,19 +1,13 @@
 """Publishing each day's usage total once, after a grace period, and keeping what comes too late."""
 
-from collections import Counter
-from collections.abc import Callable, Iterable
-from datetime import date
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnloom.functions.numeric import total
 from churnloom.operators.reshape import union_all
-from churnloom.schemas import DATE, FEATURE_USAGE, LONG, schema_of
+from churnloom.schemas import DATE, FEATURE_USAGE, FLAG, LONG, schema_of
 from churnloom.session import run_together
 from churnloom.sources.batches import BatchLog
-from churnloom.sources.literals import literal_table
 from churnloom.streaming.job import BatchwiseJob
 
 GRACE_DAYS = 7
@@ -21,16 +15,12 @@ GRACE_DAYS = 7
 _DAY_TOTALS = schema_of(usage_date=DATE, events=LONG)
 
 
-def _only(totals: dict[date, int], test: Callable[[date], bool]) -> dict[date, int]:
-    return {day: events for day, events in totals.items() if test(day)}
-
-
 class UsageDayClose(BatchwiseJob):
     """A day closes after the batch that first brings a date more than ``grace_days`` later.
 
     A watermark would close days in the same way, but it discards late rows, and these must be kept. So
-    the job stores the counts of the few days that are still open after each batch. Batch n is entry 2n
-    of each table, which leaves the odd numbers for :meth:`close_all`.
+    after each batch the job stores a ledger: the count of every day that was open, and whether it closes.
+    Batch n is entry 2n of each table, which leaves the odd numbers for :meth:`close_all`.
     """
 
     logs = ("feature_usage",)
@@ -38,40 +28,31 @@ class UsageDayClose(BatchwiseJob):
     def __init__(self, spark: SparkSession, root: str, grace_days: int = GRACE_DAYS):
         super().__init__(spark, root)
         self.grace_days = grace_days
-        self.open_days = BatchLog(spark, f"{root}/open_days", _DAY_TOTALS)
+        self.ledger = BatchLog(spark, f"{root}/ledger", schema_of(_DAY_TOTALS, closes=FLAG))
         self.published = BatchLog(spark, f"{root}/published", _DAY_TOTALS)
         self.late = BatchLog(spark, f"{root}/late", schema_of(FEATURE_USAGE, usage_date=DATE))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        entry = 2 * batch
-        # Each of the three has one count per calendar day.
-        arrived, waiting, last_closed = run_together(
-            self.spark,
-            [
-                lambda: dict(rows.groupBy("usage_date").count().dropna().collect()),
-                lambda: dict(self.open_days.read_last(before=entry).collect()),
-                lambda: dict(self.published.read_last(before=entry).collect()),
-            ],
-        )
-        was_open = self._open_test(waiting, last_closed)
-        totals = Counter(_only(waiting, was_open)) + Counter(_only(arrived, was_open))
-        still_open = _only(totals, self._open_test(totals, last_closed))
-        closing = totals - Counter(still_open)
-        late_days = [day for day in arrived if not was_open(day)]
+        entry, day = 2 * batch, F.col("usage_date")
+        earlier = self.ledger.read_last(before=entry)
+        expired = earlier.withColumn("usage_date", F.date_sub(day, self.grace_days + 1))
+        (last_closed,) = union_all([expired, self.published.read_last(before=entry)]).agg(F.max(day)).first()
+        is_late = F.lit(False) if last_closed is None else day <= last_closed
 
-        writes = [partial(self.open_days.write, entry, self._table(still_open))]
-        if closing:
-            writes.append(partial(self.published.write, entry, self._table(closing)))
-        if late_days:
-            writes.append(partial(self.late.write, entry, rows.where(F.col("usage_date") <= max(late_days))))
-        run_together(self.spark, writes)
+        def count_and_publish() -> None:
+            counts = union_all([earlier, rows.withColumn("events", F.lit(1))]).where(day.isNotNull() & ~is_late)
+            age = F.datediff(F.max(day).over(Window.partitionBy()), day)
+            totals = counts.groupBy(day).agg(F.sum("events").alias("events"))
+            self.ledger.write(entry, totals.withColumn("closes", age > self.grace_days))
+            self._publish(entry, self.ledger.read_batch(entry).where("closes"))
+
+        run_together(self.spark, [count_and_publish, lambda: self.late.write(entry, rows.where(is_late))])
 
     def close_all(self) -> None:
         """Publish the days that are still open. Call it once the job has caught up with an input that ended."""
-        entry = self.open_days.last_batch()
-        remaining = self.open_days.read_batch(entry)
-        if not remaining.isEmpty():
-            self.published.write(entry + 1, remaining)
+        entry = self.ledger.last_batch()
+        if entry is not None:
+            self._publish(entry + 1, self.ledger.read_batch(entry).where("NOT closes"))
 
     def result(self) -> DataFrame:
         published, late = total("events"), total("is_late")
@@ -80,13 +61,7 @@ class UsageDayClose(BatchwiseJob):
             published.alias("published_events"), late.alias("late_events"), (published + late).alias("total_events")
         )
 
-    def _open_test(self, days_seen: Iterable[date], last_closed: Iterable[date]) -> Callable[[date], bool]:
-        """A day is open if it is within the grace period of the newest one, and after all that are published."""
-        first_open = max(
-            [day.toordinal() - self.grace_days for day in days_seen] + [day.toordinal() + 1 for day in last_closed],
-            default=0,
-        )
-        return lambda day: day.toordinal() >= first_open
-
-    def _table(self, totals: dict[date, int]) -> DataFrame:
-        return literal_table(self.spark, totals.items(), _DAY_TOTALS).coalesce(1)
+    def _publish(self, entry: int, days: DataFrame) -> None:
+        """No entry is empty, so the newest one always holds the last day that was published."""
+        if not days.isEmpty():
+            self.published.write(entry, days)

@@ -15,7 +15,7 @@ from churnloom.streaming.revenue import CurrentMrr
 from churnloom.streaming.support import EscalationAlerts, TicketLoad
 from churnloom.streaming.usage import AccountEngagement, DailyFeatureUsage, UsageStreaks
 from churnloom.streaming.usage_load import UsageLoad
-from tests.helpers import arrow_table, assert_matches, sql_result, tidy_rows, tuples, values, write_tables
+from tests.helpers import arrow_table, assert_matches, database, sql_result, tidy_rows, tuples, values, write_tables
 from tests.messy import messy_tables
 
 _file_numbers = itertools.count()
@@ -124,6 +124,21 @@ def test_published_and_late_rows_add_up_to_every_dated_row(spark, tmp_path, in_d
     assert (sum(values(days, "late_events")) == 0) == in_date_order
 
 
+def test_a_stopped_backfill_from_csv_can_be_run_again(spark, data_root, tmp_path):
+    class StopsEarly(TicketLoad):
+        def catch_up(self, landing):
+            super().catch_up(landing)
+            raise InterruptedError
+
+    data_dir = str(data_root / "sf0.001")
+    database(data_dir).execute(f"COPY support_tickets TO '{tmp_path}/support_tickets.csv'")
+    root, landing = str(tmp_path / "job"), str(tmp_path / "landing")
+    with pytest.raises(InterruptedError):
+        backfill(StopsEarly(spark, root), str(tmp_path), landing)
+    backfill(TicketLoad(spark, root), str(tmp_path), landing)
+    assert_matches(TicketLoad(spark, root).result(), sql_result(data_dir, "stream_ticket_load"))
+
+
 def test_a_backfill_refuses_a_landing_folder_that_has_arrivals(spark, messy_dir, tmp_path):
     deliver(tmp_path / "landing", "feature_usage", used_on("2025-01-01"))
     with pytest.raises(FileExistsError):
