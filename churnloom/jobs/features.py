@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from churnloom.operators.cleaning import with_tenure
 from churnloom.operators.master import master_accounts
+from churnloom.operators.rollups import subscription_usage, ticket_rollup
 from churnloom.sources.outputs import OutputFolder
 
 log = logging.getLogger(__name__)
@@ -20,6 +21,7 @@ def run_features(cleaned: OutputFolder, output: OutputFolder, as_of: date) -> Da
     Tenure is taken anew from the stored dates, so ``as_of`` can move without cleaning again.
     """
     status, subscriptions, usage, tickets = map(cleaned.read, FEATURE_INPUTS)
-    master = output.write("master_accounts", master_accounts(status, with_tenure(subscriptions, as_of), usage, tickets))
+    rows = master_accounts(status, with_tenure(subscriptions, as_of), subscription_usage(usage), ticket_rollup(tickets))
+    master = output.write("master_accounts", rows)
     log.info("Master table: %d rows, %d columns", master.count(), len(master.columns))
     return master

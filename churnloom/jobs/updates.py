@@ -6,16 +6,17 @@ at any moment leaves the previous state whole.
 
 from collections.abc import Mapping
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnloom.functions.text import strip_to_null
+from churnloom.operators import cleaning
 from churnloom.operators.changes import apply_changes, master_changes, merge_changes, with_change_header
-from churnloom.operators.cleaning import standardize
-from churnloom.operators.master import master_from_raw
+from churnloom.operators.master import master_accounts
+from churnloom.operators.rollups import subscription_usage, ticket_rollup
 from churnloom.schemas import MASTER_ACCOUNTS, SUBSCRIPTION_CHANGES, SUBSCRIPTIONS
 from churnloom.session import run_together
 from churnloom.sources.batches import BatchLog
@@ -34,11 +35,12 @@ class SubscriptionTable:
 
     def create(self, raw_subscriptions: DataFrame) -> None:
         """Store the starting rows, unless that was done before."""
-        self.versions.write(0, with_change_header(standardize(raw_subscriptions)))
+        self.versions.write(0, with_change_header(cleaning.standardize(raw_subscriptions)))
 
     def merge(self, raw_changes: DataFrame) -> None:
         """Apply one batch of inserts, updates and deletes."""
-        self.versions.append(merge_changes(self.versions.read_last(), standardize(raw_changes), "subscription_id"))
+        changes = cleaning.standardize(raw_changes)
+        self.versions.append(merge_changes(self.versions.read_last(), changes, "subscription_id"))
 
     def read(self) -> DataFrame:
         """The subscriptions that exist now, each with the id of its last change, null if it had none."""
@@ -55,31 +57,49 @@ def arrival_batches(changes: DataFrame, count: int) -> list[DataFrame]:
     return [changes.where(F.col("update_id").between(start, end - 1)) for start, end in pairwise(edges)]
 
 
-def master_versions(spark: SparkSession, root: str) -> BatchLog:
-    """The versions of the master table that are kept under ``root``."""
-    return BatchLog(spark, f"{root}/master_versions", MASTER_ACCOUNTS)
+class MasterTable:
+    """The master table, kept current with the change feeds of accounts and subscriptions.
 
-
-def updated_tables(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The raw tables with their change feeds applied."""
-
-    def updated(table: str) -> tuple[str, DataFrame]:
-        key = raw[table].columns[0]
-        rows, changes = (raw[name].withColumn(key, strip_to_null(F.col(key))) for name in (table, CHANGE_FEEDS[table]))
-        return table, materialize(apply_changes(rows, changes, key), table)
-
-    spark = raw["accounts"].sparkSession
-    return {**raw, **dict(run_together(spark, [partial(updated, table) for table in CHANGE_FEEDS]))}
-
-
-def refresh_master(raw: Mapping[str, DataFrame], output: OutputFolder, as_of: date) -> DataFrame:
-    """Store the master table of the updated tables as the next version; write and return what changed.
-
-    It is rebuilt in full, since a single change can move the tier limits and the engagement maxima, and
-    with them every account. The report is written first, so a stop between the two writes loses nothing.
+    A single change can move the tier limits and the engagement maxima, and with them every account, so each
+    version is assembled in full. The feeds leave the usage and ticket logs alone: those are summarised once,
+    when first needed, and that serves every version which this instance builds.
     """
-    versions = master_versions(output.spark, output.root)
-    master = materialize(master_from_raw(updated_tables(raw), as_of), "master")
-    report = output.write("master_changes", master_changes(versions.read_last(), master))
-    versions.append(master)
-    return report
+
+    def __init__(self, raw: Mapping[str, DataFrame], output: OutputFolder):
+        self.raw = raw
+        self.output = output
+        self.versions = BatchLog(output.spark, f"{output.root}/master_versions", MASTER_ACCOUNTS)
+
+    def create(self, as_of: date) -> None:
+        """Store the master table of the source tables as they were before any change, unless one is stored."""
+        if self.versions.last_batch() is None:
+            self.versions.append(self._build(self.raw["accounts"], self.raw["subscriptions"], as_of))
+
+    def refresh(self, as_of: date) -> DataFrame:
+        """Store the master table after all changes as the next version; write and return what changed.
+
+        The report is written first, so a stop between the two writes loses nothing.
+        """
+        updated = run_together(self.output.spark, [partial(self._updated, table) for table in CHANGE_FEEDS])
+        master = materialize(self._build(*updated, as_of), "master")
+        report = self.output.write("master_changes", master_changes(self.versions.read_last(), master))
+        self.versions.append(master)
+        return report
+
+    def _updated(self, table: str) -> DataFrame:
+        key = self.raw[table].columns[0]
+        stripped = {key: strip_to_null(F.col(key))}
+        rows, changes = self.raw[table].withColumns(stripped), self.raw[CHANGE_FEEDS[table]].withColumns(stripped)
+        return materialize(apply_changes(rows, changes, key), table)
+
+    def _build(self, raw_accounts: DataFrame, raw_subscriptions: DataFrame, as_of: date) -> DataFrame:
+        status = cleaning.account_churn_status(raw_accounts)
+        return master_accounts(status, cleaning.clean_subscriptions(raw_subscriptions, as_of), *self._log_summaries)
+
+    @cached_property
+    def _log_summaries(self) -> list[DataFrame]:
+        summaries = [
+            lambda: materialize(subscription_usage(cleaning.clean_feature_usage(self.raw["feature_usage"])), "usage"),
+            lambda: materialize(ticket_rollup(cleaning.clean_support_tickets(self.raw["support_tickets"])), "tickets"),
+        ]
+        return run_together(self.output.spark, summaries)

@@ -36,7 +36,8 @@ def _slots(uses: DataFrame, max_slots: int) -> tuple[Column, int]:
 def _profiles(uses: DataFrame, max_slots: int) -> DataFrame:
     slot, slot_count = _slots(uses, max_slots)
     counted = (
-        uses.groupBy("account_id", "is_churned", slot.alias("slot"))
+        uses.repartition("account_id")
+        .groupBy("account_id", "is_churned", slot.alias("slot"))
         .agg(F.sum("usage_events").alias("events"))
         .groupBy("account_id", "is_churned")
         .agg(

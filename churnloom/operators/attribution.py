@@ -1,6 +1,6 @@
 """Attributing the usage log, by far the largest table, to accounts through their subscriptions."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,34 +15,39 @@ Combiner = Callable[[str], Column]
 FEATURES_PER_MASK = 64
 
 
-def _owners(subscriptions: DataFrame) -> DataFrame:
+def owners(subscriptions: DataFrame) -> DataFrame:
+    """The account of each subscription."""
     return subscriptions.select("subscription_id", "account_id").dropna(subset="account_id")
 
 
 def usage_with_account(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Every usage row with the ``account_id`` of its subscription, null where that is unknown."""
-    return lookup(usage, _owners(subscriptions), ["subscription_id"]).select(*usage.columns, "account_id")
+    return lookup(usage, owners(subscriptions), ["subscription_id"]).select(*usage.columns, "account_id")
 
 
-def usage_by_subscription(
-    usage: DataFrame, subscriptions: DataFrame, by: Sequence[str], **measures: Combiner
-) -> DataFrame:
-    """Per subscription and ``by`` columns: its account, its ``usage_events``, and each named column combined.
+def _combined(measures: Mapping[str, Combiner]) -> list[Column]:
+    return [combine(name).alias(name) for name, combine in measures.items()]
+
+
+def usage_by_subscription(usage: DataFrame, by: Sequence[str], **measures: Combiner) -> DataFrame:
+    """Per subscription and ``by`` columns: the number of ``usage_events``, and each named column combined."""
+    return usage.groupBy("subscription_id", *by).agg(F.count("*").alias("usage_events"), *_combined(measures))
 
-    The log is reduced before it meets the subscription table, so the busiest subscription reaches the
-    join as one row per group. Usage of unknown subscriptions drops out.
-    """
-    return (
-        usage.groupBy("subscription_id", *by)
-        .agg(F.count("*").alias("usage_events"), *[combine(name).alias(name) for name, combine in measures.items()])
-        .join(_owners(subscriptions), "subscription_id")
-    )
+
+def combine_by_account(parts: DataFrame, subscriptions: DataFrame, **measures: Combiner) -> DataFrame:
+    """Combine the rows of :func:`usage_by_subscription` per account. Unknown subscriptions drop out."""
+    measures = {"usage_events": F.sum} | measures
+    by = [name for name in parts.columns if name not in ("subscription_id", *measures)]
+    return parts.join(owners(subscriptions), "subscription_id").groupBy("account_id", *by).agg(*_combined(measures))
 
 
 def usage_by_account(usage: DataFrame, subscriptions: DataFrame, by: Sequence[str], **measures: Combiner) -> DataFrame:
-    """:func:`usage_by_subscription`, with the subscriptions of each account combined."""
-    combined = [combine(name).alias(name) for name, combine in ({"usage_events": F.sum} | measures).items()]
-    return usage_by_subscription(usage, subscriptions, by, **measures).groupBy("account_id", *by).agg(*combined)
+    """Per account and ``by`` columns: the number of ``usage_events``, and each named column combined.
+
+    The log is reduced before it meets the subscription table, so the busiest subscription reaches the
+    join as one row per group.
+    """
+    return combine_by_account(usage_by_subscription(usage, by, **measures), subscriptions, **measures)
 
 
 class FeatureMasks(NamedTuple):

@@ -15,9 +15,8 @@ from churnloom.functions.billing import high_risk, lifetime_value
 from churnloom.functions.bins import engagement_tier, tenure_group
 from churnloom.functions.dates import month_label, quarter_label
 from churnloom.functions.numeric import rounded
-from churnloom.operators import cleaning
+from churnloom.operators import cleaning, rollups
 from churnloom.operators.ordering import quantile_tier, rank_first
-from churnloom.operators.rollups import engagement_rollup, subscription_rollup, ticket_rollup, usage_rollup
 from churnloom.schemas import MASTER_ACCOUNTS
 from churnloom.session import run_together
 
@@ -81,7 +80,7 @@ def with_billing(accounts: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """
     billed = with_rollup(
         accounts.withColumnRenamed("is_trial", "is_trial_x"),
-        subscription_rollup(subscriptions).withColumnRenamed("is_trial", "is_trial_y"),
+        rollups.subscription_rollup(subscriptions).withColumnRenamed("is_trial", "is_trial_y"),
     )
     return billed.withColumns(
         {
@@ -115,14 +114,13 @@ def _assemble(billed: DataFrame, scored_usage: DataFrame | None, support: DataFr
     return master.select([name for name in MASTER_ACCOUNTS.names if name in master.columns])
 
 
-def master_accounts(status: DataFrame, subscriptions: DataFrame, usage: DataFrame, tickets: DataFrame) -> DataFrame:
-    """All 45 columns, from the labelled accounts and the cleaned subscriptions, usage and tickets."""
+def master_accounts(status: DataFrame, subscriptions: DataFrame, usage: DataFrame, support: DataFrame) -> DataFrame:
+    """All 45 columns, from labelled accounts, cleaned subscriptions, usage per subscription and the ticket rollup."""
     parts = [
         lambda: with_revenue_tier(with_billing(status, subscriptions)),
-        lambda: usage_rollup(usage, subscriptions),
-        lambda: ticket_rollup(tickets),
+        lambda: rollups.with_engagement_score(rollups.usage_totals(usage, subscriptions)),
     ]
-    return _assemble(*run_together(status.sparkSession, parts))
+    return _assemble(*run_together(status.sparkSession, parts), support)
 
 
 def master_from_raw(raw: Mapping[str, DataFrame], as_of: date, blocks: Block = Block.ALL) -> DataFrame:
@@ -135,14 +133,14 @@ def master_from_raw(raw: Mapping[str, DataFrame], as_of: date, blocks: Block = B
 
     def usage() -> DataFrame | None:
         if Block.USAGE in blocks:
-            return usage_rollup(cleaning.clean_feature_usage(raw["feature_usage"]), subscriptions)
+            return rollups.usage_rollup(cleaning.clean_feature_usage(raw["feature_usage"]), subscriptions)
         if Block.ENGAGEMENT in blocks:
-            return engagement_rollup(cleaning.standardize(raw["feature_usage"]), subscriptions)
+            return rollups.engagement_rollup(cleaning.standardize(raw["feature_usage"]), subscriptions)
         return None
 
     def support() -> DataFrame | None:
         if Block.SUPPORT in blocks:
-            return ticket_rollup(cleaning.clean_support_tickets(raw["support_tickets"]))
+            return rollups.ticket_rollup(cleaning.clean_support_tickets(raw["support_tickets"]))
         return None
 
     return _assemble(*run_together(subscriptions.sparkSession, [billing, usage, support]))

@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnloom.functions.numeric import exact_mean, exact_sum, ratio, rounded, total
-from churnloom.operators.attribution import feature_masks, usage_by_account
+from churnloom.operators.attribution import combine_by_account, feature_masks, usage_by_subscription
 from churnloom.sources.scratch import materialize
 
 # The points that breadth and volume of use each contribute to the engagement score, at most.
 ENGAGEMENT_WEIGHTS = {"unique_features_used": 50, "total_usage_count": 50}
 
+_USAGE_MEASURES = {
+    "usage_count": F.sum,
+    "usage_duration_secs": F.sum,
+    "timed_events": F.sum,
+    "beta_events": F.sum,
+    "error_count": exact_sum,
+    "feature_mask": F.bit_or,
+}
+
 
 def subscription_rollup(subscriptions: DataFrame) -> DataFrame:
     """Counts, revenue, tenure and plan changes over all subscriptions that an account ever had."""
@@ -35,8 +44,8 @@ def subscription_rollup(subscriptions: DataFrame) -> DataFrame:
     return totals.withColumn("sub_churn_rate", ratio("churned_subscriptions", "total_subscriptions"))
 
 
-def usage_totals(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Each account's product use, attributed through its subscriptions."""
+def subscription_usage(usage: DataFrame) -> DataFrame:
+    """All that the usage rollup needs from the log, per subscription. It stays valid when owners change."""
     masks = feature_masks(usage)
     measured = masks.usage.withColumns(
         {
@@ -44,9 +53,13 @@ def usage_totals(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
             "beta_events": F.col("is_beta_feature").cast("int"),
         }
     )
-    sums = dict.fromkeys(["usage_count", "usage_duration_secs", "timed_events", "beta_events"], F.sum)
+    return usage_by_subscription(measured, masks.by, **_USAGE_MEASURES)
+
+
+def usage_totals(per_subscription: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Each account's product use, from the :func:`subscription_usage` of its subscriptions."""
     return (
-        usage_by_account(measured, subscriptions, masks.by, **sums, error_count=exact_sum, feature_mask=F.bit_or)
+        combine_by_account(per_subscription, subscriptions, **_USAGE_MEASURES)
         .groupBy("account_id")
         .agg(
             total("usage_events").alias("total_usage_events"),
@@ -73,12 +86,13 @@ def with_engagement_score(totals: DataFrame, weights: Mapping[str, float] = ENGA
 
 def usage_rollup(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """:func:`usage_totals` with an engagement score from 0 to 100."""
-    return with_engagement_score(usage_totals(usage, subscriptions))
+    return with_engagement_score(usage_totals(subscription_usage(usage), subscriptions))
 
 
 def engagement_rollup(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Only the engagement score and its two inputs, which takes three columns of the log instead of six."""
-    return with_engagement_score(usage_totals(usage, subscriptions).select("account_id", *ENGAGEMENT_WEIGHTS))
+    totals = usage_totals(subscription_usage(usage), subscriptions)
+    return with_engagement_score(totals.select("account_id", *ENGAGEMENT_WEIGHTS))
 
 
 def ticket_rollup(tickets: DataFrame) -> DataFrame:

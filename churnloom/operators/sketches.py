@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnloom.functions.dates import month_label, quarter_label
-from churnloom.operators.attribution import usage_by_subscription
+from churnloom.operators.attribution import owners, usage_by_subscription
 from churnloom.operators.metrics import ALL
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB.
@@ -21,7 +21,8 @@ def active_account_sketches(usage: DataFrame, subscriptions: DataFrame) -> DataF
     groups = ["feature_name", "month_start"]
     dated = usage.withColumn("month_start", F.trunc("usage_date", "month")).dropna(subset=groups)
     return (
-        usage_by_subscription(dated, subscriptions, groups)
+        usage_by_subscription(dated, groups)
+        .join(owners(subscriptions), "subscription_id")
         .groupBy(groups)
         .agg(F.sum("usage_events").alias("usage_events"), F.hll_sketch_agg("account_id", _SKETCH_BITS).alias("sketch"))
     )

@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnloom.jobs.updates import CHANGE_FEEDS, SubscriptionTable, arrival_batches, master_versions, refresh_master
+from churnloom.jobs.updates import CHANGE_FEEDS, MasterTable, SubscriptionTable, arrival_batches
 from churnloom.operators import changes
-from churnloom.operators.master import Block, master_from_raw
+from churnloom.operators.master import Block
 from churnloom.plans.inputs import AS_OF, UPDATED_AS_OF, output_folder, standardized
 from churnloom.sources.inputs import read_tables
 
@@ -41,8 +41,6 @@ def master_refresh_changes(
     A folder without a master table first gets the one of the source tables, as of ``first_as_of``.
     """
     raw = read_tables(spark, data_dir, [*Block.ALL.sources, *CHANGE_FEEDS.values()])
-    folder = output_folder(spark, output_dir, "parquet")
-    versions = master_versions(spark, folder.root)
-    if versions.last_batch() is None:
-        versions.append(master_from_raw(raw, first_as_of))
-    return refresh_master(raw, folder, as_of)
+    table = MasterTable(raw, output_folder(spark, output_dir, "parquet"))
+    table.create(first_as_of)
+    return table.refresh(as_of)

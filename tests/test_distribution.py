@@ -12,7 +12,7 @@ from churnloom.operators.joins import lookup, with_group_facts
 from churnloom.operators.master import REVENUE_TIERS
 from churnloom.operators.ordering import SLICE, quantile_tier, rank_first, sorted_slices
 from churnloom.operators.quantiles import exact_quantile
-from churnloom.operators.rollups import usage_totals
+from churnloom.operators.rollups import subscription_usage, usage_totals
 from churnloom.plans import catalog
 from churnloom.sources.literals import literal_table
 from tests.helpers import (
@@ -93,7 +93,7 @@ def test_feature_sets_are_exact_whether_or_not_they_fit_one_mask(spark, features
     owners = literal_table(
         spark, [("S1", "A"), ("S2", "A"), ("S3", "B"), ("S4", "C")], "subscription_id string, account_id string"
     )
-    counts = tuples(usage_totals(usage, owners), "account_id", "unique_features_used")
+    counts = tuples(usage_totals(subscription_usage(usage), owners), "account_id", "unique_features_used")
     assert dict(counts) == {"A": features, "B": 1, "C": 0}
     expected = [("A", name) for name in names] + [("B", max(names))]
     assert_same_rows(tuples(attribution.features_by_account(usage, owners)), expected)

@@ -13,7 +13,7 @@ from churnloom.jobs import refresh
 from churnloom.jobs.features import run_features
 from churnloom.jobs.manifest import DASHBOARD_EXPORTS, check_exports
 from churnloom.jobs.refresh import Progress, run_refresh
-from churnloom.jobs.updates import CHANGE_FEEDS, SubscriptionTable, arrival_batches, master_versions
+from churnloom.jobs.updates import CHANGE_FEEDS, SubscriptionTable, arrival_batches
 from churnloom.operators.metrics import segment_summary
 from churnloom.plans import exploration, ingestion, publishing, quality, updates
 from churnloom.plans.inputs import AS_OF, UPDATED_AS_OF
@@ -175,9 +175,8 @@ def test_a_refreshed_master_equals_a_rebuild_and_its_changes_are_reported(spark,
 
     report = updates.master_refresh_changes(spark, messy_dir, output_dir=str(tmp_path))
 
-    versions = master_versions(spark, str(tmp_path))
-    assert_matches(versions.read_batch(0), old_master)
-    assert_matches(versions.read_last(), new_master)
+    for version, master in enumerate((old_master, new_master)):
+        assert_matches(spark.read.parquet(f"{tmp_path}/master_versions/batch={version}"), master)
     watched = "account_id, is_churned, total_mrr, TenureGroup, RevenueTier, EngagementTier, HighRisk"
     old, new = ({row[0]: row[1:] for row in master.select(watched).fetchall()} for master in (old_master, new_master))
     absent, expected = (None,) * 6, []
