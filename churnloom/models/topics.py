@@ -29,8 +29,7 @@ def _main_topics(comments: DataFrame, vocabulary: list[str], lda: LDA, words_sho
     """The comments with the ``topic`` that weighs most in each, and the typical words of every topic."""
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
     # Inference costs far more than reading, so even a table of a single file is spread over all cores.
-    partitions = int(comments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    vectors = vectorizer.transform(comments.repartition(partitions))
+    vectors = vectorizer.transform(comments.repartition(comments.sparkSession.sparkContext.defaultParallelism))
     model = lda.fit(vectors)
 
     weights = F.col("weights")

@@ -12,6 +12,9 @@ from churnloom.operators.timeline import fill_gaps, level_changes, so_far
 LATENCIES = {"response": "first_response_time_minutes", "resolution": "resolution_time_hours"}
 LATENCY_QUANTILES = {"p50": 0.5, "p90": 0.9}
 
+# A cancellation is tied to an escalated ticket for this long.
+ESCALATION_DAYS = 30
+
 
 def support_latency(tickets: DataFrame, accounts: DataFrame) -> DataFrame:
     """The exact median and 90th percentile of response and resolution time, per plan and account size."""
@@ -65,30 +68,22 @@ def ticket_load(tickets: DataFrame, length: str = "24 hours", step: str = "6 hou
     )
 
 
-def escalations_before_churn(tickets: DataFrame, events: DataFrame, days: int = 30) -> DataFrame:
-    """Each distinct pair of an escalated ticket and a cancellation by that account up to ``days`` later.
+def escalations_before_churn(escalations: DataFrame, events: DataFrame, days: int = ESCALATION_DAYS) -> DataFrame:
+    """Each escalated ticket with each cancellation by its account up to ``days`` later. Undated rows match nothing.
 
-    Works on tables and on streams. The join key includes the week of the cancellation, which spreads a
-    busy account over many tasks and keeps rows that are months apart from ever being compared.
+    The join key includes the week of the cancellation, which spreads a busy account over many tasks and
+    keeps rows that are months apart from ever being compared.
     """
 
     def week(day: Column) -> Column:
         return F.floor(F.unix_date(day) / 7)
 
     submitted_on = F.to_date("submitted_at")
-    escalations = (
-        tickets.where("escalation_flag")
-        .select("account_id", "ticket_id", "submitted_at")
-        .dropna(subset="submitted_at")
-        .distinct()
-        .withColumn("week", each_between(week(submitted_on), week(F.date_add(submitted_on, days))))
-    )
-    cancellations = (
-        events.select("account_id", "churn_event_id", "churn_date")
-        .dropna(subset="churn_date")
-        .distinct()
-        .withColumn("week", week(F.col("churn_date")))
-    )
-    pairs = escalations.join(cancellations, ["account_id", "week"]).drop("week")
+    weeks_in_reach = each_between(week(submitted_on), week(F.date_add(submitted_on, days)))
+    tickets = escalations.select("account_id", "ticket_id", "submitted_at", weeks_in_reach.alias("week"))
+    cancellations = events.select("account_id", "churn_event_id", "churn_date", week(F.col("churn_date")).alias("week"))
+    # A few rows can give very many matches, so the number of tasks must not follow from the size of the inputs.
+    key, tasks = ["account_id", "week"], events.sparkSession.sparkContext.defaultParallelism
+    pairs = tickets.repartition(tasks, *key).join(cancellations.repartition(tasks, *key), key).drop("week")
     timed = pairs.withColumn("days_to_churn", F.datediff("churn_date", submitted_on))
     return timed.where(F.col("days_to_churn").between(0, days))

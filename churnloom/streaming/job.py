@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from churnloom.operators.cleaning import standardize
+from churnloom.operators.reshape import union_all
 from churnloom.schemas import LONG, RAW_TABLES, schema_of
 from churnloom.sources.batches import MergedTable
 from churnloom.sources.literals import literal_table
@@ -83,12 +84,12 @@ class BatchwiseJob(StreamJob):
     Those can pre-aggregate before joining and adapt to skew, which stateful stream operators cannot.
     """
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.process)
+    def writer(self, *streams: DataFrame) -> DataStreamWriter:
+        return union_all(streams).writeStream.foreachBatch(self.process)
 
     @abstractmethod
     def process(self, rows: DataFrame, batch: int) -> None:
-        """Fold in one batch. After a stop the last batch may come again, which must change nothing."""
+        """Fold in one batch of all logs. After a stop the last one may come again, which must change nothing."""
 
 
 class AggregationJob(StreamJob):

@@ -1,15 +1,14 @@
 """Watching the ticket stream: the current load, and escalations that end in a cancellation."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from churnloom.operators.support import escalations_before_churn, ticket_load
+from churnloom.operators.support import ESCALATION_DAYS, escalations_before_churn, ticket_load
 from churnloom.schemas import DATE, INT, TEXT, TIME, schema_of
-from churnloom.streaming.job import AggregationJob, StreamJob
+from churnloom.sources.batches import BatchLog, MergedTable
+from churnloom.streaming.job import AggregationJob, BatchwiseJob
 
-_ALERTS = schema_of(
-    account_id=TEXT, ticket_id=TEXT, submitted_at=TIME, churn_event_id=TEXT, churn_date=DATE, days_to_churn=INT
-)
+_PAIR = schema_of(account_id=TEXT, ticket_id=TEXT, submitted_at=TIME, churn_event_id=TEXT, churn_date=DATE)
 
 
 class TicketLoad(AggregationJob):
@@ -22,24 +21,34 @@ class TicketLoad(AggregationJob):
         return ticket_load(rows)
 
 
-class EscalationAlerts(StreamJob):
-    """A stream-to-stream join whose file sink appends every match exactly once.
+class EscalationAlerts(BatchwiseJob):
+    """Appends an alert once for each escalated ticket and cancellation that follows within ``days``.
 
-    Either side may be any amount late, so there is no watermark. The state holds only cancellations and
-    escalated tickets, a small part of the logs, and is kept in RocksDB so that it need not fit in memory.
+    Either side may be any amount late, so a stream-to-stream join could never release its state. Instead
+    the distinct escalations and cancellations, together the *signals*, are kept in a table sorted by day.
+    A batch reads only the days within its reach, and an alert is raised by whichever side comes second.
     """
 
     logs = ("support_tickets", "churn_events")
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
 
-    def writer(self, tickets: DataFrame, events: DataFrame) -> DataStreamWriter:
-        alerts = escalations_before_churn(tickets, events)
-        return alerts.writeStream.format("parquet").option("path", f"{self.root}/alerts")
+    def __init__(self, spark: SparkSession, root: str, days: int = ESCALATION_DAYS):
+        super().__init__(spark, root)
+        self.days = days
+        self.signals = MergedTable(spark, f"{root}/signals", schema_of(_PAIR, day=DATE), lambda rows: rows.sort("day"))
+        self.alerts = BatchLog(spark, f"{root}/alerts", schema_of(_PAIR, days_to_churn=INT))
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        day = F.coalesce("churn_date", F.when(F.col("escalation_flag"), F.to_date("submitted_at")))
+        arrived = rows.select(*_PAIR.names, day.alias("day")).dropna(subset="day")
+        first, last = map(F.lit, arrived.agg(F.min("day"), F.max("day")).first())
+        is_in_reach = F.col("day").between(F.date_sub(first, self.days), F.date_add(last, self.days))
+        earlier = self.signals.unmerged(before=batch).where(is_in_reach)
+
+        self.signals.update(batch, arrived.distinct().subtract(earlier))
+        fresh = self.signals.changes.read_batch(batch)
+        by_new_tickets = escalations_before_churn(fresh, earlier.unionByName(fresh), self.days)
+        by_new_cancellations = escalations_before_churn(earlier, fresh, self.days)
+        self.alerts.write(batch, by_new_tickets.unionByName(by_new_cancellations))
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(_ALERTS).parquet(f"{self.root}/alerts")
+        return self.alerts.read()

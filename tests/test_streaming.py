@@ -78,6 +78,23 @@ def test_a_late_row_joins_two_streaks(spark, tmp_path):
     assert tuples(job.result()) == [("A", date(2025, 2, 8), date(2025, 2, 22), 3, 6, False)]
 
 
+def test_an_alert_is_raised_once_whichever_side_comes_second(spark, tmp_path):
+    job, landing = EscalationAlerts(spark, str(tmp_path / "job")), tmp_path / "landing"
+    job.signals.compact_every = 1
+
+    def after(escalated: str, cancelled: str) -> list[tuple]:
+        ticket = {"ticket_id": "T", "submitted_at": "2024-01-01 23:00:00", "escalation_flag": True}
+        event = {"churn_event_id": "C", "churn_date": "2024-01-31"}
+        deliver(landing, "support_tickets", [ticket | {"account_id": account} for account in escalated])
+        deliver(landing, "churn_events", [event | {"account_id": account} for account in cancelled])
+        job.catch_up(str(landing))
+        return sorted(tuples(job.result(), "account_id", "days_to_churn"))
+
+    assert after(escalated="A", cancelled="B") == []
+    assert after(escalated="", cancelled="AA") == [("A", 30)]
+    assert after(escalated="AB", cancelled="") == [("A", 30), ("B", 30)]
+
+
 def test_current_mrr_follows_plan_changes_and_a_later_as_of_date(spark, tmp_path):
     running = {"subscription_id": "S1", "start_date": "2025-01-01", "plan_tier": "basic", "mrr_amount": 10.0}
     ending = running | {"subscription_id": "S2", "end_date": "2025-04-01", "plan_tier": None}
@@ -148,4 +165,5 @@ def test_a_backfill_refuses_a_landing_folder_that_has_arrivals(spark, messy_dir,
 def test_a_job_leaves_the_session_settings_as_they_were(spark, empty_dir):
     before = spark.conf.getAll
     streams.stream_escalation_churn(spark, empty_dir)
+    streams.stream_ticket_load(spark, empty_dir)
     assert spark.conf.getAll == before
