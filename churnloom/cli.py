@@ -188,5 +188,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("churnloom").setLevel(logging.INFO)
     try:
         return args.run(build_session(args.master), args) or 0
-    except InputError as error:
+    except (InputError, FileExistsError) as error:
         parser.exit(2, f"churnloom: {error}\n")

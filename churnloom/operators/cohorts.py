@@ -1,6 +1,6 @@
 """Signup cohorts of the master table, each with its churn as it stands today."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnloom.functions.bins import TENURE_GROUPS, label_position
@@ -8,6 +8,7 @@ from churnloom.functions.numeric import exact_mean, exact_sum
 from churnloom.operators.master import UNDATED
 from churnloom.operators.metrics import SEGMENTS, churn_by, if_churned, segment_breakdown
 from churnloom.operators.reshape import stack_labelled
+from churnloom.operators.timeline import whole_calendar
 from churnloom.schemas import COHORT_REPORTS
 
 DRILL_DOWN_SEGMENTS = {column: SEGMENTS[column] for column in ("industry", "plan_tier", "referral_source")}
@@ -63,11 +64,10 @@ def _is_comparable() -> Column:
 def retention_trend(accounts: DataFrame) -> DataFrame:
     """Retention per signup month, with the worst and the best dated cohort marked; the earliest on a tie."""
     rate, month = F.col("RetentionRate_pct"), F.col("signup_month")
-    all_months = Window.partitionBy()
 
     def is_first_by(order: Column) -> Column:
         first = F.min_by(month, F.when(_is_comparable(), F.struct(order, month)))
-        return month.eqNullSafe(first.over(all_months))
+        return month.eqNullSafe(first.over(whole_calendar()))
 
     trend = _monthly_retention(accounts).select(
         month, rate, is_first_by(rate).alias("is_lowest"), is_first_by(-rate).alias("is_highest")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from churnloom.functions.numeric import or_zero, percent, total
 from churnloom.operators.attribution import features_by_account, usage_by_account
-from churnloom.operators.timeline import fill_gaps, in_order, level_changes, so_far
+from churnloom.operators.timeline import fill_gaps, in_order, level_changes, so_far, whole_calendar
 
 # The lengths, in days, of the periods in which active accounts are counted.
 ACTIVITY_PERIODS = {"active_1d": 1, "active_7d": 7, "active_28d": 28}
@@ -123,7 +123,7 @@ def rolling_active_accounts(usage: DataFrame, subscriptions: DataFrame) -> DataF
     changes = level_changes(stretches, [], F.col("usage_date"), end, accounts, "usage_date")
 
     levels = changes.withColumns({name: F.sum(name).over(so_far([], "usage_date")) for name in accounts})
-    last_use = F.max(F.when(F.col("started") > 0, F.col("usage_date"))).over(Window.partitionBy())
+    last_use = F.max(F.when(F.col("started") > 0, F.col("usage_date"))).over(whole_calendar())
     return fill_gaps(levels, [], "usage_date", last_use).select(
         "usage_date", *accounts, F.try_divide("active_1d", "active_28d").alias("stickiness")
     )

@@ -33,7 +33,7 @@ def _mrr_changes(subscriptions: DataFrame) -> DataFrame:
 
 
 def mrr_bridge(subscriptions: DataFrame, as_of: date) -> DataFrame:
-    """Each month's way from opening to closing MRR, in movements that are judged account by account."""
+    """Each month's way from opening to closing MRR, in movements that are classed account by account."""
     history = so_far(["account_id"], "month")
     micros = F.sum("change").over(history)
     now, before = F.col("now"), F.col("before")

@@ -1,13 +1,13 @@
 """The support desk's speed and load."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnloom.functions.bins import seat_band
 from churnloom.functions.dates import each_between
 from churnloom.operators.joins import lookup
 from churnloom.operators.quantiles import grouped_quantiles
-from churnloom.operators.timeline import fill_gaps, level_changes, so_far
+from churnloom.operators.timeline import fill_gaps, level_changes, so_far, whole_calendar
 
 LATENCIES = {"response": "first_response_time_minutes", "resolution": "resolution_time_hours"}
 LATENCY_QUANTILES = {"p50": 0.5, "p90": 0.9}
@@ -39,7 +39,7 @@ def support_backlog(tickets: DataFrame) -> DataFrame:
     is_in_order = F.coalesce("closed_at", "submitted_at") >= F.col("submitted_at")
     opened, closed = F.to_date("submitted_at"), F.to_date("closed_at")
     changes = level_changes(cases, ["priority"], opened, closed, {"change": F.lit(1)}, "report_date", is_in_order)
-    all_days = Window.partitionBy()
+    all_days = whole_calendar()
     spanned = changes.withColumns(
         {"first_day": F.min("report_date").over(all_days), "last_day": F.max("report_date").over(all_days)}
     )

@@ -25,6 +25,11 @@ def so_far(by: Sequence[str], *time: str | Column) -> WindowSpec:
     return in_order(by, *time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def whole_calendar() -> WindowSpec:
+    """All rows at once. Use it only on a finished series, with a few rows per day or month in total."""
+    return Window.partitionBy()
+
+
 def level_changes(
     periods: DataFrame,
     by: Sequence[str],

@@ -15,7 +15,7 @@ from churnloom.sources.outputs import OutputFolder
 
 log = logging.getLogger(__name__)
 
-# The text and satisfaction models are judged on this many last months, which they are not trained on.
+# The text and satisfaction models are measured on this many last months, which they are not trained on.
 HELD_BACK_MONTHS = 4
 
 

@@ -50,7 +50,10 @@ class FileSystem:
     def fingerprint(self, path: str) -> Fingerprint:
         system, location = self._locate(path)
         content = system.getContentSummary(location)
-        modified = system.getFileStatus(location).getModificationTime()
+        # Object stores keep no reliable time for a folder, but they do for the marker inside it.
+        marker = self._path(f"{path}/{SUCCESS_MARKER}")
+        dated = marker if system.isDirectory(location) and system.exists(marker) else location
+        modified = system.getFileStatus(dated).getModificationTime()
         return Fingerprint(content.getFileCount(), content.getLength(), modified)
 
     def make_folder(self, folder: str) -> None:

@@ -14,6 +14,8 @@ from churnloom.sources.inputs import InputError
 
 FORMATS = ("csv", "parquet")
 
+_CLAIMS = "_outputs"
+
 _WRITE_OPTIONS = {
     "parquet": {},
     "csv": {
@@ -59,6 +61,7 @@ class OutputFolder:
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table and return it as read back. Sorted rows stay sorted across the part files."""
+        self._claim(table)
         writer = rows.write.options(
             **_WRITE_OPTIONS[self.file_format], **MARK_SUCCESS, partitionOverwriteMode="static"
         )
@@ -83,6 +86,14 @@ class OutputFolder:
         """A table with the columns that its files have, whatever was declared. CSV columns are text."""
         return self._load(table, None)
 
+    def _claim(self, table: str) -> None:
+        """Note that the table is this library's output, so that nothing else at its path is ever replaced."""
+        files, claim = FileSystem(self.spark), f"{self.root}/{_CLAIMS}/{table}.{self.file_format}"
+        if not files.exists(claim):
+            if files.exists(self.path(table)):
+                raise FileExistsError(f"{self.path(table)} is not an earlier output and will not be replaced")
+            files.write_text(claim, "")
+
     def _load(self, table: str, schema: StructType | None) -> DataFrame:
         options = _READ_OPTIONS[self.file_format]
         return self.spark.read.load(self.path(table), self.file_format, schema, **options)

@@ -1,10 +1,11 @@
 """Publishing each day's usage total once, after a grace period, and keeping what comes too late."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnloom.functions.numeric import total
 from churnloom.operators.reshape import union_all
+from churnloom.operators.timeline import whole_calendar
 from churnloom.schemas import DATE, FEATURE_USAGE, FLAG, LONG, schema_of
 from churnloom.session import run_together
 from churnloom.sources.batches import BatchLog
@@ -41,7 +42,7 @@ class UsageDayClose(BatchwiseJob):
 
         def count_and_publish() -> None:
             counts = union_all([earlier, rows.withColumn("events", F.lit(1))]).where(day.isNotNull() & ~is_late)
-            age = F.datediff(F.max(day).over(Window.partitionBy()), day)
+            age = F.datediff(F.max(day).over(whole_calendar()), day)
             totals = counts.groupBy(day).agg(F.sum("events").alias("events"))
             self.ledger.write(entry, totals.withColumn("closes", age > self.grace_days))
             self._publish(entry, self.ledger.read_batch(entry).where("closes"))

@@ -14,6 +14,7 @@ from churnloom.operators.cleaning import standardize
 from churnloom.operators.reshape import union_all
 from churnloom.schemas import LONG, RAW_TABLES, schema_of
 from churnloom.sources.batches import MergedTable
+from churnloom.sources.filesystem import FileSystem
 from churnloom.sources.literals import literal_table
 
 _SETTINGS_LOCK = Lock()
@@ -61,14 +62,8 @@ class StreamJob(ABC):
 
     def start(self, landing: str, every: str | None = None, max_files_per_batch: int | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``"5 minutes"`` or, without one, work off the backlog and stop."""
-        # Without a long maxFileAge, Spark ignores a file whose own date is a week older than the newest.
-        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
-        if max_files_per_batch:
-            options["maxFilesPerTrigger"] = max_files_per_batch
-        streams = [
-            self.spark.readStream.load(f"{landing}/{log}", "parquet", RAW_TABLES[log], **options) for log in self.logs
-        ]
-        writer = self.writer(*map(standardize, streams)).option("checkpointLocation", f"{self.root}/checkpoint")
+        streams = [self._arrivals(f"{landing}/{log}", log, max_files_per_batch) for log in self.logs]
+        writer = self.writer(*streams).option("checkpointLocation", f"{self.root}/checkpoint")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _session_settings(self.spark, self.settings):
             return writer.start()
@@ -77,6 +72,14 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, then return."""
         self.start(landing, max_files_per_batch=max_files_per_batch).awaitTermination()
 
+    def _arrivals(self, folder: str, log: str, max_files_per_batch: int | None) -> DataFrame:
+        FileSystem(self.spark).make_folder(folder)
+        # Without a long maxFileAge, Spark ignores a file whose own date is a week older than the newest.
+        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+        if max_files_per_batch:
+            options["maxFilesPerTrigger"] = max_files_per_batch
+        return standardize(self.spark.readStream.load(folder, "parquet", RAW_TABLES[log], **options))
+
 
 class BatchwiseJob(StreamJob):
     """A job that keeps its state in tables and folds each batch into them with ordinary batch queries.

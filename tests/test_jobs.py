@@ -117,7 +117,7 @@ def test_the_manifest_describes_the_files_rather_than_the_schemas(spark, tmp_pat
 
 def test_exploration_writes_every_check_and_chart(spark, messy_dir, tmp_path):
     exploration.explore_raw_tables(spark, messy_dir, output_dir=str(tmp_path))
-    side_outputs = [path for path in tmp_path.iterdir() if path.stem != "column_profile"]
+    side_outputs = [path for path in tmp_path.glob("*.parquet") if path.stem != "column_profile"]
     assert len(side_outputs) == 10
     for path in side_outputs:
         assert_matches(spark.read.parquet(str(path)), sql_result(messy_dir, path.stem))

@@ -48,6 +48,13 @@ def test_other_tools_read_the_same_text_from_stored_csv(spark, tmp_path):
         assert [record["text"] for record in csv.DictReader(file)] == [text or "" for text in AWKWARD_TEXT]
 
 
+def test_a_table_that_is_not_an_earlier_output_is_never_replaced(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "accounts.parquet"))
+    with pytest.raises(FileExistsError):
+        OutputFolder(spark, str(tmp_path), "parquet").write("accounts", spark.range(1))
+    assert spark.read.parquet(str(tmp_path / "accounts.parquet")).count() == 3
+
+
 def test_a_missing_table_or_column_is_an_error(spark, tmp_path):
     with pytest.raises(InputError, match="accounts"):
         read_table(spark, str(tmp_path), "accounts")

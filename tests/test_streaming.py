@@ -65,6 +65,19 @@ def test_a_batch_replayed_after_a_crash_counts_once(spark, messy_dir, tmp_path,
     assert_matches(restarted.result(), sql_result(messy_dir, name))
 
 
+def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
+    job, landing = TicketLoad(spark, str(tmp_path / "job")), tmp_path / "landing"
+    deliver(tmp_path, "support_tickets", [{"submitted_at": "2024-03-10 06:00:00", "priority": "LOW"}])
+    query = job.start(str(landing), every="1 second")
+    try:
+        (tmp_path / "support_tickets").rename(landing / "support_tickets/today")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    starts = [datetime(2024, 3, 9, 12), datetime(2024, 3, 9, 18), datetime(2024, 3, 10, 0), datetime(2024, 3, 10, 6)]
+    assert sorted(tuples(job.result())) == [(start, "low", 1, 0, None) for start in starts]
+
+
 def test_a_late_row_joins_two_streaks(spark, tmp_path):
     subscriptions = tidy_rows(spark, "subscriptions", {"subscription_id": "S", "account_id": "A"})
     job, landing = UsageStreaks(spark, str(tmp_path / "job"), subscriptions, AS_OF), tmp_path / "landing"
