@@ -7,7 +7,7 @@ do the churn flags, which describe the day of the export.
 
 import calendar
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import NamedTuple
@@ -27,6 +27,7 @@ HORIZON_MONTHS = 6
 # On standardized predictors this is a prior of about 0.15 per coefficient, which steadies small samples.
 _PENALTY = 50.0
 _CHANNELS = ("organic", "ads", "event", "partner")
+_EXPLANATION = ("factor", "description", "account_value", "typical_value", "odds_ratio")
 
 
 class Predictor(NamedTuple):
@@ -137,7 +138,10 @@ def account_snapshots(tables: Mapping[str, DataFrame], outcome_ends: Mapping[dat
     )
     channel = F.when(F.col("signup_date") <= cutoff, F.col("referral_source"))
     origins = at_each_cutoff("accounts").select(
-        *key, F.lit(True).alias("is_known"), *[(channel == name).cast("int").alias(f"via_{name}") for name in _CHANNELS]
+        *key,
+        "account_name",
+        F.lit(True).alias("is_known"),
+        *[(channel == name).cast("int").alias(f"via_{name}") for name in _CHANNELS],
     )
     snapshots = billing.join(support, key, "left").join(cancellations, key, "left").join(origins, key, "left")
     return snapshots.fillna(
@@ -189,7 +193,13 @@ class ChurnModel:
         log_odds = sum(map(self.effect, self.slopes), F.lit(self.intercept))
         return snapshots.withColumn("churn_probability", sigmoid(log_odds))
 
-    def explain(self, snapshots: DataFrame, factors: int = 3, min_odds_ratio: float = 1.25) -> DataFrame:
+    def explain(
+        self,
+        snapshots: DataFrame,
+        keep: Sequence[str] = ("account_id",),
+        factors: int = 3,
+        min_odds_ratio: float = 1.25,
+    ) -> DataFrame:
         """The predictors that raise the risk most, for each account with well above the typical odds.
 
         ``odds_ratio`` is what the account's odds are multiplied by for having its value, not the typical one.
@@ -205,13 +215,14 @@ class ChurnModel:
             for name, predictor in PREDICTORS.items()
         ]
         strongest = F.slice(F.sort_array(F.array(*candidates), asc=False), 1, factors)
+        details = [f"cause.{name}" for name in _EXPLANATION]
         threshold = sigmoid(F.lit(self.intercept + math.log(min_odds_ratio)))
         return (
             self.score(snapshots)
             .where(F.col("churn_probability") >= threshold)
-            .select("account_id", "churn_probability", F.posexplode(strongest).alias("place", "cause"))
+            .select(*keep, "churn_probability", F.posexplode(strongest).alias("place", "cause"))
             .where(F.col("cause.odds_ratio") > 1)
-            .select("account_id", "churn_probability", (F.col("place") + 1).alias("factor_rank"), "cause.*")
+            .select(*keep, "churn_probability", (F.col("place") + 1).alias("factor_rank"), *details)
         )
 
 

@@ -28,17 +28,20 @@ def _report(folder: OutputFolder, name: str, figures: DataFrame) -> None:
     log.info("%s: %s", name, folder.write(name, figures).first().asDict())
 
 
-def _churn_backtest(spark: SparkSession, data_dir: str, as_of: date) -> tuple[prediction.ChurnModel, DataFrame]:
+def _churn_model(
+    spark: SparkSession, data_dir: str, as_of: date, months_ago: int = prediction.HORIZON_MONTHS
+) -> tuple[prediction.ChurnModel, DataFrame]:
+    """The churn model as it could have been built ``months_ago``, and the accounts that were paying then."""
     tables = dict(zip(SOURCE_TABLES, standardized(spark, data_dir, *SOURCE_TABLES), strict=True))
     last_day = as_of - timedelta(1)
-    return prediction.train_at(tables, prediction.months_before(last_day, prediction.HORIZON_MONTHS), last_day)
+    return prediction.train_at(tables, prediction.months_before(last_day, months_ago), last_day)
 
 
 def churn_prediction(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """For accounts paying six months ago, the chance of cancelling as predicted then, and whether they did."""
-    model, accounts = _churn_backtest(spark, data_dir, as_of)
+    model, accounts = _churn_model(spark, data_dir, as_of)
     folder = output_folder(spark, output_dir, "parquet")
     scores = model.score(accounts).select("account_id", "churned_later", "churn_probability")
     stored = folder.write("churn_prediction", scores)
@@ -49,15 +52,13 @@ def churn_prediction(
 
 def churn_score_explanations(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The three factors that raise each at-risk account's predicted chance of cancelling the most."""
-    model, accounts = _churn_backtest(spark, data_dir, as_of)
-    return model.explain(accounts)
+    model, accounts = _churn_model(spark, data_dir, as_of)
+    return model.explain(accounts, keep=["account_id", "account_name", "mrr"])
 
 
 def current_churn_risk(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """For each account paying now, its chance of cancelling within six months and the MRR that puts at stake."""
-    tables = dict(zip(SOURCE_TABLES, standardized(spark, data_dir, *SOURCE_TABLES), strict=True))
-    last_day = as_of - timedelta(1)
-    model, accounts = prediction.train_at(tables, last_day, last_day)
+    model, accounts = _churn_model(spark, data_dir, as_of, months_ago=0)
     return model.score(accounts).select("account_id", "mrr", "churn_probability")
 
 
