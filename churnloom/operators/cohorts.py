@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from churnloom.functions.bins import TENURE_GROUPS, label_position
 from churnloom.functions.numeric import exact_mean, exact_sum
 from churnloom.operators.master import UNDATED
-from churnloom.operators.metrics import SEGMENTS, churn_by, if_churned, segment_breakdown
+from churnloom.operators.metrics import SEGMENTS, churn_by, drill_down, if_churned, segment_breakdown
 from churnloom.operators.reshape import stack_labelled
 from churnloom.operators.timeline import whole_calendar
 from churnloom.schemas import COHORT_REPORTS
@@ -75,6 +75,12 @@ def retention_trend(accounts: DataFrame) -> DataFrame:
     return trend.orderBy(month)
 
 
+def weakest_cohort_segments(master: DataFrame) -> DataFrame:
+    """The segment summary of the dated signup month with the lowest retention, to look for what explains it."""
+    weakest = F.lit(retention_trend(master).where("is_lowest").agg(F.max("signup_month")).first()[0]).cast("string")
+    return drill_down(master, F.col("signup_month") == weakest).select(weakest.alias("signup_month"), "*")
+
+
 def cohort_extremes(accounts: DataFrame, count: int = 3) -> DataFrame:
     """The ``count`` dated signup months with the lowest retention, and as many with the highest."""
     cohorts = _monthly_retention(accounts).where(_is_comparable())

@@ -14,6 +14,7 @@ from churnloom.sources.inputs import InputError
 
 FORMATS = ("csv", "parquet")
 
+# A subfolder with one empty file per table that was written here.
 _CLAIMS = "_outputs"
 
 _WRITE_OPTIONS = {

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnloom.jobs.loading import load_exports, read_exports
-from churnloom.schemas import CHURN_EVENTS, LONG, schema_of
+from churnloom.schemas import CHURN_EVENTS, LONG, SOURCE_TABLES, schema_of
 from churnloom.sources.batches import BatchLog, MergedTable
+from churnloom.sources.exports import loaded_rows, rejected_records
 from churnloom.sources.inputs import InputError, read_table
 from churnloom.sources.literals import literal_table
 from churnloom.sources.outputs import OutputFolder
@@ -90,6 +91,20 @@ def test_exported_files_are_loaded_and_overlong_records_quarantined(spark, tmp_p
     ]
 
 
+def test_large_files_load_to_the_same_rows_as_a_table_of_their_records(spark, large_dir, tmp_path):
+    tables, copies = ["accounts", "churn_events"], 20
+    unparsed = read_table(spark, large_dir, "export_records").orderBy("record_id").collect()
+    for table in tables:
+        text = "".join(f"{record.csv_text}\n" for record in unparsed if record.source_table == table)
+        (tmp_path / f"{table}.csv").write_bytes(text.encode() * copies)
+    from_files, from_table = read_exports(spark, str(tmp_path), tables), read_exports(spark, large_dir, tables)
+    for table in tables:
+        schema = SOURCE_TABLES[table]
+        for part, columns in ((loaded_rows, schema.names), (rejected_records, ["csv_text", "reason"])):
+            expected = tuples(part(from_table[table], schema), *columns) * copies
+            assert_same_rows(tuples(part(from_files[table], schema), *columns), expected)
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second
