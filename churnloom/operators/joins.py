@@ -1,40 +1,73 @@
-"""Many-to-one joins that stay balanced when a few keys hold much of the rows."""
+"""Joins that stay balanced when a few keys hold much of the rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnloom.sources.literals import literal_table
+
 MAX_BROADCAST_GROUPS = 100_000
 
-_SALT = "_salt"
+_SALT, _WAYS, _KEY_HASH = "_salt", "_ways", "_key_hash"
 _PROBE_FRACTION = 0.01
-_SPREAD_KEYS = 50
+_PARTS_PER_TASK = 4
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
+def _busy_keys(rows: DataFrame, on: Sequence[str]) -> list[tuple[int, int]]:
+    """The hash of each key that would fill over a quarter of a task, and the number of parts to deal it into.
 
-def lookup(rows: DataFrame, parents: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    By that share, there are at most four such keys per shuffle partition.
+    """
+    parts = _PARTS_PER_TASK * shuffle_partitions(rows)
+    sampled = rows.select(*on).sample(_PROBE_FRACTION, seed=0).groupBy(F.xxhash64(*on).alias(_KEY_HASH)).count()
+    shares = sampled.withColumn("share", F.col("count") / sampled.agg(F.sum("count")).scalar())
+    busy = shares.where((F.col("count") > 1) & (F.col("share") * parts > 1))
+    return [(key[_KEY_HASH], math.ceil(_PARTS_PER_TASK * parts * key.share)) for key in busy.collect()]
+
+
+def lookup(
+    rows: DataFrame, parents: DataFrame, on: Sequence[str], how: str = "left", spread_by: Sequence[Column | str] = ()
+) -> DataFrame:
     """A many-to-one ``left`` or ``inner`` join for when each row is needed and cannot be pre-aggregated.
 
-    The rows of the busiest keys are dealt over all partitions, and only those keys' parents are copied
-    there. A sample finds the keys; it decides where rows are joined, never which.
+    The rows of a busy key are dealt into parts, in proportion to its share, and only such keys' parents are
+    copied. A sample finds the keys; it decides where rows are joined, never which. Rows are dealt by a hash of
+    ``spread_by``, or of all their columns.
     """
-    key_hash = F.xxhash64(*on)
-    sampled = rows.select(*on).sample(_PROBE_FRACTION, seed=0).groupBy(key_hash.alias("key_hash")).count()
-    busiest = sampled.where(F.col("count") > 1).orderBy(F.desc("count")).take(_SPREAD_KEYS)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(key_hash.isin([key.key_hash for key in busiest]), 4 * partitions).otherwise(1)
+    busy = _busy_keys(rows, on)
+    if not busy:
+        return rows.join(parents, list(on), how)
+    ways_by_key = F.broadcast(literal_table(rows.sparkSession, busy, f"{_KEY_HASH} long, {_WAYS} int"))
+    ways = F.coalesce(_WAYS, F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        with_ways = side.withColumn(_KEY_HASH, F.xxhash64(*on)).join(ways_by_key, _KEY_HASH, "left")
+        return with_ways.withColumn(_SALT, salt).drop(_KEY_HASH, _WAYS)
 
     # The partition number spreads even rows that are exact copies of each other.
-    dealt = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), ways))
-    copied = parents.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
+    dealt = salted(rows, F.pmod(F.hash(*(spread_by or rows.columns), F.spark_partition_id()), ways))
+    copied = salted(parents, F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(copied, [*on, _SALT], how).drop(_SALT)
 
 
-def with_group_facts(rows: DataFrame, facts: DataFrame, on: str, max_groups: int = MAX_BROADCAST_GROUPS) -> DataFrame:
-    """An inner join to one short row of facts per group, where a few groups may hold all rows.
+def with_group_facts(
+    rows: DataFrame,
+    facts: DataFrame,
+    on: str,
+    max_groups: int = MAX_BROADCAST_GROUPS,
+    how: str = "inner",
+    spread_by: Sequence[Column | str] = (),
+) -> DataFrame:
+    """A join to one short row of facts per group, where a few groups may hold all rows.
 
     The facts are broadcast if a count shows that there are at most ``max_groups``, and looked up otherwise.
     """
     if facts.limit(max_groups + 1).count() <= max_groups:
-        return rows.join(F.broadcast(facts), on)
-    return lookup(rows, facts, [on], "inner")
+        return rows.join(F.broadcast(facts), on, how)
+    return lookup(rows, facts, [on], how, spread_by)
