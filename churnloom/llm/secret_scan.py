@@ -1,8 +1,8 @@
 """Finding and redacting credentials, by fixed patterns and by how badly a string compresses.
 
 The patterns find the well-known shapes. Any other long string in a sensitive context is a candidate, and is
-measured by the bytes it adds when compressed after its surroundings, with a zstandard dictionary of identifier
-words. Names, paths and placeholders are made of parts that occur there and cost little; a key does not.
+measured by the bytes it costs a zstandard compressor that is primed with identifier words and with the code
+around it. Names, paths and placeholders are made of parts that occur there and cost little; a key does not.
 """
 
 import re
@@ -55,7 +55,7 @@ _SURROUNDINGS = 512
 # The compressor looks for no match in the last bytes of its input, so the candidate must not be those.
 _PADDING = bytes(16)
 # After so many characters the compressor has adapted to a string's alphabet, and even random ones cost less.
-_FULL_COST_CHARACTERS, _ADAPTED_COST = 48, 0.6
+_FULL_COST_CHARACTERS, _ADAPTED_COST = 40, 0.55
 
 _IDENTIFIER = r"(?<![A-Za-z0-9])[A-Za-z][a-z]{2,20}+(?:(?:_[a-z]|[A-Z])[a-z]{2,20}+){1,8}+(?![A-Za-z0-9])"
 
@@ -87,26 +87,25 @@ def learn_identifiers(docs: DataFrame, text: str = "text", words: int = 2000) ->
 
 class _Scanner:
     def __init__(self, identifiers: bytes | None, min_novelty: float):
-        settings = zstandard.ZstdCompressionParameters(
-            window_log=17, hash_log=15, chain_log=16, search_log=4, min_match=3, strategy=zstandard.STRATEGY_BTOPT
-        )
-        content = identifiers or _dictionary(COMMON_WORDS)
-        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(compression_params=settings)
-        self.compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
+        self.identifiers = identifiers or _dictionary(COMMON_WORDS)
         self.min_novelty = min_novelty
+        self.settings = zstandard.ZstdCompressionParameters(
+            window_log=17, hash_log=16, chain_log=16, search_log=4, min_match=4, strategy=zstandard.STRATEGY_LAZY2
+        )
 
     def novelty(self, text: str, start: int, end: int) -> float:
-        """The compressed bytes that a string adds to its surroundings, as a share of what a random one adds.
+        """The bytes that a string costs, given the identifiers and its surroundings, as a share of a random one's.
 
         Its own repeats are taken out of the surroundings: a key that is pasted twice is still a key.
         """
         candidate = text[start:end]
-        reach = _SURROUNDINGS + len(candidate)
-        before = text[max(0, start - reach) : start].replace(candidate, "\0" * len(candidate))[-_SURROUNDINGS:]
-        after = text[end : end + reach].replace(candidate, "\0" * len(candidate))[:_SURROUNDINGS]
-        around = (after + before).encode()
-        added = len(self.compress(around + candidate.encode() + _PADDING)) - len(self.compress(around + _PADDING))
+        reach, blank = _SURROUNDINGS + len(candidate), " " * len(candidate)
+        before = text[max(0, start - reach) : start].replace(candidate, blank)[-_SURROUNDINGS:]
+        after = text[end : end + reach].replace(candidate, blank)[:_SURROUNDINGS]
+        known = self.identifiers + (after + before).encode() + _PADDING
+        dictionary = zstandard.ZstdCompressionDict(known, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=self.settings).compress
+        added = len(compress(candidate.encode() + _PADDING)) - len(compress(_PADDING))
         adapted = max(0, len(candidate) - _FULL_COST_CHARACTERS)
         return added / (len(candidate) - adapted * (1 - _ADAPTED_COST))
 
@@ -147,7 +146,7 @@ class _Scanner:
 
 
 def find_secrets(
-    docs: DataFrame, identifiers: bytes | None = None, text: str = "text", min_novelty: float = 0.8
+    docs: DataFrame, identifiers: bytes | None = None, text: str = "text", min_novelty: float = 0.87
 ) -> DataFrame:
     """Add ``secrets``, the (kind, start, end) of each finding in the whole text, by start and then by kind.
 
@@ -166,7 +165,7 @@ def find_secrets(
 
 
 def redact_secrets(
-    docs: DataFrame, identifiers: bytes | None = None, text: str = "text", min_novelty: float = 0.8
+    docs: DataFrame, identifiers: bytes | None = None, text: str = "text", min_novelty: float = 0.87
 ) -> DataFrame:
     """Put ``PLACEHOLDER`` in the place of all that :func:`find_secrets` finds, once where findings overlap.
 
