@@ -1,7 +1,7 @@
 """Packing pieces of documents into as few training sequences as possible, without cutting any further.
 
 Pieces are dealt into groups of a few thousand sequences' worth, and each group is packed by its own task:
-best-fit decreasing first, then a local search. The search moves pieces between underfull sequences, or exchanges
+best fit first, then a local search. The search moves pieces between underfull sequences, or exchanges
 them one for one or two for one, always towards the fuller sequence. That raises the sum of squared fills, so
 the slack gathers in a few sequences until they are empty and go.
 """
@@ -25,13 +25,14 @@ Bundle = tuple[int, ...]
 
 _GROUP_PIECES = 100_000
 _SEQUENCE_BITS = 24
+_FAIR_SLACK = 0.001
 
 
-def best_fit_decreasing(lengths: list[int], capacity: int) -> list[Bin]:
-    """Put each length, longest first, into the bin with the least room that holds it."""
+def best_fit(lengths: list[int], capacity: int) -> list[Bin]:
+    """Put each length in turn into the bin with the least room that holds it."""
     bins: list[Bin] = []
     rooms: list[tuple[int, int]] = []
-    for length in sorted(lengths, reverse=True):
+    for length in lengths:
         place = bisect_left(rooms, (length, 0))
         room, number = rooms.pop(place) if place < len(rooms) else (capacity, len(bins))
         if number == len(bins):
@@ -125,13 +126,24 @@ def improve(bins: list[Bin], capacity: int) -> list[Bin]:
     return bins
 
 
+def pack_lengths(lengths: list[int], capacity: int) -> list[Bin]:
+    """Search from best fit with the longest first and, if that leaves much slack, also in the order given.
+
+    The first start saves the short pieces for last, which can leave the search with only long ones to exchange.
+    """
+    bins = improve(best_fit(sorted(lengths, reverse=True), capacity), capacity)
+    if (len(bins) - 1) * capacity <= sum(lengths) * (1 + _FAIR_SLACK):
+        return bins
+    return min(bins, improve(best_fit(lengths, capacity), capacity), key=len)
+
+
 def _layout(lengths: list[int], capacity: int) -> np.ndarray:
     """For each length, the number of its bin and its offset there, as two rows."""
     waiting = defaultdict(list)
     for place, length in enumerate(lengths):
         waiting[length].append(place)
     layout = np.zeros((2, len(lengths)), np.int64)
-    for number, packed in enumerate(improve(best_fit_decreasing(lengths, capacity), capacity)):
+    for number, packed in enumerate(pack_lengths(lengths, capacity)):
         offset = 0
         for length in sorted(packed, reverse=True):
             layout[:, waiting[length].pop()] = number, offset
