@@ -1,22 +1,15 @@
 """Grouping accounts by the mix of features they use, with k-means."""
 
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnloom.functions.bins import label_position
-from churnloom.functions.numeric import or_zero, percent
+from churnloom.functions.numeric import percent
+from churnloom.models.clustering import cluster, sparse_vectors
 from churnloom.operators.attribution import usage_by_account
-from churnloom.session import run_together
 from churnloom.sources.scratch import materialize
 
-# A profile has one slot per feature up to this many. A larger catalogue is hashed into as many slots.
-MAX_SLOTS = 512
-
 
 class Personas(NamedTuple):
     """Each account's persona; each persona's size and churn rate; and its mean share of each feature."""
@@ -26,45 +19,6 @@ class Personas(NamedTuple):
     centres: DataFrame
 
 
-def _slots(uses: DataFrame, max_slots: int) -> tuple[Column, int]:
-    catalogue = sorted(row.feature_name for row in uses.select("feature_name").distinct().take(max_slots + 1))
-    if 0 < len(catalogue) <= max_slots:
-        return label_position(F.col("feature_name"), catalogue) - 1, len(catalogue)
-    return F.pmod(F.hash("feature_name"), max_slots), max_slots
-
-
-def _profiles(uses: DataFrame, max_slots: int) -> DataFrame:
-    slot, slot_count = _slots(uses, max_slots)
-    counted = (
-        uses.repartition("account_id")
-        .groupBy("account_id", "is_churned", slot.alias("slot"))
-        .agg(F.sum("usage_events").alias("events"))
-        .groupBy("account_id", "is_churned")
-        .agg(
-            F.sum("events").alias("usage_events"),
-            F.map_from_entries(F.collect_list(F.struct("slot", "events"))).alias("by_slot"),
-        )
-    )
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(slot_count - 1)),
-        lambda index: or_zero(F.try_element_at("by_slot", index)) / F.col("usage_events"),
-    )
-    return counted.select("account_id", "usage_events", "is_churned", shares.alias("profile"))
-
-
-def _assign(profiles: DataFrame, count: int, restarts: int, seed: int) -> DataFrame:
-    if profiles.isEmpty():
-        return profiles.withColumn("persona", F.lit(0))
-    vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    # K-means can settle in a poor optimum, so it starts several times and the tightest result is kept.
-    attempts = [
-        partial(KMeans(k=count, seed=seed + attempt, maxIter=50, tol=1e-3, predictionCol="persona").fit, vectors)
-        for attempt in range(restarts)
-    ]
-    best = min(run_together(profiles.sparkSession, attempts), key=lambda model: model.summary.trainingCost)
-    return best.transform(vectors)
-
-
 def usage_personas(
     accounts: DataFrame,
     subscriptions: DataFrame,
@@ -72,23 +26,27 @@ def usage_personas(
     count: int = 5,
     restarts: int = 4,
     seed: int = 0,
-    max_slots: int = MAX_SLOTS,
 ) -> Personas:
     """Split the known accounts that have usage into ``count`` personas. Churn plays no part in the split."""
     labels = accounts.select("account_id", F.col("churn_flag").alias("is_churned"))
     by_feature = usage_by_account(usage.dropna(subset="feature_name"), subscriptions, ["feature_name"])
-    uses = materialize(by_feature.join(labels, "account_id"), "account-features")
-    profiles = materialize(_profiles(uses, max_slots), "profiles")
-    members = _assign(profiles, count, restarts, seed).select("account_id", "usage_events", "is_churned", "persona")
+    totalled = by_feature.join(labels, "account_id").withColumn(
+        "all_events", F.sum("usage_events").over(Window.partitionBy("account_id"))
+    )
+    uses = materialize(totalled.withColumn("share", F.col("usage_events") / F.col("all_events")), "account-features")
+    profiles = sparse_vectors(uses, "account_id", "feature_name", "share")
+    assigned = materialize(cluster(profiles, "persona", count, restarts, seed), "personas")
+    active = uses.groupBy("account_id").agg(F.max("all_events"), F.max("is_churned"))
+    members = active.toDF("account_id", "usage_events", "is_churned").join(assigned, "account_id")
 
     summary = members.groupBy("persona").agg(
         F.count("*").alias("account_count"),
         percent(F.count_if("is_churned"), F.count("is_churned")).alias("churn_rate_pct"),
     )
     centres = (
-        uses.join(members.select("account_id", "persona", F.col("usage_events").alias("all_events")), "account_id")
+        uses.join(assigned, "account_id")
         .groupBy("persona", "feature_name")
-        .agg(F.sum(F.col("usage_events") / F.col("all_events")).alias("shares"))
+        .agg(F.sum("share").alias("shares"))
         .join(summary, "persona")
         .select("persona", "feature_name", (F.col("shares") / F.col("account_count")).alias("mean_share"))
     )

@@ -1,76 +1,63 @@
-"""Finding recurring themes in exit feedback with latent Dirichlet allocation."""
+"""Finding recurring themes in exit feedback, by spherical k-means over the words of every comment."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnloom.functions.numeric import exact_sum, percent, rounded
 from churnloom.functions.text import words
-from churnloom.sources.literals import literal_table
+from churnloom.models.clustering import cluster, sparse_vectors
+from churnloom.operators.joins import with_group_facts
 from churnloom.sources.scratch import materialize
 
-_TOPIC_WORDS = "topic int, typical_words string"
-
-# The model learns in steps, each from a random batch. Together they are at least one pass over the comments.
-_STEPS = 15
-_MIN_BATCH = 5000
-
+# The languages whose function words are ignored.
+LANGUAGES = ("english", "german", "french", "spanish", "portuguese", "italian", "dutch")
 
-def _vocabulary(comments: DataFrame, size: int, max_comments: float) -> list[str]:
-    """The most widespread words that recur, short of those so common that they tell no themes apart."""
-    counts = comments.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = counts.where(F.col("count").between(2, max(2, max_comments))).orderBy(F.desc("count"), "word")
-    return [row.word for row in telling.take(size)]
 
+def _weighted_words(comments: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """One row per comment and distinct word, with the word's ``rarity``: its inverse document frequency."""
+    stop_words = " ".join(word for language in languages for word in StopWordsRemover.loadDefaultStopWords(language))
+    ignored = comments.sparkSession.range(1).select(F.explode(F.split(F.lit(stop_words), " ")).alias("word"))
+    used = comments.select("comment", F.explode("words").alias("word")).join(F.broadcast(ignored), "word", "left_anti")
+    rarities = used.groupBy("word").agg(F.log1p(comments.count() / F.count("*")).alias("rarity"))
+    return with_group_facts(used, materialize(rarities, "rarities"), "word")
 
-def _main_topics(comments: DataFrame, vocabulary: list[str], lda: LDA, words_shown: int) -> tuple[DataFrame, DataFrame]:
-    """The comments with the ``topic`` that weighs most in each, and the typical words of every topic."""
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    # Inference costs far more than reading, so even a table of a single file is spread over all cores.
-    vectors = vectorizer.transform(comments.repartition(comments.sparkSession.sparkContext.defaultParallelism))
-    model = lda.fit(vectors)
 
-    weights = F.col("weights")
-    heaviest = F.when(F.array_max(weights) > 0, F.array_position(weights, F.array_max(weights)).cast("int") - 1)
-    assigned = model.transform(vectors).withColumn("weights", vector_to_array(F.col("topicDistribution")))
-    descriptions = [
-        (topic, ", ".join(vocabulary[index] for index in (-word_weights).argsort()[:words_shown]))
-        for topic, word_weights in enumerate(model.topicsMatrix().toArray().T)
-    ]
-    return assigned.withColumn("topic", heaviest), literal_table(comments.sparkSession, descriptions, _TOPIC_WORDS)
+def _typical_words(used: DataFrame, assigned: DataFrame, words_shown: int) -> DataFrame:
+    counts = used.join(assigned, "comment").groupBy("topic", "word", "rarity").count()
+    heaviest_first = Window.partitionBy("topic").orderBy((F.col("count") * F.col("rarity")).desc(), "word")
+    shown = counts.withColumn("place", F.row_number().over(heaviest_first)).where(F.col("place") <= words_shown)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return shown.groupBy("topic").agg(F.array_join(in_order, ", ").alias("typical_words"))
 
 
 def feedback_topics(
     events: DataFrame,
     count: int = 12,
     words_shown: int = 8,
-    vocabulary_size: int = 20_000,
-    max_word_share: float = 0.15,
+    languages: Sequence[str] = LANGUAGES,
+    restarts: int = 4,
     seed: int = 0,
 ) -> DataFrame:
     """One row per theme: its typical words, its comments and their refunds, and their most logged reason.
 
-    Each distinct comment counts under its main theme. Those without any word of the vocabulary form a row
-    with a null topic. Pass standardized events, in which a missing comment is still null.
+    Each distinct comment counts under one theme. Those with nothing but function words form a row with a null
+    topic. Pass standardized events, in which a missing comment is still null.
     """
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    own_words = F.array_except(words(F.col("feedback_text")), stop_words)
     commented = events.dropna(subset="feedback_text").distinct()
-    comments = materialize(commented.select("reason_code", "refund_amount_usd", own_words.alias("words")), "comments")
-    comment_count = comments.count()
-    vocabulary = _vocabulary(comments, vocabulary_size, max_word_share * comment_count)
-    if vocabulary:
-        batch_share = min(1.0, max(1 / _STEPS, _MIN_BATCH / comment_count))
-        lda = LDA(k=count, maxIter=_STEPS, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
-        assigned, descriptions = _main_topics(comments, vocabulary, lda, words_shown)
-    else:
-        assigned = comments.withColumn("topic", F.lit(None).cast("int"))
-        descriptions = literal_table(events.sparkSession, [], _TOPIC_WORDS)
+    own_words = F.array_distinct(words(F.col("feedback_text"))).alias("words")
+    number = F.monotonically_increasing_id().alias("comment")
+    comments = materialize(commented.select(number, "reason_code", "refund_amount_usd", own_words), "comments")
+    used = materialize(_weighted_words(comments, languages), "words")
+    vectors = sparse_vectors(used, "comment", "word", "rarity")
+    assigned = materialize(cluster(vectors, "topic", count, restarts, seed, "cosine"), "topics")
 
-    by_reason = assigned.groupBy("topic", "reason_code").agg(
-        F.count("*").alias("comments"), exact_sum("refund_amount_usd").alias("refunds")
+    by_reason = (
+        comments.join(assigned, "comment", "left")
+        .groupBy("topic", "reason_code")
+        .agg(F.count("*").alias("comments"), exact_sum("refund_amount_usd").alias("refunds"))
     )
     leading = F.min(F.when(F.isnotnull("reason_code"), F.struct(-F.col("comments"), "reason_code", "comments")))
     themes = by_reason.groupBy("topic").agg(
@@ -80,4 +67,5 @@ def feedback_topics(
         leading.reason_code.alias("leading_reason"),
         percent(leading.comments, F.sum("comments")).alias("leading_reason_pct"),
     )
-    return descriptions.join(themes, "topic", "right").orderBy(F.desc("comments"), "topic")
+    described = _typical_words(used, assigned, words_shown).join(themes, "topic", "right")
+    return described.orderBy(F.desc("comments"), "topic")

@@ -1,8 +1,10 @@
 """Working space in the shared folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from churnloom.sources.filesystem import FileSystem
 
@@ -23,12 +25,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return FileSystem(spark).make_temporary_folder(shared, f"churnloom-{label}")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch Parquet table and return that table.
+def materialize(
+    rows: DataFrame, label: str, schema: StructType | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Compute ``rows`` once into a scratch Parquet table and return that table, read with ``schema`` if given.
 
     Unlike cached blocks the table outlives lost executors, and each reader scans only its own columns.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by))
+    return spark.read.schema(schema or rows.schema).parquet(path)
