@@ -243,5 +243,5 @@ def area_under_roc(scored: DataFrame) -> float | None:
     """How well ``churn_probability`` ranks ``churned_later``; ``None`` unless both outcomes occur."""
     if scored.select("churned_later").distinct().count() < 2:
         return None
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="label")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="label", numBins=0)
     return evaluator.evaluate(scored.withColumn("label", F.col("churned_later").cast("double")))

@@ -29,19 +29,20 @@ def _report(folder: OutputFolder, name: str, figures: DataFrame) -> None:
 
 
 def _churn_model(
-    spark: SparkSession, data_dir: str, as_of: date, months_ago: int = prediction.HORIZON_MONTHS
+    spark: SparkSession, data_dir: str, as_of: date, cutoff: date | None = None
 ) -> tuple[prediction.ChurnModel, DataFrame]:
-    """The churn model as it could have been built ``months_ago``, and the accounts that were paying then."""
+    """The churn model as it could have been built on ``cutoff``, by default the last day, and who was paying then."""
     tables = dict(zip(SOURCE_TABLES, standardized(spark, data_dir, *SOURCE_TABLES), strict=True))
     last_day = as_of - timedelta(1)
-    return prediction.train_at(tables, prediction.months_before(last_day, months_ago), last_day)
+    return prediction.train_at(tables, cutoff or last_day, last_day)
 
 
 def churn_prediction(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """For accounts paying six months ago, the chance of cancelling as predicted then, and whether they did."""
-    model, accounts = _churn_model(spark, data_dir, as_of)
+    cutoff = prediction.months_before(as_of - timedelta(1), prediction.HORIZON_MONTHS)
+    model, accounts = _churn_model(spark, data_dir, as_of, cutoff)
     folder = output_folder(spark, output_dir, "parquet")
     scores = model.score(accounts).select("account_id", "churned_later", "churn_probability")
     stored = folder.write("churn_prediction", scores)
@@ -50,15 +51,21 @@ def churn_prediction(
     return stored
 
 
-def churn_score_explanations(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The three factors that raise each at-risk account's predicted chance of cancelling the most."""
-    model, accounts = _churn_model(spark, data_dir, as_of)
-    return model.explain(accounts, keep=["account_id", "account_name", "mrr"])
+def churn_score_explanations(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, cutoff: date | None = None
+) -> DataFrame:
+    """The three factors that raise each at-risk account's current chance of cancelling the most.
+
+    The chances are those of :func:`current_churn_risk`, unless an earlier ``cutoff`` asks for that day's.
+    """
+    model, accounts = _churn_model(spark, data_dir, as_of, cutoff)
+    dated = accounts.withColumnRenamed("cutoff", "scored_on")
+    return model.explain(dated, keep=["account_id", "account_name", "scored_on", "mrr"])
 
 
 def current_churn_risk(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """For each account paying now, its chance of cancelling within six months and the MRR that puts at stake."""
-    model, accounts = _churn_model(spark, data_dir, as_of, months_ago=0)
+    model, accounts = _churn_model(spark, data_dir, as_of)
     return model.score(accounts).select("account_id", "mrr", "churn_probability")
 
 

@@ -95,7 +95,7 @@ def test_churn_predictions_rank_later_cancellations_well(spark, large_dir, tmp_p
     churned, stayed = (scores.churn_probability[scores.churned_later == label].to_numpy() for label in (True, False))
     area = (np.sign(churned[:, None] - stayed).mean() + 1) / 2
     assert area > 0.68
-    assert stored_report(spark, tmp_path, "churn_prediction_quality").first()[0] == pytest.approx(area, abs=0.002)
+    assert stored_report(spark, tmp_path, "churn_prediction_quality").first()[0] == pytest.approx(area, abs=1e-12)
 
 
 @pytest.fixture(scope="module")
@@ -133,9 +133,12 @@ def test_nothing_from_after_the_cutoff_reaches_the_predictions(spark, messy_scor
     assert_same_rows(*(tuples(scores, "account_id", "churn_probability") for scores in (blind, messy_scores)))
 
 
-def test_explanations_name_the_strongest_factors_of_the_riskiest_accounts(spark, messy_dir, messy_scores):
-    scores = dict(tuples(messy_scores, "account_id", "churn_probability"))
-    factors = modelling.churn_score_explanations(spark, messy_dir).toPandas().sort_values("factor_rank")
+@pytest.mark.parametrize("cutoff", [None, date(2024, 8, 31)])
+def test_explanations_name_the_strongest_factors_of_the_riskiest_accounts(spark, messy_dir, messy_scores, cutoff):
+    scored = messy_scores if cutoff else modelling.current_churn_risk(spark, messy_dir)
+    scores = dict(tuples(scored, "account_id", "churn_probability"))
+    factors = modelling.churn_score_explanations(spark, messy_dir, cutoff=cutoff).toPandas().sort_values("factor_rank")
+    assert set(factors.scored_on) == {cutoff or date(2025, 2, 28)}
     assert set(factors.account_id) == {key for key in scores if scores[key] > factors.churn_probability.min() - 1e-12}
     for account, own in factors.groupby("account_id"):
         assert list(own.churn_probability) == pytest.approx([scores[account]] * len(own))
@@ -161,6 +164,23 @@ def test_current_risk_covers_the_accounts_paying_today(spark, messy_dir):
     assert_matches(risks.drop("churn_probability"), sql_result(messy_dir, "month_end_payments", paying))
 
 
+def test_current_risk_and_its_explanations_follow_a_planted_signal(spark, tmp_path):
+    renews = {f"A-{number}": number % 3 > 0 for number in range(300)}
+    running = {"start_date": "2024-01-01", "mrr_amount": 10.0}
+    data_dir = write_tables(
+        tmp_path,
+        accounts=[{"account_id": key} for key in renews],
+        subscriptions=[
+            {"subscription_id": key, "account_id": key, "auto_renew_flag": renews[key]} | running for key in renews
+        ],
+        churn_events=[{"account_id": f"A-{number}", "churn_date": "2024-10-01"} for number in range(0, 300, 6)],
+    )
+    risks = dict(tuples(modelling.current_churn_risk(spark, data_dir), "account_id", "churn_probability"))
+    assert min(risks[key] for key in renews if not renews[key]) > 2 * max(risks[key] for key in renews if renews[key])
+    explained = tuples(modelling.churn_score_explanations(spark, data_dir), "account_id", "factor")
+    assert_same_rows(explained, [(key, "auto_renew_share") for key in renews if not renews[key]])
+
+
 def test_the_ticket_forecast_beats_the_four_week_mean(spark, large_dir):
     days = modelling.support_forecast(spark, large_dir).toPandas()
     assert len(days) == 4 * 28
@@ -262,16 +282,32 @@ def test_personas_are_tight_and_their_centres_are_reported(spark, sample_dir, tm
     assert dict(sizes) == members.persona.value_counts().to_dict()
 
 
-@pytest.mark.parametrize("max_slots", [2, 512])
-def test_equal_profiles_share_a_persona(spark, max_slots):
-    features = {"A": ["chat", "api"], "B": ["CHAT", "api"] * 3, "C": ["board"], "D": [None]}
+def persona_of(spark, features: dict[str, list]) -> dict[str, int]:
     accounts = tidy_rows(spark, "accounts", *[{"account_id": key} for key in features])
     owners = [{"subscription_id": key, "account_id": key} for key in features]
     rows = [{"subscription_id": key, "feature_name": name} for key in features for name in features[key]]
     subscriptions, usage = tidy_rows(spark, "subscriptions", *owners), tidy_rows(spark, "feature_usage", *rows)
-    found = personas.usage_personas(accounts, subscriptions, usage, max_slots=max_slots)
-    persona = dict(tuples(found.members, "account_id", "persona"))
-    assert persona.keys() == {"A", "B", "C"} and persona["A"] == persona["B"]
+    return dict(tuples(personas.usage_personas(accounts, subscriptions, usage).members, "account_id", "persona"))
+
+
+def test_equal_profiles_share_a_persona(spark):
+    persona = persona_of(spark, {"A": ["chat", "api"], "B": ["CHAT", "api"] * 3, "C": ["board"], "D": [None]})
+    assert persona.keys() == {"A", "B", "C"} and persona["A"] == persona["B"] != persona["C"]
+
+
+def test_five_planted_personas_are_recovered_among_600_features(spark):
+    features = {f"{number % 5}-{number}": [f"main{number % 5}"] * 9 + [f"rare{number}"] for number in range(595)}
+    pairs = {(key[0], persona) for key, persona in persona_of(spark, features).items()}
+    assert len(pairs) == len({persona for _, persona in pairs}) == 5
+
+
+def test_a_theme_of_rare_words_is_found_beside_a_large_vocabulary(spark):
+    # The comments are made up for the test. Each of over 20,000 filler words is commoner than the rare theme's.
+    filler = ["zz" + "".join(letters) for letters in combinations("abcdefghijklmnopqrstu", 5)]
+    texts = [" ".join(filler)] * 3 + ["der Drucker ist kaputt", "el Drucker y la Kaputt"]
+    rows = [{"churn_event_id": f"C-{number}", "feedback_text": text} for number, text in enumerate(texts)]
+    found = topics.feedback_topics(tidy_rows(spark, "churn_events", *rows), count=2)
+    assert tuples(found, "comments", "typical_words")[1] == (2, "drucker, kaputt")
 
 
 def test_topics_recover_planted_themes_and_account_for_every_refund(spark):
@@ -283,7 +319,7 @@ def test_topics_recover_planted_themes_and_account_for_every_refund(spark):
         for number, (reason, text) in enumerate([*comments * 10, (None, "🙂")])
     ]
     events = tidy_rows(spark, "churn_events", *rows, rows[0], {"churn_event_id": "silent"})
-    found = topics.feedback_topics(events, count=2, words_shown=4, max_word_share=0.5).collect()
+    found = topics.feedback_topics(events, count=2, words_shown=4).collect()
     summary = {row.leading_reason: (row.comments, row.total_refund, row.leading_reason_pct) for row in found}
     assert summary == {"pricing": (40, 60, 100), "support": (40, 60, 100), None: (1, 1.5, None)}
     assert all(set(row.typical_words.split(", ")) == set(themes[row.leading_reason]) for row in found[:2])
