@@ -1,27 +1,20 @@
 """Sets of features that many accounts use together.
 
-This is Apriori with distributed counting (Agrawal and Shafer, 1996). Accounts stay where they are, packed
-64 to a row as one bit mask per feature, and each pass counts the candidate sets of one size. Only the
-candidates and their counts travel; their number follows from the feature catalogue and the threshold,
-not from the number of accounts.
+This is Eclat (Zaki, 2000), one set size at a time. Accounts are packed 64 to a *block*, and a *level* is a stored
+table with one bit mask per set and block: who in that block uses the whole set. Two sets that differ only in
+their last feature join into one of the next size. No set ever leaves the executors.
 """
 
-import json
-from collections.abc import Collection, Iterator, Sequence
-from functools import reduce
-from itertools import combinations, islice
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnloom.operators.attribution import features_by_account
-from churnloom.sources.literals import literal_table
+from churnloom.operators.joins import with_group_facts
+from churnloom.operators.reshape import union_all
 from churnloom.sources.scratch import materialize
 
-# A set of features, as ascending places in the sorted list of frequent features.
-Bundle = tuple[int, ...]
-
-_CANDIDATES_PER_PASS = 50_000
+# A set is its last feature in code point order, and the array of those before.
+_SET = ["prefix", "last"]
 
 
 def frequent_feature_sets(
@@ -35,69 +28,46 @@ def frequent_feature_sets(
         "account-features",
     )
     quorum = -(-uses.select("account_id").distinct().count() // one_in)
-    common = uses.groupBy("feature_name").count().where(F.col("count") >= quorum)
-    features = sorted(row.feature_name for row in common.collect())
+    common = uses.groupBy("feature_name").count().where(F.col("count") >= quorum).drop("count")
+
+    candidates, found = _single_features(with_group_facts(uses, common, "feature_name")), []
+    while True:
+        counts = candidates.groupBy(_SET).agg(
+            F.sum(F.bit_count("users")).alias("account_count"), F.sum(F.bit_count("churners")).alias("churned")
+        )
+        found.append(materialize(counts.where(F.col("account_count") >= quorum), "feature-sets"))
+        if found[-1].count() < 2:
+            break
+        candidates = _one_feature_more(materialize(candidates.join(found[-1], _SET, "left_semi"), "level"))
+
+    named = [F.array_join(_features(), "+").alias("feature_set"), F.size(_features()).alias("set_size")]
+    return union_all(found).select(*named, "account_count", "churned")
+
 
-    found = []
-    if features:
-        masks = _account_masks(uses, features)
-        level = _frequent(masks, ((place,) for place in range(len(features))), quorum)
-        while level:
-            found += [
-                ("+".join(features[place] for place in bundle), len(bundle), *counts)
-                for bundle, counts in level.items()
-            ]
-            level = _frequent(masks, _larger_candidates(level, len(features)), quorum)
-    schema = "feature_set string, set_size int, account_count bigint, churned bigint"
-    return literal_table(accounts.sparkSession, found, schema)
+def _features() -> Column:
+    return F.array_append("prefix", F.col("last"))
 
 
-def _account_masks(uses: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per 64 accounts, one bit each: who ``uses`` each feature, and who has ``churned``."""
-    flags = {f"uses_{place}": name for place, name in enumerate(features)}
-    has_used = [F.bool_or(F.col("feature_name") == name).alias(flag) for flag, name in flags.items()]
+def _single_features(uses: DataFrame) -> DataFrame:
+    """The first level: per feature and block, the masks of its ``users`` and of the ``churners`` among them."""
     # Sorting makes the numbering the same if a task has to run again.
     numbered = (
         uses.groupBy("account_id", "is_churned")
-        .agg(*has_used)
+        .agg(F.collect_list("feature_name").alias("features"))
         .sortWithinPartitions("account_id")
         .withColumn("number", F.monotonically_increasing_id())
-        .withColumn("bit", F.expr("shiftleft(1L, int(number & 63))"))
+        .withColumns({"bit": F.expr("shiftleft(1L, int(number & 63))"), "last": F.explode("features")})
     )
-
-    def mask(flag: str) -> Column:
-        return F.bit_or(F.when(F.col(flag), F.col("bit")).otherwise(0))
-
-    masks = numbered.groupBy(F.shiftright("number", 6)).agg(
-        F.array(*map(mask, flags)).alias("uses"), mask("is_churned").alias("churned")
+    masks = numbered.groupBy("last", F.shiftright("number", 6).alias("block")).agg(
+        F.bit_or("bit").alias("users"),
+        F.bit_or(F.when(F.col("is_churned"), F.col("bit")).otherwise(0)).alias("churners"),
     )
-    return materialize(masks.select("uses", "churned"), "account-masks")
-
-
-def _frequent(masks: DataFrame, candidates: Iterator[Bundle], quorum: int) -> dict[Bundle, tuple[int, int]]:
-    """Those candidates of one size that reach the quorum, with their accounts and churned accounts."""
-    frequent = {}
-    while batch := list(islice(candidates, _CANDIDATES_PER_PASS)):
-        bundles = F.from_json(F.lit(json.dumps(batch)), "array<array<int>>")
-        members = [F.col("uses")[F.col("bundle")[index]] for index in range(len(batch[0]))]
-        holders = reduce(lambda shared, member: shared.bitwiseAND(member), members)
-        counts = (
-            masks.select("*", F.posexplode(bundles).alias("candidate", "bundle"))
-            .groupBy("candidate")
-            .agg(
-                F.sum(F.bit_count(holders)).alias("accounts"),
-                F.sum(F.bit_count(holders.bitwiseAND(F.col("churned")))).alias("churned"),
-            )
-            .where(F.col("accounts") >= quorum)
-        )
-        frequent |= {batch[row.candidate]: (row.accounts, row.churned) for row in counts.collect()}
-    return frequent
+    return materialize(masks.withColumn("prefix", F.array().cast("array<string>")), "level")
 
 
-def _larger_candidates(frequent: Collection[Bundle], feature_count: int) -> Iterator[Bundle]:
-    """The sets with one feature more whose every subset is frequent; no other set can be."""
-    for bundle in frequent:
-        for place in range(bundle[-1] + 1, feature_count):
-            larger = (*bundle, place)
-            if all(subset in frequent for subset in combinations(larger, len(bundle))):
-                yield larger
+def _one_feature_more(level: DataFrame) -> DataFrame:
+    later = level.withColumnsRenamed({name: f"later_{name}" for name in ("last", "users", "churners")})
+    pairs = level.join(later, ["prefix", "block"]).where(F.col("last") < F.col("later_last"))
+    shared = [F.col(mask).bitwiseAND(F.col(f"later_{mask}")).alias(mask) for mask in ("users", "churners")]
+    larger = pairs.select(_features().alias("prefix"), F.col("later_last").alias("last"), "block", *shared)
+    return larger.where(F.col("users") != 0)
