@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnloom.sources.literals import literal_table
+from churnloom.sources.scratch import materialize
 
 MAX_BROADCAST_GROUPS = 100_000
 
@@ -71,3 +72,30 @@ def with_group_facts(
     if facts.limit(max_groups + 1).count() <= max_groups:
         return rows.join(F.broadcast(facts), on, how)
     return lookup(rows, facts, [on], how, spread_by)
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = 250) -> DataFrame:
+    """A many-to-many inner join, for when every pair is wanted and one key may have very many.
+
+    A key's rows on each side are dealt into parts of about ``tile_rows``, and each pair of parts is joined on its
+    own. Only the rows of keys with several parts are copied.
+    """
+    sides = {"_left": left, "_right": right}
+    marked = [side.select(*on, F.lit(name).alias("side")).dropna() for name, side in sides.items()]
+    parts = [F.ceil(F.count_if(F.col("side") == name) / tile_rows).alias(f"{name}_parts") for name in sides]
+    sizes = marked[0].union(marked[1]).groupBy(F.xxhash64(*on).alias("_key")).agg(*parts)
+    busy = materialize(sizes.where(F.col("_left_parts") * F.col("_right_parts") > 1), "busy-keys")
+    # A few rows can give very many pairs, so the number of tasks must not follow from the size of the inputs.
+    tasks, has_busy_keys = shuffle_partitions(left), not busy.isEmpty()
+
+    def tiled(own: str, other: str) -> DataFrame:
+        if not has_busy_keys:
+            return sides[own].repartition(tasks, *on)
+        sized = with_group_facts(sides[own].withColumn("_key", F.xxhash64(*on)), busy, "_key", how="left")
+        own_parts, other_parts = (F.coalesce(f"{name}_parts", F.lit(1)) for name in (own, other))
+        part = F.pmod(F.xxhash64(*sides[own].columns), own_parts).alias(own)
+        copies = F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(other)
+        return sized.select(*sides[own].columns, part, copies).repartition(tasks, *on, *sides)
+
+    key = [*on, *sides] if has_busy_keys else list(on)
+    return tiled("_left", "_right").join(tiled("_right", "_left"), key).drop(*sides)

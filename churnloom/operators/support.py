@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from churnloom.functions.bins import seat_band
 from churnloom.functions.dates import each_between
-from churnloom.operators.joins import lookup
+from churnloom.operators.joins import lookup, tiled_join
 from churnloom.operators.quantiles import grouped_quantiles
 from churnloom.operators.timeline import fill_gaps, level_changes, so_far, whole_calendar
 
@@ -71,8 +71,8 @@ def ticket_load(tickets: DataFrame, length: str = "24 hours", step: str = "6 hou
 def escalations_before_churn(escalations: DataFrame, events: DataFrame, days: int = ESCALATION_DAYS) -> DataFrame:
     """Each escalated ticket with each cancellation by its account up to ``days`` later. Undated rows match nothing.
 
-    The join key includes the week of the cancellation, which spreads a busy account over many tasks and
-    keeps rows that are months apart from ever being compared.
+    The join key includes the week of the cancellation, which keeps rows that are months apart from ever being
+    compared. An account's busy week is matched by many tasks.
     """
 
     def week(day: Column) -> Column:
@@ -82,8 +82,6 @@ def escalations_before_churn(escalations: DataFrame, events: DataFrame, days: in
     weeks_in_reach = each_between(week(submitted_on), week(F.date_add(submitted_on, days)))
     tickets = escalations.select("account_id", "ticket_id", "submitted_at", weeks_in_reach.alias("week"))
     cancellations = events.select("account_id", "churn_event_id", "churn_date", week(F.col("churn_date")).alias("week"))
-    # A few rows can give very many matches, so the number of tasks must not follow from the size of the inputs.
-    key, tasks = ["account_id", "week"], events.sparkSession.sparkContext.defaultParallelism
-    pairs = tickets.repartition(tasks, *key).join(cancellations.repartition(tasks, *key), key).drop("week")
+    pairs = tiled_join(tickets, cancellations, ["account_id", "week"]).drop("week")
     timed = pairs.withColumn("days_to_churn", F.datediff("churn_date", submitted_on))
     return timed.where(F.col("days_to_churn").between(0, days))
