@@ -1,12 +1,12 @@
 """Attributing the usage log, by far the largest table, to accounts through their subscriptions."""
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnloom.functions.bins import label_position
 from churnloom.operators.joins import lookup
 
 # An aggregate that can be applied to its own results, such as a sum or a maximum.
@@ -14,6 +14,8 @@ Combiner = Callable[[str], Column]
 
 FEATURES_PER_MASK = 64
 
+_GLANCE_ROWS = 4000
+
 
 def owners(subscriptions: DataFrame) -> DataFrame:
     """The account of each subscription."""
@@ -64,18 +66,24 @@ class FeatureMasks(NamedTuple):
 def feature_masks(usage: DataFrame) -> FeatureMasks:
     """Prepare to collect exact sets of features inside an ordinary aggregation.
 
-    If the log has few enough features to give each a bit, a set is one integer: grouping by subscription
-    alone then takes two shuffles to reach accounts, not four. Otherwise the feature joins the grouping key.
+    Up to 64 common features get a bit each, so that a subscription's rows usually reduce to one. Any other feature
+    is grouped by its name, as ``rare_feature``. A glance at the first rows picks the common ones, which spares a
+    pass over the log; it decides how a feature is counted, never whether.
     """
-    seen = usage.select("feature_name").distinct().take(FEATURES_PER_MASK + 2)
-    catalogue = sorted(name for (name,) in seen if name is not None)
-    if not 0 < len(catalogue) <= FEATURES_PER_MASK:
-        masked = usage.withColumn("feature_mask", F.isnotnull("feature_name").cast("bigint"))
-        return FeatureMasks(masked, ["feature_name"], F.array_compact(F.array("feature_name")))
-
-    bit = label_position(F.col("feature_name"), catalogue) - 1
-    masked = usage.withColumn("feature_mask", F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
-    return FeatureMasks(masked, [], F.filter(F.lit(catalogue), lambda _, place: F.bit_get("feature_mask", place) == 1))
+    glanced = Counter(name for (name,) in usage.select("feature_name").take(_GLANCE_ROWS) if name is not None)
+    common = [name for name, _ in glanced.most_common(FEATURES_PER_MASK)]
+    names, name = F.lit(common).cast("array<string>"), F.col("feature_name")
+    placed = usage.withColumn("place", F.array_position(names, name).cast("int"))
+    bit = F.when(name.isNotNull(), F.greatest(F.col("place") - 1, F.lit(0)))
+    masked = placed.withColumns(
+        {
+            "feature_mask": F.call_function("shiftleft", F.lit(1).cast("bigint"), bit),
+            "rare_feature": F.when(F.col("place") == 0, name),
+        }
+    )
+    in_mask = F.filter(names, lambda _, place: F.bit_get("feature_mask", place) == 1)
+    listed = F.when(F.isnull("rare_feature"), in_mask).otherwise(F.array("rare_feature"))
+    return FeatureMasks(masked.drop("place"), ["rare_feature"], listed)
 
 
 def features_by_account(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:

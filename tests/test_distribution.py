@@ -1,6 +1,7 @@
 """Operators that split work across tasks must give what one task would, however the split falls."""
 
 import random
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from churnloom.operators.master import REVENUE_TIERS
 from churnloom.operators.ordering import SLICE, quantile_tier, rank_first, sorted_slices
 from churnloom.operators.quantiles import exact_quantile
 from churnloom.operators.rollups import subscription_usage, usage_totals
+from churnloom.operators.support import escalations_before_churn
 from churnloom.plans import catalog
 from churnloom.sources.literals import literal_table
 from tests.helpers import (
@@ -79,14 +81,45 @@ def test_a_lookup_spreads_exact_copies_too(spark):
     assert sum(sizes) == 40_000 and max(sizes) < 15_000
 
 
-def test_feature_sets_are_whole_when_candidates_take_several_passes(spark, messy_dir, monkeypatch):
-    monkeypatch.setattr(bundles, "_CANDIDATES_PER_PASS", 7)
-    found = catalog()["frequent_feature_sets"](spark, messy_dir)
-    assert_matches(found, sql_result(messy_dir, "frequent_feature_sets"))
+def test_a_lookup_spreads_every_key_with_a_large_share_however_many_there_are(spark, many_partitions):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "64")
+    for setting in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled"):
+        wide.conf.set(setting, spark.conf.get(setting))
+    log = wide.range(400_000).withColumn("key", F.pmod("id", 60))
+    joined = lookup(log, wide.range(60).withColumnRenamed("id", "key").withColumn("detail", -F.col("key")), ["key"])
+    tasks = joined.select("detail", F.spark_partition_id()).distinct().groupBy("detail").count()
+    assert len(values(tasks, "count")) == 60 and min(values(tasks, "count")) > 4
+
+
+def test_the_matches_of_one_busy_week_are_spread_and_none_is_lost(spark):
+    owner = F.when(F.col("id") < 1200, "busy").otherwise(F.col("id").cast("string")).alias("account_id")
+    tickets = spark.range(1210).select(owner, F.col("id").alias("ticket_id"), F.lit("2024-01-01").alias("submitted_at"))
+    cancelled = F.lit(date(2024, 1, 9)).alias("churn_date")
+    events = spark.range(1205).select(owner, F.col("id").alias("churn_event_id"), cancelled)
+    pairs = escalations_before_churn(tickets, events)
+    sizes = values(pairs.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == pairs.select("ticket_id", "churn_event_id").distinct().count() == 1200 * 1200 + 5
+    assert max(sizes) < sum(sizes) / 3
+
+
+def test_all_subsets_of_eighteen_shared_features_are_found_on_the_executors(spark):
+    keys = [f"A-{number}" for number in range(10)]
+    uses = [{"subscription_id": key, "feature_name": f"f{number}"} for key in keys for number in range(18)]
+    found = bundles.frequent_feature_sets(
+        tidy_rows(spark, "accounts", *[{"account_id": key, "churn_flag": key < "A-3"} for key in keys]),
+        tidy_rows(spark, "subscriptions", *[{"subscription_id": key, "account_id": key} for key in keys]),
+        tidy_rows(spark, "feature_usage", *uses),
+    )
+    assert "LocalTableScan" not in physical_plan(found)
+    counts = found.groupBy("account_count", "churned").agg(F.count("*"), F.count_distinct("feature_set"))
+    assert tuples(counts) == [(10, 3, 2**18 - 1, 2**18 - 1)]
 
 
+@pytest.mark.parametrize("glance_rows", [3, 1000])
 @pytest.mark.parametrize("features", [attribution.FEATURES_PER_MASK, attribution.FEATURES_PER_MASK + 1])
-def test_feature_sets_are_exact_whether_or_not_they_fit_one_mask(spark, features):
+def test_feature_sets_are_exact_whether_or_not_they_fit_one_mask(spark, features, glance_rows, monkeypatch):
+    monkeypatch.setattr(attribution, "_GLANCE_ROWS", glance_rows)
     names = [f"f{number}" for number in range(features)]
     uses = [("S1", name) for name in [*names, None]] + [("S2", names[0]), ("S3", max(names)), ("S4", None)]
     usage = tidy_rows(spark, "feature_usage", *[{"subscription_id": key, "feature_name": name} for key, name in uses])
@@ -107,7 +140,9 @@ def test_group_facts_are_broadcast_only_when_they_are_few(spark, max_groups, is_
     assert sorted(values(joined, "count")) == [1, 1] + [2998] * 2998
 
 
-@pytest.mark.parametrize("name", ["account_history", "revenue_tiers", "support_latency", "churn_event_flag_audit"])
+@pytest.mark.parametrize(
+    "name", ["account_history", "revenue_tiers", "support_latency", "churn_event_flag_audit", "frequent_feature_sets"]
+)
 def test_queries_that_slice_or_salt_match_their_sql(spark, tmp_path, name):
     data_dir = write_tables(tmp_path, **messy_tables(seed=2))
     assert_matches(catalog()[name](spark, data_dir), sql_result(data_dir, name))
