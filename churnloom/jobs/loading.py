@@ -1,6 +1,5 @@
 """The load job: CSV exports in, typed tables and a quarantine of malformed records out."""
 
-import re
 from collections.abc import Iterable, Mapping
 from functools import partial
 
@@ -12,7 +11,7 @@ from churnloom.operators.reshape import stack_labelled
 from churnloom.schemas import SOURCE_TABLES
 from churnloom.sources import exports
 from churnloom.sources.filesystem import FileSystem
-from churnloom.sources.inputs import InputError, read_table
+from churnloom.sources.inputs import InputError, export_paths, exported_table, read_table
 from churnloom.sources.outputs import OutputFolder
 
 
@@ -21,16 +20,19 @@ def read_exports(
 ) -> dict[str, DataFrame]:
     """The records of each source table, from the folder's ``export_records`` table if it has one.
 
-    Otherwise they come from its headed CSV files, named ``<table>.csv`` or ``<table>_<number>.csv``.
+    Otherwise they come from its headed CSV files, whose names may have a prefix and a number or date. A CSV file
+    that is named after no table is an error, so that no export is passed over unnoticed.
     """
     names = FileSystem(spark).children(folder)
     if "export_records.parquet" in names:
         unparsed = read_table(spark, folder, "export_records")
-        return {table: exports.records_from_table(unparsed, table, SOURCE_TABLES[table]) for table in tables}
+        return exports.records_from_table(unparsed, {table: SOURCE_TABLES[table] for table in tables})
+    if strays := [name for name in names if name.lower().endswith(".csv") and not exported_table(name)]:
+        raise InputError(f"{folder} holds CSV files that are named after no table: {', '.join(strays)}")
 
     records = {}
     for table in tables:
-        paths = [f"{folder}/{name}" for name in names if re.fullmatch(rf"{table}(_[0-9]+)?\.csv", name)]
+        paths = export_paths(spark, folder, table)
         if not paths:
             raise InputError(f"There is no CSV export of {table} in {folder}")
         records[table] = exports.records_from_files(spark, paths, SOURCE_TABLES[table], multiline)

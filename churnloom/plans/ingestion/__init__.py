@@ -18,7 +18,7 @@ def load_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | None
 def parse_churn_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Typed rows from the cancellation export, free text intact. Overlong records are quarantined."""
     unparsed = read_table(spark, data_dir, "export_records")
-    records = exports.records_from_table(unparsed, "churn_events", CHURN_EVENTS)
+    (records,) = exports.records_from_table(unparsed, {"churn_events": CHURN_EVENTS}).values()
     rejected = exports.rejected_records(records, CHURN_EVENTS)
     output_folder(spark, output_dir, "parquet").write(quarantine_name("churn_events"), rejected)
     return exports.loaded_rows(records, CHURN_EVENTS, "record_id")

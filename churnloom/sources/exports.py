@@ -5,11 +5,14 @@ Either form is first split into *records*: the table's fields as text, with ``fi
 are ``rejected``, and the rest are ``loaded``, with nulls for absent fields.
 """
 
+from collections.abc import Callable, Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnloom.functions.fields import TYPE_PATTERNS, fits_type, missing_to_null, read_field
+from churnloom.functions.numeric import total
 from churnloom.schemas import TEXT, schema_of
 from churnloom.sources.literals import literal_table
 from churnloom.sources.scratch import materialize
@@ -19,61 +22,100 @@ LOADED, REJECTED, SKIPPED = STATUSES = ("loaded", "rejected", "skipped")
 # RFC 4180 quoting: a quote inside a field is doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"quote": '"', "escape": '"'}
 
-_QUOTED_FIELD = r'(?<![^,])(?:"[^"]*+")++'
+# A comma and the field after it: one or more quoted parts that fill the field, or else all up to the next comma.
+_FIELD = r',((?:"[^"]*+")++(?![^,])|[^,]*+)'
+# The line break that ends an empty line.
+_EMPTY_LINE = r"(?<=\n)[\r\n]|(?<=\r)\r"
+
+
+def _as_text(names: Sequence[str]) -> StructType:
+    return schema_of(**dict.fromkeys(names, TEXT))
 
 
-def _as_text(schema: StructType) -> StructType:
-    return schema_of(**dict.fromkeys(schema.names, TEXT))
+def _split(record: Column) -> Column:
+    """A record's fields, still quoted. Unlike ``from_csv`` this gives no character but comma and quote a meaning."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
-def _field_count(record: Column) -> Column:
-    unquoted = F.when(record.contains('"'), F.regexp_replace(record, _QUOTED_FIELD, "")).otherwise(record)
-    return F.array_size(F.split(unquoted, ","))
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)
 
 
-def _with_status(records: DataFrame, schema: StructType, is_skipped: Column) -> DataFrame:
-    counted = records.withColumn("field_count", _field_count(F.col("csv_text")))
-    status = F.when(is_skipped, SKIPPED).when(F.col("field_count") > len(schema), REJECTED).otherwise(LOADED)
-    return counted.withColumn("status", status)
+def _status(is_skipped: Column, declared_fields: Column | int) -> Column:
+    return F.when(is_skipped, SKIPPED).when(F.col("field_count") > declared_fields, REJECTED).otherwise(LOADED)
 
 
-def records_from_table(export_records: DataFrame, table: str, schema: StructType) -> DataFrame:
-    """The records of one source table, out of a table of ``source_table`` and ``csv_text``."""
-    text = F.col("csv_text")
-    records = export_records.where(F.col("source_table") == table).select(
-        "record_id",
-        "file_name",
-        "csv_text",
-        F.from_csv(text, _as_text(schema).simpleString(), CSV_DIALECT).alias("fields"),
+def records_from_table(export_records: DataFrame, schemas: Mapping[str, StructType]) -> dict[str, DataFrame]:
+    """The records of each source table, out of a table of ``source_table`` and ``csv_text``.
+
+    That table is read and split once, and stored by source table and status. Only rejected records keep their text.
+    """
+
+    def by_table(value: Callable[[StructType], object]) -> Column:
+        return F.coalesce(*[F.when(F.col("source_table") == table, value(own)) for table, own in schemas.items()])
+
+    text, fields = F.col("csv_text"), F.col("fields")
+    is_skipped = text.isNull() | (text == "") | (_unquoted(fields[0]) == by_table(lambda schema: schema.names[0]))
+    records = (
+        export_records.where(F.col("source_table").isin(*schemas))
+        .withColumn("fields", _split(text))
+        .withColumn("field_count", F.array_size(fields))
+        .withColumn("status", _status(is_skipped, by_table(len)))
+        .withColumn("csv_text", F.when(F.col("status") == REJECTED, text))
     )
-    is_skipped = text.isNull() | (text == "") | text.rlike(rf'^("?){schema.names[0]}\1(,|\z)')
-    return _with_status(records.select("*", "fields.*").drop("fields"), schema, is_skipped)
+    stored = materialize(records, "records", partition_by=["source_table", "status"])
+
+    def of_table(table: str) -> DataFrame:
+        named = [_unquoted(F.get(fields, place)).alias(name) for place, name in enumerate(schemas[table].names)]
+        return stored.where(F.col("source_table") == table).select("*", *named).drop("source_table", "fields")
+
+    return {table: of_table(table) for table in schemas}
+
+
+def _read_fields(spark: SparkSession, paths: list[str], names: Sequence[str], **options) -> DataFrame:
+    """The named fields as text. Where their number is off, also the record's ``csv_text`` and its ``field_count``."""
+    schema = schema_of(_as_text(names), csv_text=TEXT)
+    # With column pruning the reader would not count a record's fields, and by default it takes NUL for an escape.
+    options |= {"columnPruning": False, "charToEscapeQuoteEscaping": '"', "columnNameOfCorruptRecord": "csv_text"}
+    text = F.btrim("csv_text", F.lit("\r\n"))
+    records = spark.read.load(paths, "csv", schema, **options, **CSV_DIALECT)
+    return records.withColumns({"csv_text": text, "field_count": F.array_size(_split(text))})
 
 
 def records_from_files(
     spark: SparkSession, paths: list[str], schema: StructType, multiline: bool = True
 ) -> DataFrame:
-    """The records in headed CSV files that have the table's column order. Blank lines give no record.
+    """The records in headed CSV files that have the table's column order. An empty line is a skipped record.
 
     A file whose fields may hold line breaks has to be read by one task. Pass ``multiline=False`` for
-    large files without them, which Spark can then split.
+    large files without them, which Spark can then split. Where lines end in CRLF, a CRLF in a field is read as LF.
     """
-    # Spark fills the extra column with the record's own text whenever the number of fields is off.
-    records = spark.read.csv(
-        paths,
-        schema=schema_of(_as_text(schema), csv_text=TEXT),
-        columnNameOfCorruptRecord="csv_text",
-        multiLine=multiline,
-        **CSV_DIALECT,
-    )
-    records = records.withColumns(
-        {
-            "file_name": F.col("_metadata.file_name"),
-            "csv_text": F.btrim("csv_text", F.lit("\r\n")),
-        }
-    )
-    # The reader checks only the fields that a query asks for, so all are read once and stored.
-    return materialize(_with_status(records, schema, F.col(schema.names[0]) == schema.names[0]), "records")
+    status = _status(F.col(schema.names[0]) == schema.names[0], len(schema))
+    read = _read_fields(spark, paths, schema.names, multiLine=multiline)
+    records = materialize(read.withColumns({"file_name": F.col("_metadata.file_name"), "status": status}), "records")
+
+    # The reader passes over empty lines. They are those of the files that do not lie inside a field.
+    whole_record = F.coalesce("csv_text", F.concat_ws(",", *schema.names))
+    inside_fields = records.agg(total(F.regexp_count(whole_record, F.lit(_EMPTY_LINE)))).first()[0]
+    empty_lines = spark.range(spark.read.text(paths).where(F.col("value") == "").count() - inside_fields)
+    return records.unionByName(empty_lines.select(F.lit(SKIPPED).alias("status")), allowMissingColumns=True)
+
+
+def headed_fields(spark: SparkSession, paths: list[str], multiline: bool = True) -> DataFrame:
+    """The fields of CSV files as text, named by their header.
+
+    A record with more fields than the header makes the reading fail, since its values would be in the wrong columns.
+    """
+    options = {"header": True, "multiLine": multiline, "enforceSchema": False}
+    names = spark.read.load(paths, "csv", **options, **CSV_DIALECT).columns
+    if not names:
+        return literal_table(spark, [], "no_header string")
+    complaint = f"Record %s has %d fields but its header has {len(names)}; the load job quarantines such records"
+    failure = F.raise_error(F.format_string(complaint, F.col(f"`{names[0]}`"), "field_count")).isNull()
+    checked = F.when(F.col("field_count") > len(names), failure).otherwise(True)
+    return _read_fields(spark, paths, names, **options).where(checked).drop("csv_text", "field_count")
 
 
 def typed_fields(schema: StructType) -> list[Column]:

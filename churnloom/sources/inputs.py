@@ -1,5 +1,6 @@
 """Reading the raw tables from a folder of Parquet or headed CSV, held to their declared schemas."""
 
+import re
 from collections.abc import Iterable
 from functools import partial
 
@@ -7,29 +8,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from churnloom.schemas import RAW_TABLES, SOURCE_TABLES
+from churnloom.schemas import RAW_TABLES, SOURCE_TABLES, STORED_TABLES
 from churnloom.session import run_together
-from churnloom.sources.exports import CSV_DIALECT, typed_fields
+from churnloom.sources.exports import headed_fields, typed_fields
 from churnloom.sources.filesystem import FileSystem
 
+_EXPORT_NAME = re.compile(rf"(?:.*[_-])?({'|'.join(RAW_TABLES)})(?:[_-][0-9].*)?\.csv", re.IGNORECASE)
+
 
 class InputError(ValueError):
     """A table or column that a job needs is not there."""
 
 
-def locate_table(spark: SparkSession, folder: str, table: str) -> str:
-    """The path of ``<table>.parquet``, or ``<table>.csv``, or the one export named ``<anything>_<table>.csv``.
+def exported_table(file_name: str) -> str | None:
+    """The raw table that a file named ``[<prefix>_]<table>[_<number or date>].csv`` holds, if any."""
+    match = _EXPORT_NAME.fullmatch(file_name)
+    return match[1].lower() if match and file_name.removesuffix(".csv") not in STORED_TABLES else None
 
-    Each may be a file or a folder of files.
-    """
-    files = FileSystem(spark)
-    for path in (f"{folder}/{table}.parquet", f"{folder}/{table}.csv"):
-        if files.exists(path):
-            return path
-    matches = [name for name in files.children(folder) if name.endswith(f"_{table}.csv")]
-    if len(matches) != 1:
-        raise InputError(f"{folder} should hold one {table}.parquet or {table}.csv, but has {matches or 'none'}")
-    return f"{folder}/{matches[0]}"
+
+def export_paths(spark: SparkSession, folder: str, table: str) -> list[str]:
+    """All of a folder's CSV exports of one table. Each may be a file or a folder of files."""
+    return [f"{folder}/{name}" for name in FileSystem(spark).children(folder) if exported_table(name) == table]
+
+
+def locate_table(spark: SparkSession, folder: str, table: str) -> list[str]:
+    """The path of ``<table>.parquet`` or, without that, the paths of the table's CSV exports."""
+    parquet = f"{folder}/{table}.parquet"
+    paths = [parquet] if FileSystem(spark).exists(parquet) else export_paths(spark, folder, table)
+    if not paths:
+        raise InputError(f"{folder} holds neither {table}.parquet nor {table}.csv")
+    return paths
 
 
 def _as_declared(field: StructField, stored: StructType) -> Column | str:
@@ -42,18 +50,15 @@ def read_table(spark: SparkSession, folder: str, table: str, multiline: bool = T
     """One raw table with exactly its declared columns. Raises :class:`InputError` if any is missing.
 
     CSV fields may hold line breaks, which keeps each file in one task; ``multiline=False`` lets Spark
-    split large files that have none. Surplus fields are ignored; the load job quarantines such records.
+    split large files that have none. A record with surplus fields is an error; the load job quarantines those.
     """
     schema = RAW_TABLES[table]
-    path = locate_table(spark, folder, table)
-    is_csv = path.endswith(".csv")
-    if is_csv:
-        stored = spark.read.csv(path, header=True, multiLine=multiline, enforceSchema=False, **CSV_DIALECT)
-    else:
-        stored = spark.read.parquet(path)
+    paths = locate_table(spark, folder, table)
+    is_csv = not paths[0].endswith(".parquet")
+    stored = headed_fields(spark, paths, multiline) if is_csv else spark.read.parquet(*paths)
     missing = [name for name in schema.names if name not in stored.columns]
     if missing:
-        raise InputError(f"{path} lacks the columns {', '.join(missing)}")
+        raise InputError(f"{paths[0]} lacks the columns {', '.join(missing)}")
     if is_csv:
         return stored.select(typed_fields(schema))
     return stored.select([_as_declared(field, stored.schema) for field in schema])

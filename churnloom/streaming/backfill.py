@@ -43,15 +43,15 @@ def backfill(job: StreamJob, data_dir: str, landing: str, instalments: int = INS
 
     def stage(log: str) -> list[tuple[str, str]]:
         """Write the instalments of one log; return where each lies and where it is to go."""
-        source, staged, arrivals = locate_table(spark, data_dir, log), f"{staging}/{log}", f"{landing}/{log}"
-        size = files.fingerprint(source).size
+        sources, staged, arrivals = locate_table(spark, data_dir, log), f"{staging}/{log}", f"{landing}/{log}"
+        size = sum(files.fingerprint(source).size for source in sources)
         names = [f"backfill-{size}-bytes-{number + 1}-of-{instalments}" for number in range(instalments)]
         if not set(files.children(arrivals)) <= set(names):
             raise FileExistsError(f"{arrivals} already holds other arrivals")
         files.make_folder(arrivals)
 
         rows = read_table(spark, data_dir, log)
-        parts = _with_instalment(rows if source.endswith(".parquet") else materialize(rows, log), instalments)
+        parts = _with_instalment(rows if sources[0].endswith(".parquet") else materialize(rows, log), instalments)
         parts.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("instalment").parquet(staged)
         return [(f"{staged}/instalment={number}", f"{arrivals}/{name}") for number, name in enumerate(names)]
 

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from churnloom.plans import catalog
 from tests.helpers import assert_scales, physical_plan
@@ -11,48 +10,63 @@ from tests.helpers import assert_scales, physical_plan
 
 @pytest.fixture
 def plans_of(spark, sample_dir, many_partitions, monkeypatch):
-    """Run a query and give the plans of all that it wrote on the way, then that of its result as it ran."""
+    """Run a query and give the plans of all that it wrote or fetched on the way, then that of its result as it ran."""
 
     def run(name: str) -> list[str]:
-        plans, construct = [], DataFrameWriter.__init__
+        plans, frame = [], type(spark.range(0))
 
-        def record(writer, rows):
-            plans.append(physical_plan(rows))
-            construct(writer, rows)
+        def recorded(action):
+            def record(rows, *arguments):
+                plans.append(physical_plan(rows))
+                return action(rows, *arguments)
 
-        monkeypatch.setattr(DataFrameWriter, "__init__", record)
-        result = catalog()[name](spark, sample_dir)
+            return record
+
+        with monkeypatch.context() as patch:
+            # "take", "head" and "first" all end in "collect".
+            for action in ("collect", "count", "isEmpty", "toArrow", "toPandas"):
+                patch.setattr(frame, action, recorded(getattr(frame, action)))
+            patch.setattr(frame, "write", property(recorded(frame.write.fget)))
+            result = catalog()[name](spark, sample_dir)
         result.collect()
         return [*plans, physical_plan(result)]
 
     return run
 
 
-def usage_scans(plan: str) -> set[frozenset[str]]:
-    """The different sets of columns that a plan reads from the usage log."""
-    scans = [frozenset(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan)]
-    return {columns for columns in scans if columns & {"usage_id", "feature_name", "usage_count", "usage_date"}}
+def full_scans(plans: list[str], *columns: str) -> list[set[str]]:
+    """The columns of each scan that reads one of the given ones, short of scans that stop after their first rows."""
+    whole = [plan.partition("== Initial Plan ==")[0] for plan in plans if not plan.startswith("CollectLimit")]
+    scans = [set(re.findall(r"(\w+)#", read)) for read in re.findall(r"FileScan parquet \[(.*?)\]", "".join(whole))]
+    return [read for read in scans if read.intersection(columns)]
+
+
+def usage_scans(plans: list[str]) -> list[set[str]]:
+    return full_scans(plans, "usage_id", "feature_name", "usage_count", "usage_date", "error_count")
 
 
 @pytest.mark.parametrize("name", ["master_accounts", "rule_violations", "account_history", "account_month_history"])
 def test_row_level_jobs_never_gather_or_broadcast_a_table(plans_of, name):
     for plan in plans_of(name):
         assert_scales(plan)
-        assert "BroadcastExchange" not in plan
+        assert set(re.findall(r"BroadcastExchange.*\n\W*(\w+)", plan)) <= {"LocalTableScan"}
         gathered = re.findall(r"Exchange SinglePartition.*\n\W*(?:\(\d+\) )?(\w+)", plan)
-        assert all(child.endswith("Aggregate") for child in gathered)
+        assert all(child.endswith(("Aggregate", "LocalLimit")) for child in gathered)
+
+
+def test_the_engagement_score_scans_the_log_once_and_reads_three_columns(plans_of):
+    assert usage_scans(plans_of("core_metrics")) == [{"subscription_id", "feature_name", "usage_count"}]
 
 
-def test_the_engagement_score_groups_the_log_once_and_reads_three_columns(plans_of):
-    narrow = frozenset({"subscription_id", "feature_name", "usage_count"})
-    assert list(map(usage_scans, plans_of("core_metrics"))) == [{narrow}, set()]
+def test_the_full_usage_rollup_scans_the_log_for_its_cap_and_once_more(plans_of):
+    cap, totals = usage_scans(plans_of("usage_rollup"))
+    assert cap == {"error_count"} and len(totals) == 6
 
 
-def test_the_full_usage_rollup_groups_the_log_once_and_shuffles_it_twice(plans_of):
-    totals, scores = plans_of("usage_rollup")
-    assert (len(usage_scans(totals)), len(usage_scans(scores))) == (1, 0)
-    # The third shuffle is that of the subscriptions.
-    assert totals.count("Exchange hashpartitioning") == 3
+@pytest.mark.parametrize("name", ["load_csv_exports", "infer_csv_types", "parse_churn_csv"])
+def test_exported_records_are_scanned_once(plans_of, name):
+    scans = full_scans(plans_of(name), "csv_text")
+    assert len([read for read in scans if "status" not in read]) == 1
 
 
 @pytest.mark.parametrize("name", ["winback_targets", "feedback_terms"])

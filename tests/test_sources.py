@@ -4,12 +4,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from churnloom.jobs.loading import load_exports, read_exports
 from churnloom.schemas import CHURN_EVENTS, LONG, SOURCE_TABLES, schema_of
 from churnloom.sources.batches import BatchLog, MergedTable
-from churnloom.sources.exports import loaded_rows, rejected_records
+from churnloom.sources.exports import loaded_rows, records_from_table, rejected_records
 from churnloom.sources.inputs import InputError, read_table
 from churnloom.sources.literals import literal_table
 from churnloom.sources.outputs import OutputFolder
@@ -79,7 +80,7 @@ def test_exported_files_are_loaded_and_overlong_records_quarantined(spark, tmp_p
     output = OutputFolder(spark, str(tmp_path / "loaded"), "parquet")
     for _ in range(2):
         report = load_exports(read_exports(spark, str(tmp_path), ["churn_events"]), output)
-    assert set(tuples(report, "loaded", "rejected", "skipped")) == {(3, 2, 1)}
+    assert set(tuples(report, "loaded", "rejected", "skipped")) == {(3, 2, 2)}
     assert sorted(tuples(read_table(spark, output.root, "churn_events"))) == [
         ("C-1", "A-1", "2024-01-02", "budget", 1.5, True, False, None, ' two, "quoted"\nlines\\'),
         ("C-2", None, " pending", None, None, None, None, None, None),
@@ -95,7 +96,7 @@ def test_large_files_load_to_the_same_rows_as_a_table_of_their_records(spark, la
     tables, copies = ["accounts", "churn_events"], 20
     unparsed = read_table(spark, large_dir, "export_records").orderBy("record_id").collect()
     for table in tables:
-        text = "".join(f"{record.csv_text}\n" for record in unparsed if record.source_table == table)
+        text = "".join(f"{record.csv_text or ''}\n" for record in unparsed if record.source_table == table)
         (tmp_path / f"{table}.csv").write_bytes(text.encode() * copies)
     from_files, from_table = read_exports(spark, str(tmp_path), tables), read_exports(spark, large_dir, tables)
     for table in tables:
@@ -103,6 +104,45 @@ def test_large_files_load_to_the_same_rows_as_a_table_of_their_records(spark, la
         for part, columns in ((loaded_rows, schema.names), (rejected_records, ["csv_text", "reason"])):
             expected = tuples(part(from_table[table], schema), *columns) * copies
             assert_same_rows(tuples(part(from_files[table], schema), *columns), expected)
+        statuses = [sorted(values(records[table], "status")) for records in (from_files, from_table)]
+        assert statuses[0] == sorted(statuses[1] * copies)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_no_character_is_lost_or_spoils_the_next_record(spark, tmp_path, line_end):
+    # Made up for the test: characters that CSV parsers tend to use as markers of their own.
+    comments = {"x\uffffy": "x\uffffy", "plain": "plain", '"a\0b"': "a\0b", '"\0"""': '\0"', '5" disk': '5" disk'}
+    comments |= {f'"a{line_end * 3}b"': f"a{line_end * 3}b", '""""""': '""', '"a"",""b"': 'a","b'}
+    texts = [f"C-{number},A,2024-01-01,,,,,,{field}" for number, field in enumerate(comments)] + ["", ""]
+    (tmp_path / "churn_events.csv").write_bytes("".join(text + line_end for text in texts).encode())
+    unparsed = literal_table(spark, [("churn_events", text) for text in texts], "source_table string, csv_text string")
+    from_table = records_from_table(unparsed.coalesce(1), {"churn_events": CHURN_EVENTS})
+    for records, line_break in ((from_table, line_end), (read_exports(spark, str(tmp_path), ["churn_events"]), "\n")):
+        rows = loaded_rows(records["churn_events"], CHURN_EVENTS).orderBy("churn_event_id")
+        expected = [("A", text.replace(line_end, line_break)) for text in comments.values()]
+        assert tuples(rows, "account_id", "feedback_text") == expected
+        assert values(records["churn_events"], "status").count("skipped") == 2
+
+
+def test_prefixed_and_dated_exports_are_all_read_and_a_stray_file_is_an_error(spark, tmp_path):
+    names = ["churn_events", "churn_events_00000", "churn_events_2025-01", "acme_churn_events", "eu-churn_events-2"]
+    for name in names:
+        (tmp_path / f"{name}.csv").write_text(f"{','.join(CHURN_EVENTS.names)}\n{name},A\n")
+    loaded = loaded_rows(read_exports(spark, str(tmp_path), ["churn_events"])["churn_events"], CHURN_EVENTS)
+    for rows in (loaded, read_table(spark, str(tmp_path), "churn_events")):
+        assert sorted(values(rows, "churn_event_id")) == sorted(names)
+    (tmp_path / "churn_evnts.csv").write_text("")
+    with pytest.raises(InputError, match="churn_evnts.csv"):
+        read_exports(spark, str(tmp_path), ["churn_events"])
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_an_overlong_raw_record_is_an_error_whichever_columns_are_read(spark, tmp_path, multiline):
+    (tmp_path / "churn_events.csv").write_text(f"{','.join(CHURN_EVENTS.names)}\nC-1,A\nC-2,Acme, Inc,,,,,,,\n")
+    events = read_table(spark, str(tmp_path), "churn_events", multiline)
+    for action in (events.collect, events.count, events.select("reason_code").collect):
+        with pytest.raises(PySparkException, match="C-2 has 10 fields"):
+            action()
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
