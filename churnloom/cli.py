@@ -16,12 +16,14 @@ from churnloom.jobs.manifest import check_exports
 from churnloom.jobs.refresh import STAGE_OUTPUTS, run_refresh
 from churnloom.jobs.reports import run_cohorts, run_metrics
 from churnloom.jobs.validation import run_validation
-from churnloom.operators.cleaning import standardize
+from churnloom.operators.cleaning import standardize, with_iso_dates
 from churnloom.plans import catalog
+from churnloom.schemas import SOURCE_TABLES
 from churnloom.session import build_session
-from churnloom.sources.inputs import InputError, read_table, read_tables
+from churnloom.sources.inputs import InputError, read_tables
 from churnloom.sources.outputs import FORMATS, OutputFolder
 from churnloom.streaming.day_close import UsageDayClose
+from churnloom.streaming.job import STATE_PARTITIONS
 from churnloom.streaming.revenue import CurrentMrr
 from churnloom.streaming.support import EscalationAlerts, TicketLoad
 from churnloom.streaming.usage import AccountEngagement, DailyFeatureUsage, UsageStreaks
@@ -49,8 +51,9 @@ def _output(spark: SparkSession, args: argparse.Namespace) -> OutputFolder:
     return OutputFolder(spark, args.output, args.format)
 
 
-def _sources(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
-    return read_tables(spark, args.input, multiline=args.multiline)
+def _sources(spark: SparkSession, args: argparse.Namespace, *tables: str) -> dict[str, DataFrame]:
+    raw = read_tables(spark, args.input, tables or SOURCE_TABLES, args.multiline)
+    return {table: with_iso_dates(rows, args.date_format) for table, rows in raw.items()}
 
 
 def _verdict(manifest: DataFrame) -> int:
@@ -60,7 +63,8 @@ def _verdict(manifest: DataFrame) -> int:
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run clean, features, metrics, cohorts and check, skipping the stages that are already done."""
-    manifest = run_refresh(args.input, _output(spark, args), args.as_of, args.stop_after, args.multiline)
+    output = _output(spark, args)
+    manifest = run_refresh(args.input, output, args.as_of, args.stop_after, args.multiline, args.date_format)
     return 0 if manifest is None else _verdict(manifest)
 
 
@@ -82,7 +86,7 @@ def features(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def metrics(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the KPI, segment, engagement and reason reports."""
-    raw_events = read_table(spark, args.input, "churn_events", args.multiline)
+    (raw_events,) = _sources(spark, args, "churn_events").values()
     _show(run_metrics(raw_events, _output(spark, args))["core_metrics"])
 
 
@@ -112,11 +116,10 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     kind = STREAM_JOBS[args.job]
     needs, extras = inspect.signature(kind).parameters, {}
     if "subscriptions" in needs:
-        extras["subscriptions"] = standardize(read_table(spark, args.input, "subscriptions", args.multiline))
-    if "as_of" in needs:
-        extras["as_of"] = args.as_of
+        extras["subscriptions"] = standardize(_sources(spark, args, "subscriptions")["subscriptions"])
+    extras |= {name: getattr(args, name) for name in ("as_of", "state_partitions") if name in needs}
     job = kind(spark, args.output, **extras)
-    job.start(args.landing, args.every, args.max_files).awaitTermination()
+    job.start(args.landing, args.every, args.max_files, args.date_format).awaitTermination()
     _show(job.result())
 
 
@@ -134,14 +137,16 @@ def _query_list() -> str:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    reads, writes, formats, dated = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    reads.add_argument("--input", required=True, help="folder of raw tables, as <table>.parquet or <table>.csv")
-    reads.add_argument(
+    finds, writes, formats, dated = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    finds.add_argument("--input", required=True, help="folder of raw tables, as <table>.parquet or <table>.csv")
+    finds.add_argument(
         "--single-line-csv",
         dest="multiline",
         action="store_false",
         help="no CSV input has a line break inside a field, so large files can be read in parallel",
     )
+    reads = argparse.ArgumentParser(add_help=False, parents=[finds])
+    reads.add_argument("--date-format", help="pattern of the input's dates, such as MM/dd/yyyy (default: yyyy-MM-dd)")
     writes.add_argument("--output", required=True, help="folder of the job's tables")
     formats.add_argument("--format", choices=FORMATS, default="csv", help="format of those tables (default: csv)")
     dated.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="yyyy-mm-dd (default: today)")
@@ -156,7 +161,7 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command(refresh, reads, writes, formats, dated).add_argument("--stop-after", choices=STAGE_OUTPUTS)
-    command(load, reads, writes)
+    command(load, finds, writes)
     command(clean, reads, writes, formats, dated)
     command(features, writes, formats, dated)
     command(metrics, reads, writes, formats)
@@ -170,6 +175,9 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("--landing", required=True, help="folder in which files arrive")
     streaming.add_argument("--every", help="keep running, with a batch at an interval such as '5 minutes'")
     streaming.add_argument("--max-files", type=int, help="the most files of one log to take per batch")
+    streaming.add_argument(
+        "--state-partitions", type=int, default=STATE_PARTITIONS, help="for a new aggregation (default: %(default)s)"
+    )
 
     querying = command(
         query, formats, epilog=f"queries:\n{_query_list()}", formatter_class=argparse.RawDescriptionHelpFormatter

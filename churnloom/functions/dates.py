@@ -22,6 +22,13 @@ def parse_timestamp(text: Column) -> Column:
     return first_match(text, rf"(?U)^\s*({_DAY}(?:[ T]{_CLOCK})?)\s*\z").try_cast("timestamp_ntz")
 
 
+def to_iso(text: Column, date_format: str) -> Column:
+    """Respell a date in a pattern such as ``MM/dd/yyyy``, with or without a time after it. Other text stays."""
+    parts = rf"(?Us)^\s*(.*?)([ T]{_CLOCK})?\s*\z"
+    day = F.try_to_date(F.regexp_extract(text, parts, 1), date_format)
+    return F.coalesce(F.concat(day.cast("string"), F.regexp_extract(text, parts, 2)), text)
+
+
 def month_label(day: Column | str) -> Column:
     """The month of a date, such as ``2023-05``."""
     return F.date_format(day, "yyyy-MM")

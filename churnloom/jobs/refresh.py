@@ -17,6 +17,7 @@ from churnloom.jobs.cleaning import write_cleaned_tables
 from churnloom.jobs.features import run_features
 from churnloom.jobs.manifest import check_exports
 from churnloom.jobs.reports import run_cohorts, run_metrics
+from churnloom.operators.cleaning import with_iso_dates
 from churnloom.operators.profiling import table_shapes
 from churnloom.schemas import CHURN_REPORTS, CLEANED_TABLES, COHORT_REPORTS, SOURCE_TABLES
 from churnloom.sources.filesystem import FileSystem
@@ -56,20 +57,26 @@ class Progress:
         FileSystem(output.spark).write_text(f"{output.root}/{PROGRESS_FILE}", json.dumps(asdict(self), indent=2))
 
 
-def _describe_request(input_dir: str, output: OutputFolder, as_of: date) -> str:
+def _describe_request(input_dir: str, output: OutputFolder, as_of: date, date_format: str | None) -> str:
     files = FileSystem(output.spark)
-    paths = [locate_table(output.spark, input_dir, table) for table in SOURCE_TABLES]
+    paths = [path for table in SOURCE_TABLES for path in locate_table(output.spark, input_dir, table)]
     inputs = "; ".join(f"{path} {files.fingerprint(path)}" for path in paths)
-    return f"{output.file_format} as of {as_of} from {inputs}"
+    return f"{output.file_format} as of {as_of} with {date_format or 'ISO'} dates from {inputs}"
 
 
 def run_refresh(
-    input_dir: str, output: OutputFolder, as_of: date, stop_after: str | None = None, multiline: bool = True
+    input_dir: str,
+    output: OutputFolder,
+    as_of: date,
+    stop_after: str | None = None,
+    multiline: bool = True,
+    date_format: str | None = None,
 ) -> DataFrame | None:
     """Bring all 14 outputs up to date and return the export check, or ``None`` if told to stop early."""
     if stop_after not in (None, *STAGE_OUTPUTS):
         raise ValueError(f"There is no stage named {stop_after!r}")
-    raw = read_tables(output.spark, input_dir, multiline=multiline)
+    as_stored = read_tables(output.spark, input_dir, multiline=multiline)
+    raw = {table: with_iso_dates(rows, date_format) for table, rows in as_stored.items()}
     stages = {
         "clean": lambda: write_cleaned_tables(raw, output, as_of),
         "features": lambda: run_features(output, output, as_of),
@@ -78,7 +85,7 @@ def run_refresh(
     }
 
     earlier = Progress.load(output)
-    progress = Progress(_describe_request(input_dir, output, as_of), earlier.runs + 1)
+    progress = Progress(_describe_request(input_dir, output, as_of, date_format), earlier.runs + 1)
     if earlier.request == progress.request:
         intact = takewhile(lambda stage: all(map(output.has, STAGE_OUTPUTS[stage])), earlier.finished)
         progress.finished = {stage: earlier.finished[stage] for stage in intact}

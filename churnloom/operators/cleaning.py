@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnloom.functions.billing import tenure_months
-from churnloom.functions.dates import parse_date, parse_timestamp
+from churnloom.functions.dates import parse_date, parse_timestamp, to_iso
 from churnloom.functions.numeric import nan_to_null
 from churnloom.functions.text import strip_to_null, title_case
 from churnloom.operators.quantiles import clip_upper, impute_median
@@ -51,6 +51,12 @@ def _standard_form(name: str, type_name: str) -> Column:
     return value.alias(name)
 
 
+def with_iso_dates(raw: DataFrame, date_format: str | None) -> DataFrame:
+    """The first step for a raw table whose dates are in a pattern such as ``MM/dd/yyyy``; ``None`` means ISO."""
+    dates = [name for name, kind in raw.dtypes if date_format and name in DATE_PARSERS and kind == "string"]
+    return raw.withColumns({name: to_iso(F.col(name), date_format) for name in dates})
+
+
 def standardize(raw: DataFrame) -> DataFrame:
     """The row-by-row cleaning of any raw table, change feed or stream.
 

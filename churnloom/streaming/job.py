@@ -1,40 +1,22 @@
 """What all streaming jobs share: reading arrivals, keeping a checkpoint, and catching up."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from churnloom.operators.cleaning import standardize
+from churnloom.operators.cleaning import standardize, with_iso_dates
 from churnloom.operators.reshape import union_all
 from churnloom.schemas import LONG, RAW_TABLES, schema_of
 from churnloom.sources.batches import MergedTable
 from churnloom.sources.filesystem import FileSystem
 from churnloom.sources.literals import literal_table
 
-_SETTINGS_LOCK = Lock()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for a moment, then put back what the session had."""
-    with _SETTINGS_LOCK:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+# Rows are pre-aggregated where they are read. The small state that is left needs few stores to checkpoint.
+STATE_PARTITIONS = 4
 
 
 class StreamJob(ABC):
@@ -45,8 +27,6 @@ class StreamJob(ABC):
     """
 
     logs: ClassVar[tuple[str, ...]]
-    # For the streaming query alone, which takes a copy of the session's settings when it starts.
-    settings: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -60,25 +40,35 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, landing: str, every: str | None = None, max_files_per_batch: int | None = None) -> StreamingQuery:
+    def stream_session(self) -> SparkSession:
+        """The session that the streaming query takes its settings from."""
+        return self.spark
+
+    def start(
+        self,
+        landing: str,
+        every: str | None = None,
+        max_files_per_batch: int | None = None,
+        date_format: str | None = None,
+    ) -> StreamingQuery:
         """Run a batch at an interval such as ``"5 minutes"`` or, without one, work off the backlog and stop."""
-        streams = [self._arrivals(f"{landing}/{log}", log, max_files_per_batch) for log in self.logs]
-        writer = self.writer(*streams).option("checkpointLocation", f"{self.root}/checkpoint")
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _session_settings(self.spark, self.settings):
-            return writer.start()
-
-    def catch_up(self, landing: str, max_files_per_batch: int | None = None) -> None:
-        """Process everything that has arrived since the last run, then return."""
-        self.start(landing, max_files_per_batch=max_files_per_batch).awaitTermination()
-
-    def _arrivals(self, folder: str, log: str, max_files_per_batch: int | None) -> DataFrame:
-        FileSystem(self.spark).make_folder(folder)
+        session = self.stream_session()
         # Without a long maxFileAge, Spark ignores a file whose own date is a week older than the newest.
         options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
         if max_files_per_batch:
             options["maxFilesPerTrigger"] = max_files_per_batch
-        return standardize(self.spark.readStream.load(folder, "parquet", RAW_TABLES[log], **options))
+
+        def arrivals(log: str) -> DataFrame:
+            FileSystem(session).make_folder(f"{landing}/{log}")
+            raw = session.readStream.load(f"{landing}/{log}", "parquet", RAW_TABLES[log], **options)
+            return standardize(with_iso_dates(raw, date_format))
+
+        writer = self.writer(*map(arrivals, self.logs)).option("checkpointLocation", f"{self.root}/checkpoint")
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+    def catch_up(self, landing: str, max_files_per_batch: int | None = None) -> None:
+        """Process everything that has arrived since the last run, then return."""
+        self.start(landing, max_files_per_batch=max_files_per_batch).awaitTermination()
 
 
 class BatchwiseJob(StreamJob):
@@ -99,15 +89,14 @@ class AggregationJob(StreamJob):
     """A streaming aggregation by time and category, whose changed rows are upserted into a stored table.
 
     There is no watermark, so a row counts however late it is. The state has one row per period and
-    category: it grows with the calendar, not with the log.
+    category: it grows with the calendar, not with the log. The first run fixes its ``state_partitions``.
     """
 
     key: ClassVar[Sequence[str]]
-    # Rows are pre-aggregated where they are read. The small state that is left needs few stores to checkpoint.
-    settings = {"spark.sql.shuffle.partitions": "4"}
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, state_partitions: int = STATE_PARTITIONS):
         super().__init__(spark, root)
+        self.state_partitions = state_partitions
         totals = self.aggregate(standardize(literal_table(spark, [], RAW_TABLES[self.logs[0]])))
         self.totals = MergedTable(spark, f"{root}/totals", schema_of(totals.schema, revision=LONG), self._newest)
 
@@ -115,6 +104,14 @@ class AggregationJob(StreamJob):
     def aggregate(self, rows: DataFrame) -> DataFrame:
         """The aggregation, with one row per ``key``."""
 
+    def stream_session(self) -> SparkSession:
+        """A copy of the job's session, so that no other query is planned with the state's number of partitions."""
+        session = self.spark.newSession()
+        for key, value in self.spark.conf.getAll.items() - session.conf.getAll.items():
+            session.conf.set(key, value)
+        session.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
+        return session
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.aggregate(stream).writeStream.outputMode("update").foreachBatch(self._upsert)
 

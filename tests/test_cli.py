@@ -3,6 +3,7 @@ import shutil
 import pytest
 
 from churnloom.cli import build_parser, main
+from churnloom.operators.cleaning import DATE_PARSERS
 from churnloom.plans import catalog
 from churnloom.schemas import SOURCE_TABLES
 from churnloom.sources.outputs import OutputFolder
@@ -27,6 +28,22 @@ def test_the_stages_run_one_by_one_from_csv_files(spark, data_root, tmp_path):
         assert_matches(OutputFolder(spark, out).read(report), sql_result(data_dir, report))
 
 
+def test_an_export_with_another_date_format_gives_the_same_master_table(spark, data_root, tmp_path):
+    data_dir, raw, out = str(data_root / "sf0.001"), str(tmp_path), str(tmp_path / "out")
+    connection = database(data_dir)
+    for table, schema in SOURCE_TABLES.items():
+        dates = [name for name in schema.names if name in DATE_PARSERS]
+        # Dates that already have slashes are unreadable in the original, and must stay so.
+        respelled = r"regexp_replace(replace({0}, '/', '?'), '(\d+)-(\d+)-(\d+)', '\2/\3/\1') AS {0}"
+        rows = f"SELECT * REPLACE ({', '.join(map(respelled.format, dates))}) FROM {table}"
+        connection.execute(f"COPY ({rows}) TO '{raw}/{table}.csv'")
+
+    folders = ["--input", raw, "--output", out]
+    assert main(["refresh", *folders, "--as-of", "2025-03-01", "--date-format", "MM/dd/yyyy"]) == 0
+    for stored, stated in (("master_accounts", "master_accounts"), ("support_tickets_clean", "clean_support_tickets")):
+        assert_matches(OutputFolder(spark, out).read(stored), sql_result(data_dir, stated))
+
+
 def test_loaded_exports_can_be_refreshed_and_validated(sample_dir, tmp_path):
     loaded, out = str(tmp_path / "loaded"), str(tmp_path / "out")
     assert main(["load", "--input", sample_dir, "--output", loaded]) == 0
