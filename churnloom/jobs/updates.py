@@ -1,7 +1,7 @@
 """Bringing stored tables up to date from change feeds.
 
-Every update writes a new version beside the old one. Readers take the newest finished version, so a stop
-at any moment leaves the previous state whole.
+Every update is written beside what is stored, and counts only once it is finished. So a stop at any moment
+leaves the previous state whole.
 """
 
 from collections.abc import Mapping
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from churnloom.functions.text import strip_to_null
 from churnloom.operators import cleaning
-from churnloom.operators.changes import apply_changes, master_changes, merge_changes, with_change_header
+from churnloom.operators.changes import apply_changes, latest_changes, master_changes, merge_changes, with_change_header
 from churnloom.operators.master import master_accounts
 from churnloom.operators.rollups import subscription_usage, ticket_rollup
 from churnloom.schemas import MASTER_ACCOUNTS, SUBSCRIPTION_CHANGES, SUBSCRIPTIONS
 from churnloom.session import run_together
-from churnloom.sources.batches import BatchLog
+from churnloom.sources.batches import BatchLog, MergedTable
+from churnloom.sources.filesystem import FileSystem
 from churnloom.sources.outputs import OutputFolder
 from churnloom.sources.scratch import materialize
 
@@ -28,23 +29,38 @@ CHANGE_FEEDS = {"accounts": "account_updates", "subscriptions": "subscription_up
 
 
 class SubscriptionTable:
-    """The cleaned subscriptions, kept current. Batches may come in any order, and more than once."""
+    """The cleaned subscriptions, kept current. Batches may come in any order, and more than once.
+
+    The starting rows are never rewritten. A batch stores only its own latest change of each subscription.
+    """
+
+    key = "subscription_id"
 
     def __init__(self, spark: SparkSession, root: str):
-        self.versions = BatchLog(spark, f"{root}/subscription_versions", SUBSCRIPTION_CHANGES)
+        self.root = f"{root}/subscription_table"
+        self.files = FileSystem(spark)
+        self.start = BatchLog(spark, f"{self.root}/start", SUBSCRIPTION_CHANGES)
+        self.changed = MergedTable(spark, self.root, SUBSCRIPTION_CHANGES, partial(latest_changes, key=self.key))
 
     def create(self, raw_subscriptions: DataFrame) -> None:
         """Store the starting rows, unless that was done before."""
-        self.versions.write(0, with_change_header(cleaning.standardize(raw_subscriptions)))
+        self.start.write(0, with_change_header(cleaning.standardize(raw_subscriptions)))
 
     def merge(self, raw_changes: DataFrame) -> None:
-        """Apply one batch of inserts, updates and deletes."""
-        changes = cleaning.standardize(raw_changes)
-        self.versions.append(merge_changes(self.versions.read_last(), changes, "subscription_id"))
+        """Apply one batch of inserts, updates and deletes, unless a batch with the same rows was applied before.
+
+        A stop just before the receipt is written lets the batch be stored twice, which changes no result.
+        """
+        row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")
+        rows, checksum = raw_changes.agg(F.count("*"), F.sum(row_hash)).first()
+        receipt = f"{self.root}/receipts/{rows}_{checksum}"
+        if rows and not self.files.exists(receipt):
+            self.changed.append(self.changed.merge(cleaning.standardize(raw_changes)))
+            self.files.write_text(receipt, "")
 
     def read(self) -> DataFrame:
         """The subscriptions that exist now, each with the id of its last change, null if it had none."""
-        present = self.versions.read_last().where(~F.col("is_deleted"))
+        present = merge_changes(self.start.read(), self.changed.unmerged(), self.key).where(~F.col("is_deleted"))
         return present.select(*SUBSCRIPTIONS.names, F.col("update_id").alias("last_update_id"))
 
 

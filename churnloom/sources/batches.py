@@ -95,6 +95,11 @@ class MergedTable:
         if batch > 0 and batch % self.compact_every == 0:
             self.snapshots.write(batch, self.merge(self.unmerged(before=batch + 1)))
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows as the batch after the newest one."""
+        last = self.changes.last_batch()
+        self.update(0 if last is None else last + 1, rows)
+
     def unmerged(self, before: float = math.inf) -> DataFrame:
         """The stored rows that make up the table before a batch, for filtering by key ahead of a merge."""
         snapshot = self.snapshots.last_batch(before)

@@ -156,6 +156,15 @@ def test_merges_survive_any_order_replays_and_a_failure(spark, messy_dir, tmp_pa
     assert_matches(restarted.read(), sql_result(messy_dir, "subscription_upsert"))
 
 
+def test_a_merge_stores_only_its_own_changes_and_a_replay_stores_nothing(spark, messy_dir, tmp_path):
+    for _ in range(2):
+        updates.subscription_upsert(spark, messy_dir, str(tmp_path))
+    table = SubscriptionTable(spark, str(tmp_path))
+    assert table.changed.changes.last_batch() == 2
+    table.merge(read_table(spark, messy_dir, "subscription_updates").orderBy("update_id").limit(1))
+    assert table.changed.changes.read_batch(3).count() == 1
+
+
 def test_writing_the_history_again_adds_no_versions(spark, messy_dir, tmp_path):
     updates.account_history(spark, messy_dir, str(tmp_path))
     assert_matches(updates.account_history(spark, messy_dir, str(tmp_path)), sql_result(messy_dir, "account_history"))
