@@ -1,6 +1,6 @@
 """Loading arriving usage into a table stored by month, without the rows that are delivered again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnloom.functions.dates import month_label
@@ -9,18 +9,27 @@ from churnloom.operators.reshape import union_all
 from churnloom.schemas import DATE, FEATURE_USAGE, LONG, TEXT, schema_of
 from churnloom.sources.filesystem import FileSystem
 from churnloom.sources.literals import literal_table
+from churnloom.sources.scratch import materialize
 from churnloom.streaming.job import BatchwiseJob
 
 USAGE, QUARANTINE = "usage", "quarantine"
 
-_STORED = schema_of(FEATURE_USAGE, usage_date=DATE, table=TEXT, usage_month=TEXT, batch=LONG)
+_STORED = schema_of(FEATURE_USAGE, usage_date=DATE, row_hash=LONG, table=TEXT, usage_month=TEXT, batch=LONG)
+_FOLDERS = ["table", "usage_month", "batch"]
+
+
+def _folder_columns() -> list[Column]:
+    table = F.when(F.isnull("usage_date"), QUARANTINE).otherwise(USAGE)
+    month = F.coalesce(month_label(F.trunc("usage_date", "month")), F.lit(QUARANTINE))
+    return [table.alias("table"), month.alias("usage_month")]
 
 
 class UsageLoad(BatchwiseJob):
     """Appends each distinct row once to ``table=usage`` or, if it has no readable date, ``table=quarantine``.
 
     A copy may come at any distance from its original, so no watermark could bound a de-duplication state.
-    Instead each batch is checked against what is stored for the months that it touches.
+    Instead rows are stored in order of day, with a hash. A batch probes the hashes of the days that it touches,
+    and compares whole rows only where a hash is already there.
     """
 
     logs = ("feature_usage",)
@@ -30,27 +39,23 @@ class UsageLoad(BatchwiseJob):
         self.tables = f"{root}/tables"
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        month = F.coalesce(month_label(F.trunc("usage_date", "month")), F.lit(QUARANTINE))
-        table = F.when(F.isnull("usage_date"), QUARANTINE).otherwise(USAGE)
-        days = rows.select("usage_date").distinct()
-        touched = days.select(F.format_string("table=%s/usage_month=%s", table, month)).distinct().collect()
-
-        # What an interrupted run of this same batch left behind is ignored here and overwritten below.
-        stored = self._read([f"{self.tables}/{folder}" for (folder,) in touched]).where(F.col("batch") < batch)
-        suspects = stored.join(rows.select("usage_id").distinct(), "usage_id", "left_semi")
+        hashed = rows.withColumn("row_hash", F.xxhash64(*rows.columns))
+        known = self._stored_on(rows, batch).select("usage_date", "row_hash")
+        hits = materialize(known.join(hashed.select("row_hash").distinct(), "row_hash", "left_semi"), "hits")
+        suspects = self._stored_on(hits, batch).join(hits, "row_hash", "left_semi")
         fresh = (
-            union_all([rows, suspects.select(*rows.columns, "batch")])
-            .groupBy(*rows.columns)
+            union_all([hashed, suspects.select(*hashed.columns, "batch")])
+            .groupBy(*hashed.columns)
             .agg(F.min("batch").alias("stored_by"))
             .where(F.isnull("stored_by"))
-            .select(*rows.columns, table.alias("table"), month.alias("usage_month"), F.lit(batch).alias("batch"))
+            .select(*hashed.columns, *_folder_columns(), F.lit(batch).alias("batch"))
         )
-        writer = fresh.hint("rebalance", "usage_month").write.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("table", "usage_month", "batch").parquet(self.tables, mode="overwrite")
+        by_day = fresh.hint("rebalance", "usage_month").sortWithinPartitions(*_FOLDERS, "usage_date")
+        by_day.write.option("partitionOverwriteMode", "dynamic").parquet(self.tables, "overwrite", _FOLDERS)
 
     def rows(self) -> DataFrame:
         """All stored rows. The ``usage_month`` of a quarantined one reads ``quarantine``."""
-        return self._read([self.tables]).drop("table", "batch")
+        return self._read([self.tables]).drop("table", "batch", "row_hash")
 
     def result(self) -> DataFrame:
         return self.rows().groupBy("usage_month").agg(
@@ -59,6 +64,14 @@ class UsageLoad(BatchwiseJob):
             total("usage_count").alias("total_usage_count"),
         )
 
+    def _stored_on(self, dated: DataFrame, batch: int) -> DataFrame:
+        """What earlier batches stored for these rows' days. An interrupted run of this batch does not count."""
+        folder = F.format_string("table=%s/usage_month=%s", *_folder_columns())
+        touched = dated.select("usage_date").distinct().select(F.col("usage_date").cast("string"), folder).collect()
+        days = ", ".join(f"DATE '{day}'" for day, _ in touched if day) or "NULL"
+        stored = self._read(sorted({f"{self.tables}/{folder}" for _, folder in touched}))
+        return stored.where(f"batch < {batch} AND (usage_date IS NULL OR usage_date IN ({days}))")
+
     def _read(self, folders: list[str]) -> DataFrame:
         existing = list(filter(FileSystem(self.spark).exists, folders))
         if not existing:

@@ -180,3 +180,20 @@ def test_a_job_leaves_the_session_settings_as_they_were(spark, empty_dir):
     streams.stream_escalation_churn(spark, empty_dir)
     streams.stream_ticket_load(spark, empty_dir)
     assert spark.conf.getAll == before
+
+
+def test_an_aggregation_sets_its_state_partitions_on_a_session_of_its_own(spark, tmp_path, many_partitions):
+    job = TicketLoad(spark, str(tmp_path / "job"), state_partitions=3)
+    assert job.stream_session().conf.getAll == spark.conf.getAll | {"spark.sql.shuffle.partitions": "3"}
+    deliver(tmp_path / "landing", "support_tickets", [{"submitted_at": "2024-03-10", "priority": "low"}])
+    job.catch_up(str(tmp_path / "landing"))
+    assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))) == 3
+
+
+def test_different_usage_rows_with_one_hash_both_stay(spark, tmp_path):
+    # Spark's hash skips nulls, so these two rows collide.
+    first, second = ({"usage_id": "U", "usage_date": "2025-01-01", name: 5} for name in ("usage_count", "error_count"))
+    job = UsageLoad(spark, str(tmp_path))
+    job.process(tidy_rows(spark, "feature_usage", first), 0)
+    job.process(tidy_rows(spark, "feature_usage", first, second), 1)
+    assert tuples(job.result()) == [("2025-01", 2, 1, 5)]
