@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,13 +11,18 @@ from churnloom.operators.cleaning import account_churn_status, clean_subscriptio
 from churnloom.operators.cohorts import retention_trend
 from churnloom.operators.master import with_billing, with_rollup, with_signup_periods
 from churnloom.operators.rollups import engagement_rollup
+from churnloom.session import run_together
 from churnloom.sources.outputs import OutputFolder
+from churnloom.sources.scratch import materialize
 
 
 def run_exploration(raw: Mapping[str, DataFrame], output: OutputFolder, as_of: date) -> dict[str, DataFrame]:
     """Write five checks and six chart tables, and return them as read back."""
     accounts = account_churn_status(raw["accounts"])
     subscriptions = clean_subscriptions(raw["subscriptions"], as_of)
+    counts = profiling.foreign_key_counts(raw)
+    stored = run_together(output.spark, [partial(materialize, rows, "key-counts") for rows in counts.values()])
+    key_counts = dict(zip(counts, stored, strict=True))
 
     def scored_accounts() -> DataFrame:
         return with_rollup(accounts, engagement_rollup(standardize(raw["feature_usage"]), subscriptions))
@@ -25,8 +31,8 @@ def run_exploration(raw: Mapping[str, DataFrame], output: OutputFolder, as_of: d
         {
             "column_profile": lambda: profiling.per_table(raw, profiling.column_profile),
             "duplicate_audit": lambda: profiling.per_table(raw, profiling.duplicate_audit),
-            "key_coverage": lambda: profiling.foreign_key_coverage(raw),
-            "join_fanout": lambda: profiling.foreign_key_fanout(raw),
+            "key_coverage": lambda: profiling.foreign_key_coverage(key_counts),
+            "join_fanout": lambda: profiling.foreign_key_fanout(key_counts),
             "churn_label_check": lambda: profiling.churn_label_check(raw["accounts"], raw["churn_events"]),
             "raw_value_counts": lambda: profiling.category_counts(raw),
             "churn_distribution": lambda: charts.churn_distribution(accounts),

@@ -75,9 +75,12 @@ def retention_trend(accounts: DataFrame) -> DataFrame:
     return trend.orderBy(month)
 
 
-def weakest_cohort_segments(master: DataFrame) -> DataFrame:
-    """The segment summary of the dated signup month with the lowest retention, to look for what explains it."""
-    weakest = F.lit(retention_trend(master).where("is_lowest").agg(F.max("signup_month")).first()[0]).cast("string")
+def weakest_cohort_segments(accounts: DataFrame, master: DataFrame) -> DataFrame:
+    """The segment summary of the dated signup month with the lowest retention, to look for what explains it.
+
+    The labelled accounts alone decide the month, so the master table is assembled only once.
+    """
+    weakest = F.lit(retention_trend(accounts).where("is_lowest").agg(F.max("signup_month")).first()[0]).cast("string")
     return drill_down(master, F.col("signup_month") == weakest).select(weakest.alias("signup_month"), "*")
 
 

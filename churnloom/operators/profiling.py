@@ -121,7 +121,7 @@ def group_size_distribution(rows: DataFrame, key: str = "account_id") -> DataFra
     return sizes.groupBy("group_size").agg(F.count("*").alias("account_count"))
 
 
-def _rows_per_key(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
+def rows_per_key(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
     """For every key on either side, its number of ``parents`` and of ``children``; no join is needed."""
     sides = union_all([parent.select(key, F.lit(True).alias("is_parent")), child.select(key)])
     parents = F.count("is_parent")
@@ -132,12 +132,11 @@ def _sides() -> tuple[Column, Column]:
     return F.col("parents"), F.col("children")
 
 
-def key_coverage(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
-    """One row: the distinct stripped ids on each side of a foreign key, and those without a partner."""
-    parents, children = _sides()
+def key_coverage(key_counts: DataFrame) -> DataFrame:
+    """One row from :func:`rows_per_key`: the distinct stripped ids on each side, and those without a partner."""
+    key, (parents, children) = key_counts.columns[0], _sides()
     stripped = (
-        _rows_per_key(parent, child, key)
-        .dropna(subset=key)
+        key_counts.dropna(subset=key)
         .withColumn(key, strip_to_null(F.col(key)))
         .groupBy(key)
         .agg(
@@ -156,11 +155,11 @@ def key_coverage(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
     )
 
 
-def join_fanout(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
-    """One row: how many rows a left join on the raw ids would give, worked out without running it."""
+def join_fanout(key_counts: DataFrame) -> DataFrame:
+    """One row from :func:`rows_per_key`: how many rows a left join on the raw ids would give, without running it."""
     parents, children = _sides()
     joined_rows = total(parents * F.greatest(children, F.lit(1)))
-    return _rows_per_key(parent, child, key).agg(
+    return key_counts.agg(
         total(parents).alias("parent_rows"),
         joined_rows.alias("joined_rows"),
         ratio(joined_rows, total(parents), 2).alias("ratio"),
@@ -168,26 +167,30 @@ def join_fanout(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
     )
 
 
-def foreign_key_coverage(tables: Tables) -> DataFrame:
-    """:func:`key_coverage` of every foreign key among the source tables."""
+def foreign_key_counts(tables: Tables) -> Tables:
+    """:func:`rows_per_key` of every foreign key among the source tables, by child table."""
+    return {child: rows_per_key(tables[parent], tables[child], key) for child, parent, key in FOREIGN_KEYS}
+
+
+def foreign_key_coverage(key_counts: Tables) -> DataFrame:
+    """:func:`key_coverage` of each of the :func:`foreign_key_counts`."""
     return union_all(
-        key_coverage(tables[parent], tables[child], key).select(
+        key_coverage(key_counts[child]).select(
             F.lit(child).alias("child_table"), F.lit(parent).alias("parent_table"), "*"
         )
-        for child, parent, key in FOREIGN_KEYS
+        for child, parent, _ in FOREIGN_KEYS
     )
 
 
-def foreign_key_fanout(tables: Tables) -> DataFrame:
-    """:func:`join_fanout` of every foreign key among the source tables."""
-    fanouts = {child: join_fanout(tables[parent], tables[child], key) for child, parent, key in FOREIGN_KEYS}
-    return stack_labelled(fanouts, "child_table")
+def foreign_key_fanout(key_counts: Tables) -> DataFrame:
+    """:func:`join_fanout` of each of the :func:`foreign_key_counts`."""
+    return stack_labelled({child: join_fanout(counts) for child, counts in key_counts.items()}, "child_table")
 
 
 def churn_label_check(raw_accounts: DataFrame, raw_events: DataFrame) -> DataFrame:
     """One row: how far the accounts' churn label and the cancellation log agree."""
     flagged, events = _sides()
-    return _rows_per_key(raw_accounts.where("churn_flag"), raw_events, "account_id").agg(
+    return rows_per_key(raw_accounts.where("churn_flag"), raw_events, "account_id").agg(
         total(flagged).alias("flagged_accounts"),
         F.count_if(events > 0).alias("logged_accounts"),
         total(events).alias("log_rows"),

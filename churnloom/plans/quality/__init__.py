@@ -15,12 +15,12 @@ def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each foreign key, the parents without children and the children without a parent."""
-    return profiling.foreign_key_coverage(read_tables(spark, data_dir))
+    return profiling.foreign_key_coverage(profiling.foreign_key_counts(read_tables(spark, data_dir)))
 
 
 def join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much joining each child table would inflate its parent table."""
-    return profiling.foreign_key_fanout(read_tables(spark, data_dir))
+    return profiling.foreign_key_fanout(profiling.foreign_key_counts(read_tables(spark, data_dir)))
 
 
 def churn_label_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def cohort_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 def weakest_cohort_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The signup month with the lowest retention, broken down by all seven segmentations."""
     master = master_view(spark, data_dir, Block.ENGAGEMENT | Block.REVENUE_TIER, as_of)
-    return cohorts.weakest_cohort_segments(master)
+    return cohorts.weakest_cohort_segments(labelled_accounts(spark, data_dir), master)
 
 
 def slicer_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
