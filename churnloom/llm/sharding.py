@@ -1,34 +1,26 @@
 """Shards of bounded size by extendible hashing (Fagin et al., 1979), in DataFrame operations alone.
 
 A bucket holds the rows whose hash begins with its prefix. Starting from one bucket, only those over the byte
-limit split on their next bit. So a corpus that grows changes only the shards that overflow. The directory is
-indexed by prefix, and is built a few bits at a time: a further level covers just the slots that are still too large.
+limit split on their next bit, so a corpus that grows changes only the shards that overflow. The splits are worked
+out from sizes alone, several bits per pass. The texts are then shuffled once, to their slot of the directory.
 """
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnloom.llm.columns import boxed, unboxed
 from churnloom.operators.joins import with_group_facts
 from churnloom.operators.ordering import PLACE, SLICE, sorted_slices
+from churnloom.operators.reshape import union_all
 from churnloom.sources.scratch import materialize
 
 HASH_BITS = 62
 SHARD_COLUMNS = ("shard_id", "shard_depth", "shard_page")
 
-# Bits that a level indexes beyond what evenly spread rows would need, so that one level is usually enough.
-_SPARE_BITS = 3
-
-
-class Level(NamedTuple):
-    """A level of the directory: for each occupied ``slot`` of so many bits, its ``bucket`` if it has one yet."""
-
-    bits: int
-    slots: DataFrame
-    overflows: bool
+# Bits that a pass looks at beyond what evenly spread rows would need, so that one pass is usually enough.
+_SPARE_BITS = 2
 
 
 def row_hash(key: Sequence[Column | str]) -> Column:
@@ -36,56 +28,65 @@ def row_hash(key: Sequence[Column | str]) -> Column:
 
 
 def _prefix(bits: Column | int) -> Column:
-    return F.call_function("shiftright", F.col("hash"), HASH_BITS - F.lit(bits))
+    """The first bits of ``hash`` after a leading 1, so that prefixes of different lengths differ."""
+    return F.call_function("shiftright", F.col("hash") + 2**HASH_BITS, HASH_BITS - F.lit(bits))
 
 
-def _slots(rows: DataFrame, from_bits: int, bits: int, max_bytes: int) -> DataFrame:
-    """Point each slot to its shortest prefix that needs no split, because it fits or holds a single hash."""
+def _split(sizes: DataFrame, from_bits: int, bits: int, max_bytes: int) -> DataFrame:
+    """The buckets that splitting leaves by a depth of ``bits``; some at that depth may still be ``oversized``."""
     totals = [F.sum("bytes").alias("bytes"), F.max("row_bytes").alias("row_bytes")]
     extent = [F.min("hash").alias("hash"), F.max("last_hash").alias("last_hash")]
-    single_rows = rows.withColumns({"row_bytes": F.col("bytes"), "last_hash": F.col("hash")})
-    slots = single_rows.groupBy(_prefix(bits).alias("slot")).agg(*totals, *extent)
-    depths = slots.withColumn("depth", F.explode(F.sequence(F.lit(from_bits), F.lit(bits))))
-    prefixes = depths.withColumn("prefix", _prefix(F.col("depth")))
-
-    buckets = prefixes.groupBy("depth", "prefix").agg(*totals, *extent)
-    fits = F.col("bytes") <= max_bytes
-    overflows = ~fits & (F.col("bytes") > F.col("row_bytes"))
-    page_rows = F.when(overflows, F.greatest(F.lit(1), F.floor(max_bytes / F.col("row_bytes"))))
-    bucket = F.struct("depth", "prefix", page_rows.alias("page_rows")).alias("bucket")
-    final = buckets.where(fits | (F.col("hash") == F.col("last_hash"))).select("depth", "prefix", bucket)
-    pointed = prefixes.join(final, ["depth", "prefix"], "left")
-    return pointed.groupBy("slot", "bytes").agg(F.min("bucket").alias("bucket"))
-
-
-def build_directory(sizes: DataFrame, max_bytes: int) -> Iterator[Level]:
-    """The levels of the directory for rows with a ``hash`` and a size in ``bytes``."""
-    rows = materialize(sizes.select("hash", "bytes"), "sizes")
-    bits, heaviest = 0, rows.agg(F.sum("bytes")).first()[0] or 0
-    while True:
+    single_rows = sizes.withColumns({"row_bytes": F.col("bytes"), "last_hash": F.col("hash")})
+    finest = single_rows.groupBy(_prefix(bits)).agg(*totals, *extent)
+    depths = finest.withColumn("shard_depth", F.explode(F.sequence(F.lit(from_bits), F.lit(bits))))
+    prefixes = depths.groupBy(_prefix(F.col("shard_depth")).alias("shard_id"), "shard_depth").agg(*totals, *extent)
+
+    def must_split(size: Column, first_hash: Column, last_hash: Column) -> Column:
+        return (size > max_bytes) & (first_hash != last_hash)
+
+    siblings = Window.partitionBy(F.shiftright("shard_id", 1))
+    parent = [F.sum("bytes").over(siblings), F.min("hash").over(siblings), F.max("last_hash").over(siblings)]
+    own = map(F.col, ("bytes", "hash", "last_hash"))
+    judged = prefixes.withColumns({"oversized": must_split(*own), "parent_split": must_split(*parent)})
+    is_bucket = F.col("parent_split") | (F.col("shard_depth") == 0)
+    return judged.where(is_bucket & (~F.col("oversized") | (F.col("shard_depth") == bits)))
+
+
+def find_buckets(sizes: DataFrame, max_bytes: int) -> DataFrame:
+    """For rows with a ``hash`` and ``bytes``, the occupied buckets. Each fits the limit or holds a single hash."""
+    waiting, settled = materialize(sizes.select("hash", "bytes"), "sizes"), []
+    bits, heaviest = 0, waiting.agg(F.sum("bytes")).first()[0] or 0
+    while heaviest is not None:
         from_bits, bits = bits, min(HASH_BITS, bits + (heaviest // max_bytes).bit_length() + _SPARE_BITS)
-        slots = materialize(_slots(rows, from_bits, bits, max_bytes), "directory")
-        unsettled = F.col("bucket").isNull()
-        heaviest, overflows = slots.agg(F.max(F.when(unsettled, F.col("bytes"))), F.count("bucket.page_rows")).first()
-        yield Level(bits, slots.select("slot", "bucket"), overflows > 0)
-        if heaviest is None:
-            return
-        rows = rows.withColumn("slot", _prefix(bits)).join(slots.where(unsettled), "slot", "left_semi").drop("slot")
+        buckets = materialize(_split(waiting, from_bits, bits, max_bytes), "buckets")
+        settled.append(buckets.where(~F.col("oversized")))
+        oversized = buckets.where("oversized")
+        waiting = waiting.join(oversized.select("shard_id"), _prefix(bits) == F.col("shard_id"), "left_semi")
+        heaviest = oversized.agg(F.max("bytes")).first()[0]
+    return union_all(settled).select("shard_id", "shard_depth", "bytes", "row_bytes", "hash")
 
 
-def _with_pages(rows: DataFrame) -> DataFrame:
+def _through_directory(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The directory is indexed by the bits that all buckets use; a slot lists the buckets that it was split into."""
+    slot = _prefix(buckets.agg(F.min("shard_depth")).first()[0] or 0).alias("slot")
+    directory = buckets.groupBy(slot).agg(F.collect_list(F.struct("shard_id", "shard_depth")).alias("buckets"))
+    located = rows.select("*", slot).repartition("slot").join(directory.hint("shuffle_hash"), "slot", "left")
+    home = F.filter("buckets", lambda bucket: _prefix(bucket.shard_depth) == bucket.shard_id)[0]
+    return located.withColumn("home", home).select(*rows.columns, "home.*", F.lit(0).cast("long").alias("shard_page"))
+
+
+def _onto_pages(copies: DataFrame, max_bytes: int) -> DataFrame:
     """Deal the rows of overflowing buckets onto numbered pages; a large bucket is numbered by many tasks."""
-    page_rows = F.col("home.page_rows")
-    copies = rows.where(page_rows.isNotNull()).withColumn("serial", F.monotonically_increasing_id())
-    numbered = sorted_slices(materialize(copies, "copies"), ["hash", "serial"])
+    stored = materialize(copies.withColumn("serial", F.monotonically_increasing_id()), "copies")
+    page_rows = F.greatest(F.lit(1), F.floor(max_bytes / F.col("row_bytes")))
     page = F.shiftleft(F.col(SLICE).cast("long"), 33) + F.floor(F.col(PLACE) / page_rows)
-    return rows.where(page_rows.isNull()).unionByName(numbered.withColumn("shard_page", page).select(rows.columns))
+    return sorted_slices(stored, ["hash", "serial"]).withColumn("shard_page", page).repartition("hash", "shard_page")
 
 
 def assign_shards(
     docs: DataFrame, max_bytes: int, text: str = "text", key: Sequence[str] = ("doc_id", "text")
 ) -> DataFrame:
-    """Add each row's shard, so that the UTF-8 texts of no shard exceed ``max_bytes``.
+    """Add each row's shard, so that the UTF-8 texts of no shard exceed ``max_bytes``. A shard lies in one partition.
 
     ``shard_depth`` is the length of the bucket's prefix, and ``shard_id`` that prefix after a leading 1 bit.
     Rows with the same ``key`` cannot be told apart by any bit, so if they alone are too large they overflow onto
@@ -96,21 +97,19 @@ def assign_shards(
     """
     if max_bytes < 1:
         raise ValueError("A shard must be able to hold at least one byte")
-    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
-    rows = boxed(docs, hash=row_hash(key), bytes=size, home=F.lit(None), shard_page=F.lit(0).cast("long"))
-    levels = list(build_directory(rows, max_bytes))
-    for level in levels:
-        in_slot = rows.withColumn("slot", _prefix(level.bits))
-        pointed = with_group_facts(in_slot, level.slots, "slot", how="left", spread_by=["hash"])
-        rows = pointed.withColumn("home", F.coalesce("home", "bucket")).drop("slot", "bucket")
-    if any(level.overflows for level in levels):
-        rows = _with_pages(rows)
-    leading_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("home.depth"))
-    named = rows.withColumns({"shard_id": leading_bit + F.col("home.prefix"), "shard_depth": F.col("home.depth")})
-    return unboxed(named, *SHARD_COLUMNS)
+    rows = boxed(docs, hash=row_hash(key), bytes=F.coalesce(F.octet_length(text), F.lit(0)).cast("long"))
+    buckets = find_buckets(rows, max_bytes)
+    overflowing = buckets.where(F.col("bytes") > F.greatest("row_bytes", F.lit(max_bytes))).drop("bytes")
+    if overflowing.isEmpty():
+        return unboxed(_through_directory(rows, buckets), *SHARD_COLUMNS)
+
+    marked = with_group_facts(rows, overflowing, "hash", how="left", spread_by=["hash"])
+    usual = _through_directory(marked.where(F.isnull("shard_id")).select(rows.columns), buckets)
+    paged = _onto_pages(marked.where(F.isnotnull("shard_id")), max_bytes)
+    return unboxed(usual.unionByName(paged.select(usual.columns)), *SHARD_COLUMNS)
 
 
 def write_shards(assigned: DataFrame, folder: str) -> DataFrame:
-    """Write one Parquet file per shard of :func:`assign_shards` into a new folder, and return what was written."""
-    assigned.repartition("shard_id", "shard_page").write.partitionBy("shard_id", "shard_page").parquet(folder)
+    """Write the result of :func:`assign_shards` into a new folder, one Parquet file per shard, and read it back."""
+    assigned.write.partitionBy("shard_id", "shard_page").parquet(folder)
     return assigned.sparkSession.read.schema(assigned.schema).parquet(folder)

@@ -26,6 +26,8 @@ def test_only_oversized_buckets_split(spark, many_partitions, limit):
     docs = sized_documents(spark, 400)
     assigned = assign_shards(docs, limit)
     assert_scales(physical_plan(assigned))
+    # One shuffle of the rows and one of the directory, and no broadcast.
+    assert physical_plan(assigned).count("Exchange") == 2
     hashed = tuples(docs.select("doc_id", row_hash(["doc_id", "text"]), F.octet_length("text")))
     expected = [(key, shard, shard.bit_length() - 1, 0) for key, shard in split_one_by_one(hashed, limit).items()]
     assert_same_rows(tuples(assigned, "doc_id", *SHARD_COLUMNS), expected)
