@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnloom.llm.columns import boxed, unboxed
+from churnloom.operators.joins import shuffle_partitions
 from churnloom.sources.scratch import materialize
 
 Bin = list[int]
@@ -167,7 +168,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_sequences: int =
     groups = 1 + max((tokens or 0) // (capacity * group_sequences), count // _GROUP_PIECES)
     turn = F.col("serial") + F.hash(F.shiftright("serial", 33))
     # Left to itself, Spark would merge these small but slow groups into one task.
-    dealt = rows.withColumn("group", F.pmod(turn, groups)).repartition(2 * groups, "group")
+    tasks = min(2 * groups, shuffle_partitions(rows))
+    dealt = rows.withColumn("group", F.pmod(turn, groups)).repartition(tasks, "group")
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by("serial")
