@@ -20,6 +20,8 @@ MAX_LANGUAGES = 500
 _NO_WORD = regex.compile(r"[^\p{L}\p{M} ]+")
 _LETTER = regex.compile(r"\p{L}")
 _LONGEST_ENTRY = 32
+# More rows are drawn than the sample keeps, since some will be copies of each other.
+_DRAWN_PER_KEPT = 3
 _VERDICT = "lang_pred string, score double, margin double, rejected boolean"
 
 # The lead in bytes that makes one language e times as likely as another.
@@ -38,10 +40,10 @@ def _entries(text: str) -> list[str]:
 
 
 def _training_sample(labelled: DataFrame, counts: Mapping[str, int], sample_docs: int) -> DataFrame:
-    """At most ``sample_docs`` distinct texts per language. Few more than those are shuffled."""
+    """At most ``sample_docs`` distinct texts per language. Only a small multiple of those is shuffled."""
     rates = F.map_from_arrays(
         F.lit(list(counts)).cast("array<string>"),
-        F.lit([1.5 * sample_docs / count for count in counts.values()]).cast("array<double>"),
+        F.lit([_DRAWN_PER_KEPT * sample_docs / count for count in counts.values()]).cast("array<double>"),
     )
     thinned = labelled.where(F.col("draw") < rates[F.col("lang")]).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
@@ -57,11 +59,11 @@ def learn_dictionaries(
     to. Rows without a label or a letter teach nothing, and copies of a text count once. An empty table gives no
     dictionaries; a label with over ``MAX_LANGUAGES`` values is an error.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(text), 11) / 2.0**53
-    labelled = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"), draw.alias("draw")).dropna()
-    counts = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1))
+    counts = dict(docs.select(lang).dropna().groupBy(lang).count().take(MAX_LANGUAGES + 1))
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"The label has over {MAX_LANGUAGES} values, which is too many for languages")
+    draw = F.shiftrightunsigned(F.xxhash64(text), 11) / 2.0**53
+    labelled = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"), draw.alias("draw")).dropna()
     sample = _training_sample(labelled, counts, sample_docs)
     entries = sample.select("lang", map_texts(lambda: _entries, "array<string>", "text").alias("words"))
     usage = entries.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
