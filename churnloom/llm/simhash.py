@@ -68,29 +68,34 @@ def _blocks(fingerprints: DataFrame, max_distance: int, tile_side: int) -> DataF
 
 
 def _neighbours(values: DataFrame, max_distance: int) -> DataFrame:
-    """Pairs of segment values that share a variant: ``value`` has 0 at the open position and ``other`` has 1."""
+    """Pairs of segment values that share a variant: the first has 0 at the open position and the other has 1."""
     count = max_distance // 2 + 1
     first, after_last = (F.ceil((F.col("segment") + step) * BITS / count).cast("int") for step in (0, 1))
     positions = values.withColumn("position", F.explode(F.sequence(first, after_last - 1)))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("position"))
     variants = positions.withColumn("variant", F.col("value").bitwiseAND(F.bitwise_not(bit)))
     has_zero = F.col("variant") == F.col("value")
-    zeros, ones = (variants.where(side).select("position", "variant") for side in (has_zero, ~has_zero))
+    zeros = variants.where(has_zero).select("variant", "position", "last_block")
+    ones = variants.where(~has_zero).select("variant", "position", F.col("last_block").alias("other_last_block"))
     shared = zeros.join(ones.hint("merge"), ["variant", "position"])
     segment = F.floor(F.col("position") * count / BITS).cast("int")
-    return shared.select(segment, "variant", F.col("variant").bitwiseOR(bit)).toDF("segment", "value", "other")
+    return shared.select(segment, "variant", "last_block", F.col("variant").bitwiseOR(bit), "other_last_block")
 
 
 def _tiles(blocks: DataFrame, max_distance: int) -> DataFrame:
-    """Every pair of blocks, ``members`` and ``others``, whose segment values are equal or one bit apart."""
-    values = blocks.groupBy("segment", "value").agg(F.sum(F.size("members")).alias("fingerprints"))
-    shared = values.where(F.col("fingerprints") > 1).select("segment", "value", F.col("value").alias("other"))
-    pairs = _neighbours(values, max_distance).unionByName(shared)
+    """Every pair of blocks, ``members`` and ``others``, whose segment values are equal or one bit apart.
+
+    Each join has a block number in its key, so the tiles of a crowded value are made by many tasks.
+    """
+    extent = [F.max("block").alias("last_block"), F.sum(F.size("members")).alias("fingerprints")]
+    values = blocks.groupBy("segment", "value").agg(*extent)
+    equal = values.where(F.col("fingerprints") > 1).select("segment", "value", "last_block", "value", "last_block")
+    pairs = _neighbours(values, max_distance).union(equal).toDF("segment", "value", "last", "other", "other_last")
+    halves = pairs.withColumn("block", F.explode(F.sequence(F.lit(0), "last"))).join(blocks, blocks.columns[:3])
+    first_partner = F.when(F.col("value") == F.col("other"), F.col("block")).otherwise(0)
+    partnered = halves.withColumn("other_block", F.explode(F.sequence(first_partner, "other_last")))
     others = blocks.toDF("segment", "other", "other_block", "others")
-    halves = pairs.join(blocks, ["segment", "value"])
-    tiles = halves.join(others, ["segment", "other"])
-    once = (F.col("value") != F.col("other")) | (F.col("block") <= F.col("other_block"))
-    return tiles.where(once).repartition("value", "other", "block", "other_block").select("members", "others")
+    return partnered.join(others, others.columns[:3]).select("members", "others")
 
 
 def close_links(fingerprints: DataFrame, max_distance: int = 3, tile_side: int = _TILE_SIDE) -> DataFrame:
