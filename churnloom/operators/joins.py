@@ -1,17 +1,15 @@
 """Joins that stay balanced when a few keys hold much of the rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnloom.sources.literals import literal_table
 from churnloom.sources.scratch import materialize
 
 MAX_BROADCAST_GROUPS = 100_000
 
-_SALT, _WAYS, _KEY_HASH = "_salt", "_ways", "_key_hash"
+_SALT = "_salt"
 _PROBE_FRACTION = 0.01
 _PARTS_PER_TASK = 4
 
@@ -20,16 +18,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _busy_keys(rows: DataFrame, on: Sequence[str]) -> list[tuple[int, int]]:
-    """The hash of each key that would fill over a quarter of a task, and the number of parts to deal it into.
+def _ways(rows: DataFrame, on: Sequence[str]) -> Column:
+    """The number of parts to deal a key into: 1, unless it would fill over a quarter of a task.
 
-    By that share, there are at most four such keys per shuffle partition.
+    By that share, there are at most four busy keys per shuffle partition.
     """
-    parts = _PARTS_PER_TASK * shuffle_partitions(rows)
-    sampled = rows.select(*on).sample(_PROBE_FRACTION, seed=0).groupBy(F.xxhash64(*on).alias(_KEY_HASH)).count()
-    shares = sampled.withColumn("share", F.col("count") / sampled.agg(F.sum("count")).scalar())
-    busy = shares.where((F.col("count") > 1) & (F.col("share") * parts > 1))
-    return [(key[_KEY_HASH], math.ceil(_PARTS_PER_TASK * parts * key.share)) for key in busy.collect()]
+    key_hash, parts = F.xxhash64(*on), _PARTS_PER_TASK * shuffle_partitions(rows)
+    sampled = rows.select(*on).sample(_PROBE_FRACTION, seed=0).groupBy(key_hash.alias("key_hash")).count()
+    loads = sampled.withColumn("load", F.col("count") * parts / sampled.agg(F.sum("count")).scalar())
+    busy = loads.where((F.col("count") > 1) & (F.col("load") > 1))
+    tiers = busy.groupBy(F.ceil(F.log2("load"))).agg(F.collect_list("key_hash")).collect()
+    return F.coalesce(*(F.when(key_hash.isin(keys), _PARTS_PER_TASK << tier) for tier, keys in tiers), F.lit(1))
 
 
 def lookup(
@@ -41,19 +40,10 @@ def lookup(
     copied. A sample finds the keys; it decides where rows are joined, never which. Rows are dealt by a hash of
     ``spread_by``, or of all their columns.
     """
-    busy = _busy_keys(rows, on)
-    if not busy:
-        return rows.join(parents, list(on), how)
-    ways_by_key = F.broadcast(literal_table(rows.sparkSession, busy, f"{_KEY_HASH} long, {_WAYS} int"))
-    ways = F.coalesce(_WAYS, F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        with_ways = side.withColumn(_KEY_HASH, F.xxhash64(*on)).join(ways_by_key, _KEY_HASH, "left")
-        return with_ways.withColumn(_SALT, salt).drop(_KEY_HASH, _WAYS)
-
+    ways = _ways(rows, on)
     # The partition number spreads even rows that are exact copies of each other.
-    dealt = salted(rows, F.pmod(F.hash(*(spread_by or rows.columns), F.spark_partition_id()), ways))
-    copied = salted(parents, F.explode(F.sequence(F.lit(0), ways - 1)))
+    dealt = rows.withColumn(_SALT, F.pmod(F.hash(*(spread_by or rows.columns), F.spark_partition_id()), ways))
+    copied = parents.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(copied, [*on, _SALT], how).drop(_SALT)
 
 
@@ -84,18 +74,18 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
     marked = [side.select(*on, F.lit(name).alias("side")).dropna() for name, side in sides.items()]
     parts = [F.ceil(F.count_if(F.col("side") == name) / tile_rows).alias(f"{name}_parts") for name in sides]
     sizes = marked[0].union(marked[1]).groupBy(F.xxhash64(*on).alias("_key")).agg(*parts)
-    busy = materialize(sizes.where(F.col("_left_parts") * F.col("_right_parts") > 1), "busy-keys")
+    busy = sizes.where(F.col("_left_parts") * F.col("_right_parts") > 1)
     # A few rows can give very many pairs, so the number of tasks must not follow from the size of the inputs.
-    tasks, has_busy_keys = shuffle_partitions(left), not busy.isEmpty()
+    tasks = shuffle_partitions(left)
+    if busy.isEmpty():
+        return left.repartition(tasks, *on).join(right.repartition(tasks, *on), list(on))
+    busy = materialize(busy, "busy-keys")
 
     def tiled(own: str, other: str) -> DataFrame:
-        if not has_busy_keys:
-            return sides[own].repartition(tasks, *on)
         sized = with_group_facts(sides[own].withColumn("_key", F.xxhash64(*on)), busy, "_key", how="left")
         own_parts, other_parts = (F.coalesce(f"{name}_parts", F.lit(1)) for name in (own, other))
         part = F.pmod(F.xxhash64(*sides[own].columns), own_parts).alias(own)
         copies = F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(other)
         return sized.select(*sides[own].columns, part, copies).repartition(tasks, *on, *sides)
 
-    key = [*on, *sides] if has_busy_keys else list(on)
-    return tiled("_left", "_right").join(tiled("_right", "_left"), key).drop(*sides)
+    return tiled("_left", "_right").join(tiled("_right", "_left"), [*on, *sides]).drop(*sides)

@@ -9,7 +9,6 @@ from churnloom.operators.reshape import union_all
 from churnloom.schemas import DATE, FEATURE_USAGE, LONG, TEXT, schema_of
 from churnloom.sources.filesystem import FileSystem
 from churnloom.sources.literals import literal_table
-from churnloom.sources.scratch import materialize
 from churnloom.streaming.job import BatchwiseJob
 
 USAGE, QUARANTINE = "usage", "quarantine"
@@ -29,7 +28,7 @@ class UsageLoad(BatchwiseJob):
 
     A copy may come at any distance from its original, so no watermark could bound a de-duplication state.
     Instead rows are stored in order of day, with a hash. A batch probes the hashes of the days that it touches,
-    and compares whole rows only where a hash is already there.
+    reads whole rows only on days with a hit, and compares only those whose hash it has too.
     """
 
     logs = ("feature_usage",)
@@ -40,9 +39,9 @@ class UsageLoad(BatchwiseJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         hashed = rows.withColumn("row_hash", F.xxhash64(*rows.columns))
-        known = self._stored_on(rows, batch).select("usage_date", "row_hash")
-        hits = materialize(known.join(hashed.select("row_hash").distinct(), "row_hash", "left_semi"), "hits")
-        suspects = self._stored_on(hits, batch).join(hits, "row_hash", "left_semi")
+        arrived = hashed.select("row_hash").distinct()
+        hit_days = self._stored_on(rows, batch).join(arrived, "row_hash", "left_semi").select("usage_date")
+        suspects = self._stored_on(hit_days, batch).join(arrived, "row_hash", "left_semi")
         fresh = (
             union_all([hashed, suspects.select(*hashed.columns, "batch")])
             .groupBy(*hashed.columns)
