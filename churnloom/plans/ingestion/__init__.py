@@ -1,4 +1,4 @@
-"""Reading the CSV exports."""
+"""Reading the CSV exports. With ``multiline=False``, files without line breaks in fields are read in parallel."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,9 +10,12 @@ from churnloom.sources import exports
 from churnloom.sources.inputs import read_table
 
 
-def load_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_csv_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, multiline: bool = True
+) -> DataFrame:
     """Turn the CSV exports into typed Parquet tables, quarantine malformed records, and count both."""
-    return load_exports(read_exports(spark, data_dir), output_folder(spark, output_dir, "parquet"))
+    records = read_exports(spark, data_dir, multiline=multiline)
+    return load_exports(records, output_folder(spark, output_dir, "parquet"))
 
 
 def parse_churn_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,8 +27,8 @@ def parse_churn_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     return exports.loaded_rows(records, CHURN_EVENTS, "record_id")
 
 
-def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_csv_types(spark: SparkSession, data_dir: str, multiline: bool = True) -> DataFrame:
     """The type that each exported column's values really have, beside the declared one, to spot drift."""
-    records = read_exports(spark, data_dir)
+    records = read_exports(spark, data_dir, multiline=multiline)
     types = {table: exports.inferred_types(rows, SOURCE_TABLES[table]) for table, rows in records.items()}
     return stack_labelled(types, "source_table")
