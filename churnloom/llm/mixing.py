@@ -76,6 +76,28 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
         open_before = open_sources
 
 
+def _in_stretches(rows: DataFrame, row_count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``stretch``, and the ``docs`` and ``words`` of every stretch.
+
+    Both the number of stretches and their length grow only with the square root of the corpus.
+    """
+    ranges = 1 + math.isqrt(row_count) // 16
+    size_class = F.coalesce(F.floor(F.log2(F.col("size") + 1) * _SIZE_CLASSES_PER_DOUBLING), F.lit(0))
+
+    def totals(placed: DataFrame) -> DataFrame:
+        by_stretch = placed.groupBy("source", "stretch")
+        return materialize(by_stretch.agg(F.count("*").alias("docs"), F.sum("size").alias("words")), "stretches")
+
+    placed = rows.withColumn("stretch", size_class * ranges + F.pmod("draw", ranges))
+    stretches = totals(placed)
+    if stretches.where(F.col("docs") > 2 * row_count / ranges).isEmpty():
+        return placed, stretches
+    # No hash can spread a flood of one row. Dealing in turn does, and storing the deal makes it hold.
+    in_turn = F.pmod(F.monotonically_increasing_id(), ranges)
+    placed = materialize(rows.withColumn("stretch", size_class * ranges + in_turn), "dealt")
+    return placed, totals(placed)
+
+
 def plan_mix(
     docs: DataFrame,
     recipe: Recipe,
@@ -89,18 +111,14 @@ def plan_mix(
     ``copies`` is the source's target over its size, rounded down or up; a source of size 0 gives nothing. A null
     source is a source of its own, a null size is 0 and an empty table gives no rows. Repeated rows each have a
     place in the line. The result depends on the rows and the seed alone, except between rows with the same key
-    and size, which are ordered by ``tie_break``.
+    and size, which are ordered by ``tie_break``. If such rows flood the table, its stored order counts as well.
     """
-    hash_ranges = 1 + math.isqrt(docs.count()) // 16
     size = F.coalesce(size, F.lit(0)).cast("long")
     ties = {} if tie_break is None else {"tie_break": tie_break}
     sized = boxed(docs, source=_source_key(F.col(source)), key=F.col(key), size=size, **ties)
-    size_class = F.floor(F.log2(F.col("size") + 1) * _SIZE_CLASSES_PER_DOUBLING)
     drawn = sized.withColumn("draw", F.xxhash64(F.lit(recipe.seed), "key", "size"))
-    rows = drawn.withColumn("stretch", F.coalesce(size_class * hash_ranges + F.pmod("draw", hash_ranges), F.lit(0)))
+    rows, stretches = _in_stretches(drawn, docs.count())
 
-    counted = rows.groupBy("source", "stretch").agg(F.count("*").alias("docs"), F.sum("size").alias("words"))
-    stretches = materialize(counted, "stretches")
     targets = _targets(stretches.groupBy("source").agg(F.sum("words").alias("source_size")), recipe)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0))
     rated = stretches.join(targets.withColumn("expected", F.round(rate * _PARTS).cast("long")), "source")

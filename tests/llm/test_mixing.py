@@ -58,6 +58,13 @@ def test_a_hot_source_is_spread_and_comes_near_its_target_whatever_the_partition
     assert_same_rows(tuples(again, "doc_id", "copies"), [(row.doc_id, row.copies) for row in planned])
 
 
+def test_a_flood_of_one_row_is_spread_too(spark, many_partitions):
+    rows = spark.range(40_000).select(F.least("id", F.lit(20_000)).alias("doc_id"), F.lit("web").alias("source"))
+    planned = plan_mix(rows, MIX, F.col("doc_id") % 7).withColumn("task", F.spark_partition_id()).collect()
+    assert len(planned) == 40_000 and max(Counter(row.task for row in planned).values()) < 12_000
+    assert_near_targets(planned)
+
+
 def test_the_seed_decides_which_documents_are_taken(spark):
     docs = documents(spark, [(key, "a b c") for key in range(200)])
     first, second = (set(values(mix_sources(docs, Recipe([1], 0.25, seed=seed)), "doc_id")) for seed in (1, 2))
