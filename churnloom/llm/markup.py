@@ -12,8 +12,9 @@ from xxhash import xxh3_64_intdigest
 CONTAINERS = frozenset("body main article section div td form center".split())
 LISTS = frozenset("ul ol dl table".split())
 ITEMS = frozenset("li dd dt td th tr".split())
-BLOCKS = CONTAINERS | LISTS | ITEMS | frozenset(
-    """p h1 h2 h3 h4 h5 h6 blockquote pre address figure figcaption caption details summary fieldset br hr
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BLOCKS = CONTAINERS | LISTS | ITEMS | HEADINGS | frozenset(
+    """p blockquote pre address figure figcaption caption details summary fieldset br hr
     nav header footer aside menu dialog""".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -123,7 +124,7 @@ class Page:
 
     def _start(self, tag: str, attribute_text: str) -> None:
         if tag in BLOCKS:
-            if tag != "br":
+            if tag != "br" and not self._open_tags.get("button"):
                 self._close("p")
             innermost = self._open[-1] if self._open[-1].tag in BLOCKS else self._open[-1].block
             if tag in ITEMS and innermost.tag in ITEMS and (tag == "tr" or innermost.tag != "tr"):
@@ -131,7 +132,7 @@ class Page:
             self.runs.append(None)
         elif tag == "a":
             self._close("a")
-        if tag in VOID or tag not in BLOCKS and attribute_text.endswith(("\"/", " /")):
+        if tag in VOID or tag not in BLOCKS and attribute_text.endswith(('"/', " /")):
             return
 
         parent = self._open[-1]
@@ -144,6 +145,9 @@ class Page:
         element.suspect = tag == "form"
         element.dropped = tag in FURNITURE_TAGS and tag != "form" and not (tag == "header" and element.in_article)
         step = element.describe(attribute_text) if attribute_text else tag
+        if tag in HEADINGS or self._open_tags.get("pre") or self._open_tags.get("code"):
+            # Names such as "related-work" on a heading, or "comment" in highlighted code, describe content.
+            element.suspect = False
         if tag in BLOCKS:
             element.path = xxh3_64_intdigest(step.encode(), parent.path) >> 1
         self.elements.append(element)
@@ -151,11 +155,11 @@ class Page:
         self._open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:
-        """A stray end tag does nothing, and that of an inline element ends no block."""
+        """A stray end tag does nothing, and that of mere formatting ends no block."""
         if tag in BLOCKS:
             self._close(tag)
             self.runs.append(None)
-        elif self._open[-1].tag not in CONTAINERS:
+        elif self._open[-1].tag not in BLOCKS or tag in FURNITURE_TAGS or tag == "a":
             self._close(tag)
 
     def _close(self, tag: str) -> None:

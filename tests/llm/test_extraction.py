@@ -39,8 +39,10 @@ CLUTTERED = """<!DOCTYPE html><html><head><title>Tab title</title><style>p {}</s
         ("<article><h1>T</h1><div><div><p>" + "long " * 99 + "end</div></div></article>", "T\n" + "long " * 99 + "end"),
         ("<div>" * 50_000 + "deep", "deep"),
         ("<p>kept" + '<a b="' * 50_000, "kept"),
+        ('<h2 id="related-work">Work</h2><pre>x = 1 <span class="comment"># one</span></pre>', "Work\nx = 1 # one"),
+        ("<b>a<nav>menu</b> still menu</nav><p>b<button><div>Share</button> c", "a\nb\nc"),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_one_page_alone(markup, text):
     assert Page(markup).text_at(None) == text
