@@ -1,6 +1,6 @@
 """Connected components of a graph that is far too large for one machine.
 
-Links always point from a child to a smaller parent. Nodes are dealt into buckets, and each round relinks what a
+Links always point from a child to a smaller parent. Nodes are dealt into buckets, and each pass relinks what a
 bucket can see to the smallest node that it can reach: the small-star and large-star steps of Kiveris et al.
 (2014), with a union-find per bucket. A node links to the smallest of its component in its own bucket, and only
 that one to the root (Park et al., 2016), so a giant component never gathers in the bucket of its root.
@@ -39,7 +39,7 @@ def _parents(nodes: np.ndarray, roots: np.ndarray, buckets: int) -> np.ndarray:
     return np.where(heads == nodes, roots, heads)
 
 
-def _round(links: DataFrame, buckets: int) -> DataFrame:
+def _relinked(links: DataFrame, buckets: int) -> DataFrame:
     def join_parents(links: pa.Table) -> pa.Table:
         nodes, roots = local_roots(links["child"].to_numpy(), links["parent"].to_numpy())
         return pa.table({"child": nodes, "parent": _parents(nodes, roots, buckets)}).filter(nodes != roots)
@@ -67,14 +67,14 @@ def _round(links: DataFrame, buckets: int) -> DataFrame:
 def connected_components(pairs: DataFrame) -> DataFrame:
     """For a table of two columns of whole numbers, each ``node`` with the smallest one it reaches, its ``root``.
 
-    Roots themselves get no row. Pairs may repeat and point either way; those with a null are ignored. Each round
-    is stored in the shared folder, and the rounds grow with the logarithm of the longest path.
+    Roots themselves get no row. Pairs may repeat and point either way; those with a null are ignored. Each pass
+    is stored in the shared folder, and the passes grow with the logarithm of the longest path.
     """
     ends = pairs.toDF("left", "right").where(F.col("left") != F.col("right"))
     directed = ends.select(F.greatest("left", "right").cast("long"), F.least("left", "right").cast("long"))
     links = materialize(directed.toDF("child", "parent").distinct(), "links")
     buckets = max(_LEAST_BUCKETS, links.count() // _LINKS_PER_BUCKET) | 1
     while True:
-        links = materialize(_round(links, buckets), "links")
+        links = materialize(_relinked(links, buckets), "links")
         if links.where(~F.col("settled")).isEmpty():
             return links.where("at_home").select(F.col("child").alias("node"), "root")
