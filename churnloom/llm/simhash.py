@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from churnloom.llm.columns import boxed, map_texts, own, unboxed
+from churnloom.llm.columns import boxed, map_texts, unboxed
 from churnloom.llm.components import LINKS, connected_components, local_roots
 from churnloom.operators.joins import lookup, with_group_facts
 from churnloom.sources.scratch import materialize
@@ -149,10 +149,13 @@ def drop_near_duplicates(
 
     This holds even where rows or keys repeat. A row with a null key stays only if its group has no other.
     """
-    identity = F.struct(F.isnull(key).alias("keyless"), F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"))
-    rows = boxed(docs, identity=identity)
-    hashed = materialize(rows.select("identity", simhash(own(text), shingle_words).alias("fingerprint")), "simhashes")
-    kept = _rooted(hashed, max_distance, "identity").groupBy("root").agg(F.min("smallest").alias("identity"))
-    repeats = Window.partitionBy("identity").orderBy("identity")
-    once = rows.withColumn("repeat", F.row_number().over(repeats)).where(F.col("repeat") == 1)
-    return unboxed(once.join(kept, "identity", "left_semi"))
+    identity = {"key_hash": F.xxhash64(key), "text_hash": F.xxhash64(text)}
+    precedence = {"keyless": F.isnull(key), "key": F.col(key), **identity}
+    claim = F.struct(*(part.alias(name) for name, part in precedence.items()))
+    hashed = docs.select(claim.alias("claim"), simhash(text, shingle_words).alias("fingerprint"))
+    rooted = _rooted(materialize(hashed, "simhashes"), max_distance, "claim")
+    kept = rooted.groupBy("root").agg(F.min("smallest").alias("winner")).select("winner.*")
+    # The window and the join have the same key, so the texts are shuffled once.
+    repeats = Window.partitionBy(*identity).orderBy(*identity)
+    once = boxed(docs, **identity).withColumn("repeat", F.row_number().over(repeats)).where(F.col("repeat") == 1)
+    return unboxed(once.join(kept, list(identity), "left_semi"))

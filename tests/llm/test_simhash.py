@@ -10,7 +10,7 @@ from churnloom.llm.components import connected_components
 from churnloom.llm.queries import near_duplicates, read_corpus_table
 from churnloom.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups, simhash
 from churnloom.sources.literals import literal_table
-from tests.helpers import tuples, values
+from tests.helpers import physical_plan, tuples, values
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_columns_kept,
@@ -93,10 +93,12 @@ def test_odd_rows_are_grouped(spark):
     assert {row for row in found if row[0] != row[1]} == {(1, 0), (2, 0), (None, 0)}
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(spark, many_partitions):
     original = prose(9, 6000)
     copies = documents(spark, [(202, original), (201, f"{original} More."), (None, original.upper())])
     docs = with_clashing_columns(odd_documents(spark).union(copies))
     kept = drop_near_duplicates(docs)
     assert_columns_kept(kept, docs)
+    # The other shuffle by these keys is that of the winners.
+    assert physical_plan(kept).count("Exchange hashpartitioning(key_hash") == 2
     assert sorted(values(kept, "doc_id"), key=str) == sorted([0, 3, 4, 5, 6, 7, 100, 101, 101, 102, 201, None], key=str)
