@@ -49,10 +49,11 @@ def own(name: str) -> Column:
 
 
 def unboxed(rows: DataFrame, *added: str) -> DataFrame:
-    """The columns that :func:`boxed` put away, then the added ones, which replace any of the same name."""
-    replaced = {name.lower() for name in rows.select(*added).columns}
-    kept = [name for name in rows.schema[_ROW].dataType.names if name.lower() not in replaced]
-    return rows.select(*(own(name).alias(name) for name in kept), *added)
+    """The columns that :func:`boxed` put away and the added ones, which take the place of any with their name."""
+    flat = rows.select(_ROW, *added)
+    unplaced = {name.lower(): name for name in flat.columns[1:]}
+    columns = [unplaced.pop(name.lower(), own(name).alias(name)) for name in rows.schema[_ROW].dataType.names]
+    return flat.select(*columns, *unplaced.values())
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:

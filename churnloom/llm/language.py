@@ -12,7 +12,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnloom.llm.columns import boxed, map_texts, own, with_fields
+from churnloom.llm.columns import boxed, map_texts, own, unboxed, with_fields
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -22,7 +22,7 @@ _LETTER = regex.compile(r"\p{L}")
 _LONGEST_ENTRY = 32
 # More rows are drawn than the sample keeps, since some will be copies of each other.
 _DRAWN_PER_KEPT = 3
-_VERDICT = "lang_pred string, score double, margin double, rejected boolean"
+_FINDING = "lang_pred string, score double, margin double, rejected boolean"
 
 # The lead in bytes that makes one language e times as likely as another.
 _BYTES_PER_NAT = 1.5
@@ -111,11 +111,11 @@ class _Classifier:
         return self.languages[best], weights[best] / sum(weights), margin, margin < self.min_margin
 
 
-def _verdict(docs: DataFrame, dictionaries: Mapping[str, bytes], text: str, min_margin: float) -> Column:
+def _finding(docs: DataFrame, dictionaries: Mapping[str, bytes], text: str, min_margin: float) -> Column:
     if len(dictionaries) > MAX_LANGUAGES:
         raise ValueError(f"At most {MAX_LANGUAGES} dictionaries can be sent to the executors")
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
-    return map_texts(lambda: _Classifier(shared.value, min_margin), _VERDICT, text)
+    return map_texts(lambda: _Classifier(shared.value, min_margin), _FINDING, text)
 
 
 def identify_language(
@@ -128,13 +128,12 @@ def identify_language(
     ``min_margin`` the text is ``rejected``, and ``lang_pred`` is only a guess. A null text, one without a letter,
     and any text when there are no dictionaries, is ``und`` with score 0 and is rejected. Repeated rows stay.
     """
-    return with_fields(docs, _verdict(docs, dictionaries, text, min_margin))
+    return with_fields(docs, _finding(docs, dictionaries, text, min_margin))
 
 
 def keep_identified(
     docs: DataFrame, dictionaries: Mapping[str, bytes], text: str = "text", lang: str = "lang", min_margin: float = 0.01
 ) -> DataFrame:
     """The rows that :func:`identify_language` does not reject, with its prediction in the place of a null label."""
-    judged = boxed(docs, _verdict=_verdict(docs, dictionaries, text, min_margin)).where(~F.col("_verdict.rejected"))
-    labelled = judged.withColumn("_label", F.coalesce(own(lang), "_verdict.lang_pred"))
-    return labelled.select([(F.col("_label") if name == lang else own(name)).alias(name) for name in docs.columns])
+    kept = boxed(docs, finding=_finding(docs, dictionaries, text, min_margin)).where(~F.col("finding.rejected"))
+    return unboxed(kept.withColumn(lang, F.coalesce(own(lang), "finding.lang_pred")), lang)

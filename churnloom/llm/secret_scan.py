@@ -13,11 +13,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnloom.llm.columns import map_texts
+from churnloom.llm.columns import boxed, map_texts, own, unboxed
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "novel")
 PLACEHOLDER = "[REDACTED]"
+# Random strings measure about 0.9 or more, and names made of known words well below that.
+MIN_NOVELTY = 0.87
 
 # Parts of names that make the strings after them sensitive, and the prefixes of common access tokens.
 CUES = (
@@ -146,7 +148,7 @@ class _Scanner:
 
 
 def find_secrets(
-    docs: DataFrame, identifiers: bytes | None = None, text: str = "text", min_novelty: float = 0.87
+    docs: DataFrame, identifiers: bytes | None = None, text: str = "text", min_novelty: float = MIN_NOVELTY
 ) -> DataFrame:
     """Add ``secrets``, the (kind, start, end) of each finding in the whole text, by start and then by kind.
 
@@ -165,11 +167,17 @@ def find_secrets(
 
 
 def redact_secrets(
-    docs: DataFrame, identifiers: bytes | None = None, text: str = "text", min_novelty: float = 0.87
+    docs: DataFrame,
+    identifiers: bytes | None = None,
+    text: str = "text",
+    length: str | None = None,
+    min_novelty: float = MIN_NOVELTY,
 ) -> DataFrame:
     """Put ``PLACEHOLDER`` in the place of all that :func:`find_secrets` finds, once where findings overlap.
 
-    Every row stays, and texts without a finding, null ones included, are unchanged.
+    A ``length`` column, if named, gets the new number of characters. Every row stays, and rows without a finding,
+    those with a null text included, are unchanged.
     """
-    redacted = map_texts(lambda: _Scanner(identifiers, min_novelty).redacted, "string", text)
-    return docs.withColumn(text, F.coalesce(redacted, text))
+    rows = boxed(docs, redacted=map_texts(lambda: _Scanner(identifiers, min_novelty).redacted, "string", text))
+    changes = {text: F.col("redacted")} | ({length: F.length("redacted")} if length else {})
+    return unboxed(rows.withColumns({name: F.coalesce(new, own(name)) for name, new in changes.items()}), *changes)

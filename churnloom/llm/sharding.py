@@ -47,9 +47,9 @@ def _split(sizes: DataFrame, from_bits: int, bits: int, max_bytes: int) -> DataF
     siblings = Window.partitionBy(F.shiftright("shard_id", 1))
     parent = [F.sum("bytes").over(siblings), F.min("hash").over(siblings), F.max("last_hash").over(siblings)]
     own = map(F.col, ("bytes", "hash", "last_hash"))
-    judged = prefixes.withColumns({"oversized": must_split(*own), "parent_split": must_split(*parent)})
+    flagged = prefixes.withColumns({"oversized": must_split(*own), "parent_split": must_split(*parent)})
     is_bucket = F.col("parent_split") | (F.col("shard_depth") == 0)
-    return judged.where(is_bucket & (~F.col("oversized") | (F.col("shard_depth") == bits)))
+    return flagged.where(is_bucket & (~F.col("oversized") | (F.col("shard_depth") == bits)))
 
 
 def find_buckets(sizes: DataFrame, max_bytes: int) -> DataFrame:

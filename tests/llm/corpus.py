@@ -24,7 +24,7 @@ def prose(seed: int, words: int = 200, lang: str = "en") -> str:
     return "\n".join(" ".join(sentences[start : start + 4]) for start in range(0, len(sentences), 4))
 
 
-ODD_TEXTS = [None, "", " \t\n", "x", "123 456", "🙂 İß ǅ\x00￿", "a" * 300_000, prose(0, 120_000)]
+ODD_TEXTS = [None, "", " \t\n", "x", "123 456", "🙂 İß\xa0ǅ\x00\uffff", "a" * 300_000, prose(0, 120_000)]
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

@@ -7,7 +7,7 @@ from churnloom.llm.queries import document_languages, read_corpus_table
 from tests.helpers import tuples
 from tests.llm.corpus import SYLLABLES, assert_columns_kept, documents, odd_documents, prose, with_clashing_columns
 
-VERDICT = ("lang_pred", "score", "margin", "rejected")
+FINDING = ("lang_pred", "score", "margin", "rejected")
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +40,7 @@ def test_unseen_texts_are_identified_by_all_of_their_text(spark, dictionaries):
 def test_a_narrow_margin_is_rejected_and_a_tie_goes_to_the_first_dictionary(spark, dictionaries):
     docs = documents(spark, [(0, prose(7))])
     twins = {"b": dictionaries["en"], "a": dictionaries["en"]}
-    assert tuples(identify_language(docs, twins), *VERDICT) == [("b", 0.5, 0.0, True)]
+    assert tuples(identify_language(docs, twins), *FINDING) == [("b", 0.5, 0.0, True)]
     unknown_script = documents(spark, [(0, "αυτό δεν είναι καμία από τις γνωστές γλώσσες")])
     assert identify_language(unknown_script, dictionaries).first().rejected
 
@@ -50,7 +50,7 @@ def test_one_language_or_none(spark, dictionaries):
     alone = identify_language(docs, {"en": dictionaries["en"]})
     assert tuples(alone, "lang_pred", "rejected") == [("en", False), ("en", True)]
     assert learn_dictionaries(docs.limit(0)) == {}
-    assert set(tuples(identify_language(docs, {}), *VERDICT)) == {("und", 0.0, 0.0, True)}
+    assert set(tuples(identify_language(docs, {}), *FINDING)) == {("und", 0.0, 0.0, True)}
 
 
 def test_a_label_with_too_many_values_is_refused(spark):
@@ -62,7 +62,7 @@ def test_a_label_with_too_many_values_is_refused(spark):
 def test_odd_rows(spark, dictionaries):
     odd = with_clashing_columns(odd_documents(spark)).withColumn("score", F.lit("mine"))
     found = identify_language(odd, dictionaries)
-    assert_columns_kept(found, odd, *VERDICT)
+    assert_columns_kept(found, odd, *FINDING)
     rows = found.collect()
     assert len(rows) == odd.count() and all(0 <= row.score <= 1 for row in rows)
     assert all((row.lang_pred == "und") == (not any(map(str.isalpha, row.text or ""))) for row in rows)

@@ -31,7 +31,7 @@ def assert_near_targets(planned: list) -> None:
 
 
 def test_words_lie_between_ascii_white_space(spark):
-    docs = documents(spark, enumerate([None, "", " a\tb\x0bc\r\n", "a b　c"]))
+    docs = documents(spark, enumerate([None, "", " a\tb\x0bc\r\n", "a\xa0b\u3000c"]))
     assert values(docs.select(word_count().alias("words")), "words") == [0, 0, 3, 1]
 
 

@@ -34,7 +34,7 @@ def sequence_count(rows: list, capacity: int) -> int:
 
 @pytest.mark.parametrize("name", [DEFAULT_VOCABULARY, "word_bpe_49k.json"])
 def test_ids_are_those_of_the_tokenizers_library(name):
-    parts = ["a", "B", "é", "工", "🙂", "1", "'s", "'", " ", "  ", "\n", "\t", "\x1c", "\x85", " ", ".", "<|", "the"]
+    parts = ["a", "B", "é", "工", "🙂", "1", "'s", "'", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", ".", "<|", "the"]
     texts = ["".join(random.Random(seed).choices(parts, k=40)) for seed in range(300)]
     texts += [*ODD_TEXTS[1:], "".join(texts) * 9, "a <|endoftext|> b", " " * 200_000]
     encoder, tokenizer = Encoder(*Encoder.arguments(vocabulary_path(name))), Tokenizer.from_file(vocabulary_path(name))
