@@ -6,7 +6,6 @@ treated as the operators in :mod:`churnloom.llm` describe, and an empty table st
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnloom.llm.language import keep_identified, learn_dictionaries
 from churnloom.llm.mixing import mix_sources
@@ -30,9 +29,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact every secret and bring ``n_chars`` up to date. All rows stay; a null text keeps its ``n_chars``."""
-    redacted = redact_secrets(docs, learn_identifiers(docs))
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Redact every secret and bring ``n_chars`` up to date. All rows stay, and those without one are unchanged."""
+    return redact_secrets(docs, learn_identifiers(docs), length="n_chars")
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
