@@ -32,17 +32,17 @@ def _as_text(names: Sequence[str]) -> StructType:
     return schema_of(**dict.fromkeys(names, TEXT))
 
 
-def _split(record: Column) -> Column:
-    """A record's fields, still quoted. Unlike ``from_csv`` this gives no character but comma and quote a meaning."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-
-
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
+def _split(record: Column) -> Column:
+    """A record's fields. Unlike ``from_csv`` this gives no character but the comma and the quote a meaning."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+    return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(record, ","))
+
+
 def _status(is_skipped: Column, declared_fields: Column | int) -> Column:
     return F.when(is_skipped, SKIPPED).when(F.col("field_count") > declared_fields, REJECTED).otherwise(LOADED)
 
@@ -57,7 +57,7 @@ def records_from_table(export_records: DataFrame, schemas: Mapping[str, StructTy
         return F.coalesce(*[F.when(F.col("source_table") == table, value(own)) for table, own in schemas.items()])
 
     text, fields = F.col("csv_text"), F.col("fields")
-    is_skipped = text.isNull() | (text == "") | (_unquoted(fields[0]) == by_table(lambda schema: schema.names[0]))
+    is_skipped = text.isNull() | (text == "") | (fields[0] == by_table(lambda schema: schema.names[0]))
     records = (
         export_records.where(F.col("source_table").isin(*schemas))
         .withColumn("fields", _split(text))
@@ -68,7 +68,7 @@ def records_from_table(export_records: DataFrame, schemas: Mapping[str, StructTy
     stored = materialize(records, "records", partition_by=["source_table", "status"])
 
     def of_table(table: str) -> DataFrame:
-        named = [_unquoted(F.get(fields, place)).alias(name) for place, name in enumerate(schemas[table].names)]
+        named = [F.get(fields, place).alias(name) for place, name in enumerate(schemas[table].names)]
         return stored.where(F.col("source_table") == table).select("*", *named).drop("source_table", "fields")
 
     return {table: of_table(table) for table in schemas}
