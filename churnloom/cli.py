@@ -7,10 +7,12 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnloom.jobs.cleaning import run_cleaning
 from churnloom.jobs.exploration import run_exploration
 from churnloom.jobs.features import run_features
+from churnloom.jobs.importing import run_import
 from churnloom.jobs.loading import load_exports, read_exports
 from churnloom.jobs.manifest import check_exports
 from churnloom.jobs.refresh import STAGE_OUTPUTS, run_refresh
@@ -74,6 +76,13 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(load_exports(records, OutputFolder(spark, args.output, "parquet")))
 
 
+def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a folder of CSV exports through to the master table, and account for every date."""
+    output = _output(spark, args)
+    periods = run_import(args.input, output, args.as_of, args.date_format, args.time_format, args.multiline)
+    _show(periods.orderBy(F.isnotnull("earliest"), "table_name", "column_name", "period"))
+
+
 def clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the six cleaned tables, and report their nulls and duplicates."""
     _show(run_cleaning(_sources(spark, args), _output(spark, args), args.as_of))
@@ -162,6 +171,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(refresh, reads, writes, formats, dated).add_argument("--stop-after", choices=STAGE_OUTPUTS)
     command(load, finds, writes)
+    ingesting = command(ingest, reads, writes, formats, dated)
+    ingesting.add_argument("--time-format", help="pattern of its times, such as 'MM/dd/yyyy HH:mm:ss' (default: ISO)")
     command(clean, reads, writes, formats, dated)
     command(features, writes, formats, dated)
     command(metrics, reads, writes, formats)

@@ -9,34 +9,41 @@ from pyspark.sql import functions as F
 from churnloom.operators.profiling import null_counts
 from churnloom.operators.reshape import stack_labelled
 from churnloom.schemas import SOURCE_TABLES
+from churnloom.session import run_together
 from churnloom.sources import exports
 from churnloom.sources.filesystem import FileSystem
 from churnloom.sources.inputs import InputError, export_paths, exported_table, read_table
 from churnloom.sources.outputs import OutputFolder
 
 
-def read_exports(
+def read_export_files(
     spark: SparkSession, folder: str, tables: Iterable[str] = tuple(SOURCE_TABLES), multiline: bool = True
 ) -> dict[str, DataFrame]:
-    """The records of each source table, from the folder's ``export_records`` table if it has one.
+    """The records of each source table, from headed CSV files whose names may have a prefix and a number or date.
 
-    Otherwise they come from its headed CSV files, whose names may have a prefix and a number or date. A CSV file
-    that is named after no table is an error, so that no export is passed over unnoticed.
+    A CSV file that is named after no table is an error, so that no export is passed over unnoticed.
     """
     names = FileSystem(spark).children(folder)
-    if "export_records.parquet" in names:
-        unparsed = read_table(spark, folder, "export_records")
-        return exports.records_from_table(unparsed, {table: SOURCE_TABLES[table] for table in tables})
     if strays := [name for name in names if name.lower().endswith(".csv") and not exported_table(name)]:
         raise InputError(f"{folder} holds CSV files that are named after no table: {', '.join(strays)}")
 
-    records = {}
+    readers = {}
     for table in tables:
         paths = export_paths(spark, folder, table)
         if not paths:
             raise InputError(f"There is no CSV export of {table} in {folder}")
-        records[table] = exports.records_from_files(spark, paths, SOURCE_TABLES[table], multiline)
-    return records
+        readers[table] = partial(exports.records_from_files, spark, paths, SOURCE_TABLES[table], multiline)
+    return dict(zip(readers, run_together(spark, readers.values()), strict=True))
+
+
+def read_exports(
+    spark: SparkSession, folder: str, tables: Iterable[str] = tuple(SOURCE_TABLES), multiline: bool = True
+) -> dict[str, DataFrame]:
+    """The records of each source table, from the folder's ``export_records`` table or else from its CSV files."""
+    if not FileSystem(spark).exists(f"{folder}/export_records.parquet"):
+        return read_export_files(spark, folder, tables, multiline)
+    unparsed = read_table(spark, folder, "export_records")
+    return exports.records_from_table(unparsed, {table: SOURCE_TABLES[table] for table in tables})
 
 
 def quarantine_name(table: str) -> str:

@@ -1,5 +1,6 @@
 """Cleaning the five source tables. No row is ever dropped or merged."""
 
+from collections.abc import Iterable
 from datetime import date
 from functools import cache
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnloom.functions.billing import tenure_months
-from churnloom.functions.dates import parse_date, parse_timestamp, to_iso
+from churnloom.functions.dates import parse_date, parse_exactly, parse_timestamp, to_iso
 from churnloom.functions.numeric import nan_to_null
 from churnloom.functions.text import strip_to_null, title_case
 from churnloom.operators.quantiles import clip_upper, impute_median
@@ -57,6 +58,19 @@ def with_iso_dates(raw: DataFrame, date_format: str | None) -> DataFrame:
     return raw.withColumns({name: to_iso(F.col(name), date_format) for name in dates})
 
 
+def parsed_dates(
+    columns: Iterable[str], date_format: str | None = None, time_format: str | None = None
+) -> dict[str, Column]:
+    """The dates and times among some raw columns, each read by exactly its pattern; ``None`` means ISO."""
+
+    def parsed(name: str) -> Column:
+        parse_iso = DATE_PARSERS[name]
+        pattern, kind = (date_format, "date") if parse_iso is parse_date else (time_format, "timestamp_ntz")
+        return parse_exactly(F.col(name), pattern).cast(kind) if pattern else parse_iso(F.col(name))
+
+    return {name: parsed(name) for name in columns if name in DATE_PARSERS}
+
+
 def standardize(raw: DataFrame) -> DataFrame:
     """The row-by-row cleaning of any raw table, change feed or stream.
 
