@@ -4,10 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnloom.jobs.purge import SourceStore, deleted_accounts
 from churnloom.jobs.updates import CHANGE_FEEDS, MasterTable, SubscriptionTable, arrival_batches
 from churnloom.operators import changes
 from churnloom.operators.master import Block
 from churnloom.plans.inputs import AS_OF, UPDATED_AS_OF, output_folder, standardized
+from churnloom.schemas import SOURCE_TABLES
 from churnloom.sources.inputs import read_tables
 
 
@@ -44,3 +46,14 @@ def master_refresh_changes(
     table = MasterTable(raw, output_folder(spark, output_dir, "parquet"))
     table.create(first_as_of)
     return table.refresh(as_of)
+
+
+def purge_deleted_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Remove the deleted accounts, with all their rows, from stored copies of the five tables; report what went.
+
+    A folder without those copies first gets them. The tables in ``data_dir`` are never changed.
+    """
+    raw = read_tables(spark, data_dir, [*SOURCE_TABLES, "account_updates"])
+    store = SourceStore(spark, output_folder(spark, output_dir, "parquet").root)
+    store.create(raw)
+    return store.purge(deleted_accounts(raw["account_updates"]))

@@ -62,7 +62,7 @@ class OutputFolder:
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table and return it as read back. Sorted rows stay sorted across the part files."""
-        self._claim(table)
+        self.claim(table)
         writer = rows.write.options(
             **_WRITE_OPTIONS[self.file_format], **MARK_SUCCESS, partitionOverwriteMode="static"
         )
@@ -87,7 +87,7 @@ class OutputFolder:
         """A table with the columns that its files have, whatever was declared. CSV columns are text."""
         return self._load(table, None)
 
-    def _claim(self, table: str) -> None:
+    def claim(self, table: str) -> None:
         """Note that the table is this library's output, so that nothing else at its path is ever replaced."""
         files, claim = FileSystem(self.spark), f"{self.root}/{_CLAIMS}/{table}.{self.file_format}"
         if not files.exists(claim):
