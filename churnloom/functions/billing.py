@@ -11,7 +11,7 @@ from churnloom.functions.numeric import rounded
 DAYS_PER_MONTH = 30
 
 
-def tenure_months(start: Column, end: Column, as_of: date) -> Column:
+def tenure_months(start: Column, end: Column, as_of: Column | date) -> Column:
     """The length of a subscription in 30-day months, to 1 decimal. An open one runs until ``as_of``."""
     return rounded(F.datediff(F.coalesce(end, F.lit(as_of)), start) / DAYS_PER_MONTH, 1)
 

@@ -113,6 +113,18 @@ def reactivation_by_reason(events: DataFrame, subscriptions: DataFrame, as_of: d
     )
 
 
+def lost_accounts(accounts: DataFrame, events: DataFrame, reasons: Sequence[str]) -> DataFrame:
+    """The churned accounts whose latest cancellation had one of the reasons, with its reason and date."""
+    latest_first = F.struct(-F.unix_date("churn_date"), "churn_event_id", F.isnull("reason_code"), "reason_code")
+    last_words = (
+        events.dropna(subset="churn_date")
+        .groupBy("account_id")
+        .agg(F.min_by("reason_code", latest_first).alias("reason_code"), F.max("churn_date").alias("churn_date"))
+        .where(F.col("reason_code").isin(*reasons))
+    )
+    return accounts.where("churn_flag").select("account_id", "account_name").join(last_words, "account_id")
+
+
 def winback_targets(
     accounts: DataFrame,
     subscriptions: DataFrame,
@@ -121,21 +133,8 @@ def winback_targets(
     per_reason: int = 100,
 ) -> DataFrame:
     """The churned accounts of highest total MRR whose latest cancellation had one of the reasons."""
-    latest_first = F.struct(-F.unix_date("churn_date"), "churn_event_id", F.isnull("reason_code"), "reason_code")
-    last_words = (
-        events.dropna(subset="churn_date")
-        .groupBy("account_id")
-        .agg(F.min_by("reason_code", latest_first).alias("reason_code"), F.max("churn_date").alias("churn_date"))
-        .where(F.col("reason_code").isin(*reasons))
-    )
     revenue = subscriptions.groupBy("account_id").agg(rounded(exact_sum("mrr_amount")).alias("total_mrr"))
-    targets = (
-        accounts.where("churn_flag")
-        .select("account_id", "account_name")
-        .join(last_words, "account_id")
-        .join(revenue, "account_id", "left")
-        .fillna(0, "total_mrr")
-    )
+    targets = lost_accounts(accounts, events, reasons).join(revenue, "account_id", "left").fillna(0, "total_mrr")
     # Spark applies a limit on the row number in every partition before the shuffle.
     by_value = Window.partitionBy("reason_code").orderBy(F.desc("total_mrr"), "account_id")
     return targets.withColumn("target_rank", F.row_number().over(by_value)).where(F.col("target_rank") <= per_reason)

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnloom.functions.billing import ever_pays
-from churnloom.functions.dates import last_full_month, month_end, month_label, month_number, quarter_label
+from churnloom.functions.dates import each_between, last_full_month, month_end, month_label, month_number, quarter_label
 from churnloom.functions.numeric import exact_sum, percent, rounded, total
 from churnloom.operators.attribution import feature_masks, usage_by_account
+from churnloom.operators.lifecycle import paying_spells
 from churnloom.operators.reshape import union_all
-from churnloom.operators.timeline import fill_gaps, level_changes, so_far
+from churnloom.operators.timeline import fill_gaps, in_order, level_changes, so_far
 
 # Running revenue is kept in whole millionths of a dollar, so an amount added and taken back leaves 0.
 _MICROS_PER_DOLLAR = 1_000_000
@@ -200,3 +201,60 @@ def renewals_due(subscriptions: DataFrame, tickets: DataFrame, as_of: date, days
         .agg(F.count_distinct("ticket_id").alias("recent_escalations"))
     )
     return due.join(escalations, "account_id", "left").fillna(0, "recent_escalations")
+
+
+def _renewals(subscriptions: DataFrame, as_of: date, days: int) -> DataFrame:
+    """Each anniversary of a spell that still ran ``days`` before it, and whether it ``is_kept`` as many days after."""
+    start, end, renewal = F.col("spell_start"), F.col("spell_end"), F.col("renewal")
+
+    def runs_on(day: Column) -> Column:
+        return end.isNull() | (end > day)
+
+    return (
+        paying_spells(subscriptions)
+        .withColumn("renewal_number", each_between(F.lit(1), as_of.year - F.year(start)))
+        .withColumn("renewal", F.add_months(start, 12 * F.col("renewal_number")))
+        .where(runs_on(renewal - days) & (renewal + days < as_of))
+        .select("account_id", "renewal", "renewal_number", runs_on(renewal + days).alias("is_kept"))
+    )
+
+
+def renewal_outcomes(accounts: DataFrame, subscriptions: DataFrame, as_of: date, days: int = 30) -> DataFrame:
+    """Per signup quarter: the spells of payment that came within ``days`` of an anniversary, and those that outlasted
+    it by as many, with the MRR on both days. ``has_annual`` tells whether an annual contract ran on the earlier day.
+
+    Anniversaries too recent to have had that many days are left out.
+    """
+    amounts = {
+        "micros": F.rint(F.col("mrr_amount") * _MICROS_PER_DOLLAR),
+        "annual": F.col("billing_frequency").eqNullSafe("annual").cast("int"),
+    }
+    start, end, renewal = F.col("start_date"), F.col("end_date"), F.col("renewal")
+    changes = level_changes(subscriptions, ["account_id"], start, end, amounts, "day", ever_pays())
+    either_side = F.explode(F.array(renewal - days, renewal + days))
+    readings = _renewals(subscriptions, as_of, days).withColumn("day", either_side)
+    # The default frame takes in all rows of the current day, so that day's changes count.
+    levels = {name: F.sum(name).over(in_order(["account_id"], "day")) for name in amounts}
+    outcomes = (
+        union_all([readings, changes])
+        .withColumns(levels)
+        .where(renewal.isNotNull())
+        .groupBy("account_id", "renewal", "renewal_number", "is_kept")
+        .agg(
+            (F.min_by("annual", "day") > 0).alias("has_annual"),
+            F.min_by("micros", "day").alias("before"),
+            F.max_by("micros", "day").alias("after"),
+        )
+    )
+    cohorts = accounts.select("account_id", quarter_label("signup_date").alias("signup_quarter")).dropna()
+    return (
+        outcomes.join(cohorts, "account_id")
+        .groupBy("signup_quarter", "renewal_number", "has_annual")
+        .agg(
+            F.count("*").alias("renewals"),
+            F.count_if("is_kept").alias("kept"),
+            percent(F.count_if("is_kept"), F.count("*")).alias("kept_pct"),
+            (_cents(total("before")) / 100).alias("mrr_before"),
+            (_cents(total(F.when(F.col("is_kept"), F.col("after")))) / 100).alias("mrr_after"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from churnloom.functions.numeric import exact_mean, exact_sum, ratio, rounded, total
@@ -73,6 +73,11 @@ def usage_totals(per_subscription: DataFrame, subscriptions: DataFrame) -> DataF
     )
 
 
+def engagement_score(highest: Column | Row, weights: Mapping[str, float] = ENGAGEMENT_WEIGHTS) -> Column:
+    """Each measure's points by its share of the field of the same name in ``highest``; null if one of those is 0."""
+    return rounded(sum(F.try_divide(measure, F.lit(highest[measure])) * points for measure, points in weights.items()))
+
+
 def with_engagement_score(totals: DataFrame, weights: Mapping[str, float] = ENGAGEMENT_WEIGHTS) -> DataFrame:
     """Score each account against the highest value of every weighted measure; null if a highest is 0.
 
@@ -80,8 +85,7 @@ def with_engagement_score(totals: DataFrame, weights: Mapping[str, float] = ENGA
     """
     totals = materialize(totals, "usage-totals")
     highest = totals.agg(*[F.max(measure).alias(measure) for measure in weights]).first()
-    score = sum(F.try_divide(measure, F.lit(highest[measure])) * points for measure, points in weights.items())
-    return totals.withColumn("engagement_score", rounded(score))
+    return totals.withColumn("engagement_score", engagement_score(highest, weights))
 
 
 def usage_rollup(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:

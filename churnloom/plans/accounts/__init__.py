@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnloom.functions.numeric import rounded
 from churnloom.jobs.cleaning import write_cleaned_tables
 from churnloom.jobs.features import FEATURE_INPUTS, run_features
-from churnloom.operators import attribution, cleaning, master, rollups
+from churnloom.operators import attribution, backtest, cleaning, master, rollups
 from churnloom.operators.master import Block
 from churnloom.plans.inputs import AS_OF, master_view, output_folder, standardized
 from churnloom.sources.inputs import read_table, read_tables
@@ -65,6 +65,12 @@ def high_risk_accounts(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     )
 
 
+def high_risk_backtest(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The high-risk rule replayed at every month end, and how often flagged and other accounts then cancelled."""
+    tables = standardized(spark, data_dir, "accounts", "subscriptions", "feature_usage", "churn_events")
+    return backtest.high_risk_backtest(*tables, as_of)
+
+
 def master_accounts(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, output_dir: str | None = None
 ) -> DataFrame:

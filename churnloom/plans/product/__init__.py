@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnloom.operators import bundles, product
+from churnloom.operators import bundles, product, roadmap
 from churnloom.plans.inputs import standardized
 
 
@@ -29,3 +29,15 @@ def feature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and four-weekly active accounts for every day, with the stickiness ratio."""
     return product.rolling_active_accounts(*standardized(spark, data_dir, "feature_usage", "subscriptions"))
+
+
+def feedback_feature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features that exit comments name, whether those accounts had used them, and their revenue."""
+    tables = standardized(spark, data_dir, "churn_events", "feature_usage", "subscriptions")
+    return roadmap.feedback_feature_gaps(*tables)
+
+
+def release_outreach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each churned account that left over features, the features released since it left."""
+    tables = standardized(spark, data_dir, "accounts", "subscriptions", "feature_usage", "churn_events")
+    return roadmap.release_outreach(*tables)

@@ -36,3 +36,8 @@ def referral_revenue_cohorts(spark: SparkSession, data_dir: str, as_of: date = A
 def renewals_due(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Accounts whose annual contracts renew within 90 days, with the revenue at stake and recent escalations."""
     return revenue.renewals_due(*standardized(spark, data_dir, "subscriptions", "support_tickets"), as_of)
+
+
+def renewal_outcomes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The accounts and MRR of each signup quarter that reached a twelve-month renewal, and that came through it."""
+    return revenue.renewal_outcomes(*standardized(spark, data_dir, "accounts", "subscriptions"), as_of)

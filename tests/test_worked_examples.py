@@ -457,3 +457,85 @@ def test_cohort_extremes_and_the_weakest_cohort(check):
     countries = [("US", 1, 1, 0, 100.0, 0.0), ("DE", 0, 1, 1, 0.0, 100.0)]
     expected = [("2024-02", *row, None, None, "By Country") for row in countries]
     check("weakest_cohort_segments", expected, "SegmentType = 'By Country'", accounts=accounts)
+
+
+def test_high_risk_backtest(check):
+    accounts = [account(key, signup_date="2024-01-01", plan_tier="basic") for key in "ABCD"]
+    subscriptions = [
+        # On November 30, A has a tenure of 91 days and B of 92.
+        *[term("A", "2024-08-31", "2025-06-01", subscription_id="A"), term("B", "2024-08-30", mrr=20.0)],
+        *[term("C", "2024-11-01", mrr=40.0, subscription_id="C"), term("D", "2024-11-30", mrr=80.0)],
+        *[term("D", "2024-12-01", subscription_id="later"), term("X", "2023-01-01", "2023-02-01", subscription_id="X")],
+    ]
+    usage = [
+        *[use("X", "2023-01-05", feature, usage_count=25) for feature in ("chat", "mail", "docs", "maps")],
+        *[use("A", "2024-11-30", usage_count=24), use("A", "2024-12-01", usage_count=900), use("A", usage_count=900)],
+        *[use("C", "2024-10-01", usage_count=25), use("later", "2024-11-01", usage_count=900)],
+    ]
+    events = [cancel("A", "2025-02-28"), cancel("A", "2024-12-01")]
+    events += [cancel("B", "2025-03-01"), cancel("C", "2024-11-30")]
+    check(
+        "high_risk_backtest",
+        [("2024-11-30", 1, 2, 90.0, 1, 50.0), ("2024-11-30", 0, 2, 60.0, 0, 0.0)],
+        "month_end >= '2024-11-30'",
+        accounts=accounts,
+        subscriptions=subscriptions,
+        feature_usage=usage,
+        churn_events=events,
+    )
+
+
+def test_renewal_outcomes(check):
+    subscriptions = [
+        # The renewal of 2024-03-01 is read on January 31 and on March 31.
+        *[term("A", "2023-03-01", "2024-03-01", billing_frequency="Annual"), term("A", "2024-03-01", None, 15.0)],
+        *[term("B", "2023-03-01", "2024-03-31", 20.0), term("C", "2023-03-01", "2024-01-31")],
+        *[term("D", "2023-01-29", None, 40.0), term("E", "2024-01-30"), term("unknown", "2023-03-01")],
+        term("F", "2020-02-29", "2021-03-31", 80.0),
+    ]
+    expected = [
+        ("2023Q1", 1, True, 1, 1, 100.0, 10.0, 15.0),
+        ("2023Q1", 1, False, 3, 2, 200 / 3, 140.0, 120.0),
+        ("2023Q1", 2, False, 1, 1, 100.0, 40.0, 40.0),
+    ]
+    accounts = [account(key, signup_date="2023-01-01") for key in "ABCDEF"]
+    check("renewal_outcomes", expected, accounts=accounts, subscriptions=subscriptions)
+
+
+def test_feedback_feature_gaps(check):
+    events = [
+        *[cancel("A", "2024-05-01", "Features", feedback_text="Task Board! The task-board, and chat.")] * 2,
+        cancel("B", "2024-04-30", "features", feedback_text="task\nboard"),
+        cancel("B", "2024-06-01", "features", feedback_text="task boards, chat2"),
+        *[cancel("unknown", feedback_text="CHAT"), cancel("A", "2024-05-01", "budget")],
+    ]
+    usage = [use(owner, "2024-05-01", "Task_Board") for owner in "AB"]
+    usage += [use("A"), use("A", feature="feedback"), use("A", feature="--")]
+    check(
+        "feedback_feature_gaps",
+        [
+            ("task_board", "features", 3, 2, 1, 20.0),
+            ("chat", "features", 2, 1, 0, 10.0),
+            ("chat", "(none)", 1, 1, 0, 0.0),
+        ],
+        churn_events=events,
+        feature_usage=usage,
+        subscriptions=owned_by("AB"),
+    )
+
+
+def test_release_outreach(check):
+    usage = [use("A", day("2024-01-01", later), is_beta_feature=True) for later in (0, 0, 1, 2)]
+    usage += [use("A", "2024-01-03", is_beta_feature=False), use("A", "2024-01-04")]
+    usage += [use("unknown", "2024-01-05", is_beta_feature=False)]
+    usage += [use("A", "2024-02-01", "mail", is_beta_feature=True)]
+    usage += [use("A", "2024-02-01", "docs", is_beta_feature=False)]
+    events = [cancel(owner, f"2024-01-0{when}", "Features") for owner, when in zip("ABCDE", "24511", strict=True)]
+    check(
+        "release_outreach",
+        [("A", None, "2024-01-02", "chat", "2024-01-05", 2), ("B", None, "2024-01-04", "chat", "2024-01-05", 0)],
+        accounts=[account(key, churn_flag=key != "E") for key in "ABCDE"],
+        subscriptions=owned_by("A"),
+        feature_usage=usage,
+        churn_events=[*events, cancel("D", "2024-01-02", "budget")],
+    )
