@@ -25,6 +25,8 @@ NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 
 # The components that one side of a tile, and the sample behind the forest, may hold: 8 MB each.
 _BLOCK_VALUES = 2**20
+# A sample is drawn at an estimated rate, so it is drawn generously and then cut to size.
+_DRAWN_PER_KEPT, _SPARE_DRAWS = 1.2, 100
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -39,12 +41,18 @@ def _squared_norm() -> Column:
 def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
     finite = rows.dropna().where(_squared_norm().between(np.finfo(float).tiny, np.finfo(float).max))
+    # Looking at the ids alone usually spares a shuffle of all vectors.
+    if rows.groupBy("id").count().where(F.col("count") > 1).isEmpty():
+        return finite
     return finite.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def _sample(rows: DataFrame, size: int) -> np.ndarray:
-    """At most ``size`` distinct vectors, chosen by hash."""
-    return _matrix(rows.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(size).toArrow()["vector"])
+    """At most ``size`` distinct vectors, those with the least hashes. Only a few more than that leave the scan."""
+    draw = F.xxhash64("vector") / 2.0**64 + 0.5
+    distinct = rows.agg(F.approx_count_distinct(draw, rsd=0.03)).first()[0]
+    drawn = rows.where(draw <= (_DRAWN_PER_KEPT * size + _SPARE_DRAWS) / distinct).select("vector").distinct()
+    return _matrix(drawn.orderBy(draw).limit(size).toArrow()["vector"])
 
 
 def _rerank(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:

@@ -70,6 +70,12 @@ def test_visiting_every_leaf_in_small_tiles_is_exact_with_ties_and_a_common_vect
     assert_same_rows(search(spark, vectors, probes=10**6, trees=2), brute_force(vectors))
 
 
+def test_the_sample_is_full_and_distinct_when_most_rows_are_one_vector(spark):
+    rows = spark.range(20_000).select(F.array(F.least("id", F.lit(2000)).cast("float")).alias("vector"))
+    least_hashes = rows.distinct().orderBy(F.xxhash64("vector")).take(300)
+    assert neighbours._sample(rows, 300).tolist() == [row.vector for row in least_hashes]
+
+
 def test_a_query_that_finds_too_few_searches_on(spark):
     vectors = dict(enumerate(np.random.default_rng(3).normal(size=(100, 6))))
     assert len(search(spark, vectors, probes=2, leaf_size=2)) == 5 * 20
