@@ -18,33 +18,49 @@ BLOCKS = CONTAINERS | LISTS | ITEMS | HEADINGS | frozenset(
     nav header footer aside menu dialog""".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-FURNITURE_TAGS = frozenset("nav header footer aside menu dialog form button select label svg video audio".split())
+FURNITURE_TAGS = frozenset(
+    "nav header footer aside menu dialog form button select label svg video audio iframe".split()
+)
 
 # Words in a class, id or role that mark the furniture around an article, and the article itself.
 FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar header masthead
     footer contentinfo sidebar aside complementary widget related recommended ad ads advert adverts advertisement
     sponsor sponsored promo banner cookie cookies consent gdpr notice alert popup modal dialog overlay newsletter
-    subscribe signup login search share sharing social comment comments reply replies disqus copyright""".split()
+    subscribe signup login search share sharing social comment comments reply replies disqus copyright
+    topnav subnav sidenav advertising adsense adsbygoogle sharebar commentlist""".split()
 )
 CONTENT_WORDS = frozenset("article main content post entry story".split())
+# Words that mark furniture only as a whole name: "side" does, "side-effects" does not.
+FURNITURE_NAMES = frozenset("side rail foot crumbs respond".split())
+
+# Headings that open a box of furniture, whatever its name.
+_FURNITURE_HEADING = re.compile(
+    r"(?:(?:\d+ |no |readers?'? )?comments?|\d+ (?:responses?|reply|replies)|(?:leave|add|post) a (?:comment|reply)"
+    r"|(?:related|recent|popular) (?:articles|posts|stories)|advertisement|sponsored|share this)(?: ?\(\d+\))?:?",
+    re.I,
+)
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    r"|(script|style|title|textarea|noscript|template|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)"
+    r"|(script|style|title|textarea|noscript|template)(?=[\s>]).*?(?:</\1\s*>|\Z)"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?"
     r"|[!?][^>]*+>?)",
     re.I | re.S | re.A,
 )
 _ATTRIBUTE = re.compile(r"""([\w:-]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_STATE_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
+_STATE_CLASS = re.compile(r"^(?:has|with|no|is|tag|category)-|-(?:open|closed|enabled|disabled)$")
 _NAMING_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NUMBERED = re.compile(r"[^\W_]*\d[^\W_]*")
 
 _OUTWARD_DECAY = 0.7
+# What a container's score is multiplied by for a headline anywhere in it, and again for one that is its own.
+_HEADLINE_BONUS, _OWN_HEADLINE_BONUS = 1.5, 2.0
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.75
+# A heading of more text runs than this is no mere label, or was never closed.
+_HEADING_RUNS = 8
 
 
 @dataclass(slots=True, eq=False)
@@ -61,8 +77,12 @@ class Element:
     in_article: bool = False
     suspect: bool = False
     dropped: bool = False
+    in_furniture: bool = False
+    has_content: bool = False
     has_headline: bool = False
+    owns_headline: bool = False
     prose: int = 0
+    heading_prose: int = 0
     linked: int = 0
     links: int = 0
     score: float = 0.0
@@ -75,11 +95,11 @@ class Element:
         generated suffixes, and classes that tell of a state or a topic.
         """
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
-        classes = [name for name in attributes.get("class", "").split() if not name.startswith(_STATE_PREFIXES)]
+        classes = [name for name in attributes.get("class", "").split() if not _STATE_CLASS.search(name)]
         own_id = attributes.get("id", "").split()
         naming = " ".join([*classes, *own_id, attributes.get("role", "")])
         words = set(map(str.lower, _NAMING_WORD.findall(naming))) - ({"header"} if self.in_article else set())
-        if words & FURNITURE_WORDS:
+        if words & FURNITURE_WORDS or not FURNITURE_NAMES.isdisjoint(naming.lower().split()):
             self.suspect = True
         elif words & CONTENT_WORDS:
             self.bonus = max(self.bonus, 1.3)
@@ -88,6 +108,15 @@ class Element:
         self.named |= bool(classes or own_id)
         return ".".join([self.tag, *sorted({_NUMBERED.sub("#", name[:64].lower()) for name in classes or own_id})])
 
+    def merit(self) -> float:
+        """The score as a candidate for the article.
+
+        A container whose own headline stands over its prose is preferred to a wrapper that adds other columns.
+        """
+        is_story = self.owns_headline and self.prose > self.heading_prose and self.parent and not self.parent.in_article
+        headline = (_HEADLINE_BONUS if self.has_headline else 1) * (_OWN_HEADLINE_BONUS if is_story else 1)
+        return self.score * self.bonus * headline
+
 
 class Page:
     """A page's text runs and elements. ``containers`` are those elements that could hold its article."""
@@ -96,6 +125,7 @@ class Page:
         body = Element("body")
         self.elements, self._open, self._open_tags = [body], [body], Counter()
         self.runs: list[tuple[Element, str] | None] = []
+        self._article_has_begun = False
         position = 0
         for markup in _MARKUP.finditer(html):
             self._add_text(html[position : markup.start()])
@@ -132,7 +162,7 @@ class Page:
             self.runs.append(None)
         elif tag == "a":
             self._close("a")
-        if tag in VOID or tag not in BLOCKS and attribute_text.endswith(('"/', " /")):
+        if tag in VOID or tag not in BLOCKS and attribute_text[-2:] in ("/", " /", '"/', "'/"):
             return
 
         parent = self._open[-1]
@@ -141,13 +171,17 @@ class Page:
         if tag in ("article", "main"):
             element.named, element.bonus = True, 2.0 if tag == "article" else 1.5
         element.has_headline = tag in ("h1", "main")
+        element.owns_headline = tag == "h1"
+        self._article_has_begun |= tag == "h1" and element.in_article
         element.links = int(tag == "a")
-        element.suspect = tag == "form"
+        # HTML marks up the comments on an article as articles inside it.
+        element.suspect = tag == "form" or tag == "article" and parent.in_article and self._article_has_begun
         element.dropped = tag in FURNITURE_TAGS and tag != "form" and not (tag == "header" and element.in_article)
         step = element.describe(attribute_text) if attribute_text else tag
         if tag in HEADINGS or self._open_tags.get("pre") or self._open_tags.get("code"):
             # Names such as "related-work" on a heading, or "comment" in highlighted code, describe content.
             element.suspect = False
+        element.in_furniture = parent.in_furniture or element.suspect or element.dropped
         if tag in BLOCKS:
             element.path = xxh3_64_intdigest(step.encode(), parent.path) >> 1
         self.elements.append(element)
@@ -170,29 +204,46 @@ class Page:
             if element.tag == tag:
                 break
 
+    def _opens_furniture(self, heading: Element) -> bool:
+        """Whether a heading such as "3 comments" is the first text of its parent."""
+        if heading.tag == "h1" or heading.last - heading.first > _HEADING_RUNS:
+            return False
+        before = (self.runs[place] for place in range(heading.first - 1, heading.parent.first - 1, -1))
+        announces = _FURNITURE_HEADING.fullmatch(" ".join(self._blocks(heading)))
+        return bool(announces) and not any(run and run[1].strip() for run in before)
+
     def _score(self) -> None:
         """Drop the furniture, and credit each container with the prose in it, less so the deeper that lies.
 
-        An element that is only suspect by its name stays if it wraps the headline and most of the prose.
+        An element that is only suspect stays if it wraps the headline and more prose than lies outside all
+        furniture: forms and layout classes such as "content-sidebar" may enclose the whole article.
         """
-        all_prose = sum(element.prose for element in self.elements)
+        plain_prose = sum(element.prose for element in self.elements if not element.in_furniture)
         for own in reversed(self.elements[1:]):
+            if own.tag in HEADINGS:
+                own.heading_prose = own.prose
+                own.parent.suspect |= self._opens_furniture(own)
             is_menu = own.links >= _MENU_LINKS and own.linked > _MENU_LINK_SHARE * (own.linked + own.prose)
             if own.suspect or is_menu and (own.tag in CONTAINERS or own.tag in LISTS):
-                own.dropped |= not (own.has_headline and 2 * own.prose > all_prose)
+                outside = plain_prose - (0 if own.in_furniture else own.prose)
+                wraps_article = own.has_headline or own.tag == "form" and own.has_content
+                own.dropped |= not (wraps_article and own.prose - own.heading_prose > outside)
             if not own.dropped:
                 parent = own.parent
                 parent.prose += own.prose
+                parent.heading_prose += own.heading_prose
                 parent.linked += own.linked
                 parent.links += own.links
+                parent.has_content |= own.has_content or own.bonus > 1
                 parent.has_headline |= own.has_headline
+                parent.owns_headline |= own.owns_headline and own.tag not in CONTAINERS
                 parent.score += own.score * (_OUTWARD_DECAY if own.tag in CONTAINERS and not parent.in_article else 1)
         for own in self.elements[1:]:
             own.dropped |= own.parent.dropped
 
     @staticmethod
     def _best(containers: Iterable[Element]) -> Element | None:
-        return max(containers, key=lambda own: own.score * own.bonus * (1.5 if own.has_headline else 1), default=None)
+        return max(containers, key=Element.merit, default=None)
 
     def best_path(self) -> int | None:
         """The hashed path of the highest-scoring container, the outermost or first on a tie; none without prose."""

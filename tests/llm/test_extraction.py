@@ -48,6 +48,47 @@ def test_one_page_alone(markup, text):
     assert Page(markup).text_at(None) == text
 
 
+STORY = "<p>The first paragraph says a few things.</p><p>The second one is a little longer than the first.</p>"
+STORY_TEXT = "T\nThe first paragraph says a few things.\nThe second one is a little longer than the first."
+
+# Made up for the test: layouts around one story, with a short and a long text that are not part of it.
+LAYOUTS = {
+    "form around the page": '<form><div><h1>T</h1>{story}</div><div class="comments">{long}</div></form>',
+    "form without a headline": '<form><div class="story"><h2>T</h2>{story}</div></form>',
+    "layout class": '<div class="content-sidebar"><article><h1>T</h1>{story}</article><aside>{long}</aside></div>Top',
+    "state class": '<article class="post comments-open"><h2>T</h2>{story}</article><footer>{long}</footer>',
+    "comments by heading": "<main><h1>T</h1>{story}<section> <h3>Comments (<b>3</b>)</h3><p>{long}</section></main>",
+    "comments as articles": "<article><h1>T</h1>{story}<section><article>{long}</article></section></article>",
+    "article in an article": "<article><article><h1>T</h1>{story}</article></article>",
+    "unnamed column": '<div class="w"><div class="kq"><h1>T</h1>{story}</div><div class="zz">{short}</div></div>',
+    "layout table": "<table><tr><td><a href=a>A</a> <a href=b>B</a><td><h1>T</h1>{story}<td>{short}</table>",
+    "headline above the body": '<div class="w"><h1>T</h1><div class="entry-content">{story}</div></div>',
+    "site name as headline": '<div><div><h1>Site</h1></div><div class="post"><h2>T</h2>{story}</div></div>',
+    "self-closed tags": "<article><h1>T</h1><svg/><iframe src='x'/>{story}<iframe>{short}</iframe></article>",
+    "joined and short names": '<main><h1>T</h1>{story}<ol class="commentlist"><li>{long}</ol><p id="foot">{short}',
+    "a name that only begins alike": '<article><h1>T</h1><section id="side-effects">{story}</section></article>',
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_story_is_found_whole_and_alone(layout):
+    markup = LAYOUTS[layout].format(story=STORY, short="Something else. " * 6, long="A remark by a reader. " * 30)
+    assert Page(markup).text_at(None) == STORY_TEXT
+
+
+def test_a_heading_within_the_article_drops_nothing():
+    assert Page("<div><p>On syntax<h2>Comments</h2><p>Use #</div>").text_at(None) == "On syntax\nComments\nUse #"
+
+
+def test_a_page_of_furniture_alone_is_empty():
+    markup = '<div class="header"><h1>Site</h1></div><div><h2>No comments</h2>Be first</div><form>Sign up</form>'
+    assert Page(markup).text_at(None) == ""
+
+
+def test_unclosed_headings_take_linear_time():
+    assert Page("<h2>a" * 30_000).text_at(None) == "\n".join("a" * 30_000)
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <tr> <td> <b> </b> < > <!-- \" & x".split())))
 def test_any_markup_gives_trimmed_blocks(parts):
