@@ -47,6 +47,19 @@ def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     return finite.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def _without_surplus_copies(rows: DataFrame, keep: int) -> DataFrame:
+    """The rows, stored, with only the ``keep`` smallest ids of equal vectors. Only such common vectors are shuffled."""
+    stored = materialize(rows.withColumn("digest", F.xxhash64("vector")), "vectors")
+    common = stored.groupBy("digest").count().where(F.col("count") > keep)
+    if common.isEmpty():
+        return stored.select(rows.columns)
+    marked = with_group_facts(stored, materialize(common, "common"), "digest", how="left", spread_by=["id"])
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    first = marked.where(F.isnotnull("count")).withColumn("copy", copy).where(F.col("copy") <= keep)
+    rare = marked.where(F.isnull("count"))
+    return materialize(rare.select(rows.columns).union(first.select(rows.columns)), "vectors")
+
+
 def _sample(rows: DataFrame, size: int) -> np.ndarray:
     """At most ``size`` distinct vectors, those with the least hashes. Only a few more than that leave the scan."""
     draw = F.xxhash64("vector") / 2.0**64 + 0.5
@@ -103,8 +116,7 @@ class VectorIndex:
     @classmethod
     def build(cls, rows: DataFrame, k: int, trees: int, leaf_size: int, seed: int) -> "VectorIndex | None":
         # Ties go to the smaller id, so the first k + 1 of equal vectors, one being the query, stand for them all.
-        copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-        needed = materialize(rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"), "vectors")
+        needed = _without_surplus_copies(rows, k + 1)
         by_dimension = needed.groupBy(F.size("vector").alias("dimension"))
         shapes = by_dimension.agg(F.count("*").alias("size"), F.sqrt(F.max(_squared_norm())).alias("radius"))
         shape = shapes.orderBy(F.desc("size"), "dimension").first()
