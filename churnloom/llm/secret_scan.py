@@ -49,7 +49,11 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _SHORTEST_VALUE = 8
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_PLAIN_WORDS = re.compile(r"(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)?(?:[+/_=-]|$))++")
+_QUOTED_PASSWORD = re.compile(
+    r"""(?:password|passwd|passphrase|pwd|secret|secret_?key)["']? *+(?:=>|[:=]) *+["']([!#-&(-~]{16,}+)["']""",
+    re.I | re.A,
+)
+_PLAIN_WORDS = re.compile(r"(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)?(?:[^A-Za-z0-9]|$))++")
 _CUE = re.compile("|".join(map(re.escape, CUES)), re.I | re.A)
 _URL_USER = re.compile(r"://[^\s/:@]*:$")
 _CUE_REACH = 48
@@ -87,6 +91,12 @@ def learn_identifiers(docs: DataFrame, text: str = "text", words: int = 2000) ->
     return _dictionary([*(row.word for row in reversed(commonest)), *COMMON_WORDS])
 
 
+def _candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Where a secret could stand: first the quoted passwords, which may hold any symbol, then runs of key letters."""
+    yield from (match.span(1) for match in _QUOTED_PASSWORD.finditer(text))
+    yield from (match.span() for match in _CANDIDATE.finditer(text))
+
+
 class _Scanner:
     def __init__(self, identifiers: bytes | None, min_novelty: float):
         self.identifiers = identifiers or _dictionary(COMMON_WORDS)
@@ -116,15 +126,14 @@ class _Scanner:
         for span in known:
             covered[span.start : span.end] = b"\1" * (span.end - span.start)
         last_end = None
-        for match in _CANDIDATE.finditer(text):
-            start, end = match.span()
-            if covered.find(0, start, end) < 0 or _PLAIN_WORDS.fullmatch(match[0]):
+        for start, end in _candidates(text):
+            if covered.find(0, start, end) < 0 or _PLAIN_WORDS.fullmatch(text, start, end):
                 continue
             lead = max(0, start - _CUE_REACH)
-            continues_key = last_end is not None and start - last_end <= 2 and text[start - 1] == "\n"
+            continues_key = last_end is not None and 0 < start - last_end <= 2 and text[start - 1] == "\n"
             sensitive = _CUE.search(text, lead, start) or _CUE.match(text, start) or _URL_USER.search(text, lead, start)
             if (sensitive or continues_key) and self.novelty(text, start, end) >= self.min_novelty:
-                last_end = end
+                covered[start:end], last_end = b"\1" * (end - start), end
                 yield Span("novel", start, end)
 
     def spans(self, text: str) -> list[Span]:
@@ -157,7 +166,7 @@ def find_secrets(
     - ``hex``: 32 or more lower-case hexadecimal digits;
     - ``novel``: any other string of 16 or more characters, plain words apart, that costs ``min_novelty`` of the
       bytes that a random one would, and that follows one of the ``CUES``, is the password of a URL or continues
-      such a finding on the next line.
+      such a finding on the next line. A quoted value of a password or secret is measured whole, symbols included.
 
     Findings of different kinds may overlap. Null and empty texts have none, and repeated rows stay.
     ``identifiers`` comes from :func:`learn_identifiers`; without it, only ``COMMON_WORDS`` are known.

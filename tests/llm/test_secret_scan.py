@@ -69,6 +69,19 @@ def test_random_strings_in_a_sensitive_context_are_novel(spark, line):
     assert found == [[("novel", key)] * line.count("{0}") for key in keys]
 
 
+def test_a_quoted_password_with_symbols_is_redacted_whole(spark):
+    lines = ['DB_PWD = "{0}"', "password: '{0}'", '{{"secret_key":"{0}"}}']
+    keys = [f"{made_up_key(seed, 9)}#!{made_up_key(seed + 9, 4 * seed)}$%7q" for seed in range(1, 7)]
+    texts = [line.format(key) for line in lines for key in keys]
+    redacted = values(redact_secrets(documents(spark, enumerate(texts))), "text")
+    assert redacted == [line.format("[REDACTED]") for line in lines for _ in keys]
+
+
+def test_quoted_references_to_a_password_are_no_secrets(spark):
+    references = ["${DB_PASSWORD_MAIN}", "{{vault.databasePassword}}", "<your-password-here>", "*" * 20]
+    assert found_in(spark, [f'password = "{reference}"' for reference in references]) == [[]] * len(references)
+
+
 def test_every_line_of_a_key_block_is_found(spark):
     lines = [made_up_key(seed, 64) for seed in range(12)]
     (found,) = found_in(spark, ["\n".join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----"])])
