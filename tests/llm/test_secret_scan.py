@@ -36,7 +36,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 32),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in rules
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -60,6 +60,19 @@ def test_pattern_findings_equal_plain_matching(spark, tmp_path):
     assert all(sum(row[f"n_{kind}"] for row in rows) > 20 for kind in ("assign", "access", "hex"))
 
 
+def test_an_assignment_is_found_from_its_keyword_and_only_its_value_is_redacted(spark):
+    # The credentials are made up for the test.
+    digest = "0123456789abcdef" * 2
+    texts = ["🙂 DB_Password : 'hunter22'", f'token = "{digest}"', "password=1234567"]
+    assert found_in(spark, texts) == [
+        [("assign", "Password : 'hunter22")],
+        [("assign", f'token = "{digest}'), ("hex", digest)],
+        [],
+    ]
+    redacted = values(redact_secrets(documents(spark, enumerate(texts))), "text")
+    assert redacted == ["🙂 DB_Password : '[REDACTED]'", 'token = "[REDACTED]"', "password=1234567"]
+
+
 @pytest.mark.parametrize(
     "line", ["Authorization: Bearer {0}", "signing_key => '{0}'", "db://app:{0}@host", "key {0}, again key {0}"]
 )
