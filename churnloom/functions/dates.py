@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from churnloom.functions.text import first_match, strip
+from churnloom.functions.text import first_match, strip_to_null
 
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -25,7 +25,7 @@ def parse_timestamp(text: Column) -> Column:
 def parse_exactly(text: Column, pattern: str) -> Column:
     """Read a zoneless time, padded or not, in one pattern such as ``MM/dd/yyyy HH:mm:ss``. Anything else is null."""
     # It is read as UTC, since the session's zone may skip that hour for summer time.
-    instant = F.try_to_timestamp(F.concat(strip(text), F.lit(" Z")), F.lit(f"{pattern} X"))
+    instant = F.try_to_timestamp(F.concat(strip_to_null(text), F.lit(" Z")), F.lit(f"{pattern} X"))
     moment = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH).cast("timestamp_ntz"))
     return F.when(F.year(moment).between(date.min.year, date.max.year), moment)
 

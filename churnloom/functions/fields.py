@@ -37,7 +37,7 @@ _DECIMAL = r"^([+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\z"
 TYPE_PATTERNS = {"boolean": _FLAG, "bigint": _INTEGER, "double": _DECIMAL}
 
 # Tools without nullable integers export 4 as 4.0, so a declared integer column accepts that too.
-_READ_PATTERNS = TYPE_PATTERNS | {"bigint": r"^([+-]?[0-9]+)(?:\.0+)?\z"}
+_WHOLE_NUMBER = r"^([+-]?[0-9]+)(?:\.0+)?\z"
 
 
 def missing_to_null(field: Column) -> Column:
@@ -45,10 +45,26 @@ def missing_to_null(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
+def _flag_text(field: Column) -> Column:
+    return F.when(F.lower(field).isin("true", "false"), field)
+
+
+def _integer_text(field: Column) -> Column:
+    # Nearly all values are digits alone, and seeing that costs far less than matching a pattern.
+    is_digits = (field != "") & (F.ltrim(field, F.lit("0123456789")) == "")
+    return F.when(is_digits, field).otherwise(first_match(field, _WHOLE_NUMBER))
+
+
+def _decimal_text(field: Column) -> Column:
+    return F.when(field.rlike(_DECIMAL), field)
+
+
+_FITTING_TEXT = {"boolean": _flag_text, "bigint": _integer_text, "double": _decimal_text}
+
+
 def read_field(field: Column, data_type: DataType) -> Column:
     """The field as its declared type; null if it is missing or does not fit. Nothing is stripped."""
-    pattern = _READ_PATTERNS.get(data_type.simpleString())
-    return (first_match(field, pattern) if pattern else missing_to_null(field)).try_cast(data_type)
+    return _FITTING_TEXT.get(data_type.simpleString(), missing_to_null)(field).try_cast(data_type)
 
 
 def fits_type(field: Column, type_name: str) -> Column:

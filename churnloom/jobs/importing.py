@@ -1,11 +1,11 @@
 """The import job: a folder of CSV exports in, the cleaned tables and the master table out."""
 
-from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from churnloom.functions.dates import month_label
 from churnloom.functions.text import strip_to_null
@@ -15,26 +15,38 @@ from churnloom.jobs.loading import quarantine_name, read_export_files
 from churnloom.operators.cleaning import parsed_dates
 from churnloom.operators.reshape import stack_labelled, union_all
 from churnloom.schemas import SOURCE_TABLES
-from churnloom.sources.exports import loaded_rows, rejected_records
+from churnloom.sources.exports import loaded_rows, rejected_records, with_typed_fields
 from churnloom.sources.outputs import OutputFolder
 
+_FAULTS = "date_faults"
 
-def _date_periods(loaded: DataFrame, dates: Mapping[str, Column], stored: DataFrame) -> DataFrame:
-    """Per date column: the stored rows of each month, and the loaded ones that had no date or no readable one."""
 
-    def fault(name: str) -> Column:
-        is_blank = strip_to_null(F.col(name)).isNull()
-        return F.when(is_blank, "missing").when(dates[name].isNull(), "unreadable").alias(name)
+def _parsed(records: DataFrame, schema: StructType, date_format: str | None, time_format: str | None) -> DataFrame:
+    """Records with typed fields and parsed dates, and with a struct that says of each null date why it is null."""
+    dates = parsed_dates(schema.names, date_format, time_format)
+    is_blank = {f"{name}_is_blank": strip_to_null(F.col(name)).isNull() for name in dates}
+    faults = [
+        F.when(F.col(blank), "missing").when(F.isnull(name), "unreadable").alias(name)
+        for name, blank in zip(dates, is_blank, strict=True)
+    ]
+    parsed = with_typed_fields(records, schema).withColumns(is_blank | dates)
+    return parsed.withColumn(_FAULTS, F.struct(*faults)).drop(*is_blank)
+
 
-    moments = stored.select([F.col(name).cast("timestamp_ntz") for name in dates])
-    dated = moments.unpivot([], None, "column_name", "moment").withColumn("period", month_label(F.to_date("moment")))
-    faulty = loaded.select(*map(fault, dates)).unpivot([], None, "column_name", "period")
-    return (
-        union_all([dated, faulty])
-        .dropna(subset="period")
-        .groupBy("column_name", "period")
-        .agg(F.count("*").alias("row_count"), F.min("moment").alias("earliest"), F.max("moment").alias("latest"))
+def _date_periods(faults: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per date column: the stored rows of each month, and the loaded ones that had no date or no readable one."""
+    row_count = F.count("*").alias("row_count")
+    extremes = {"earliest": F.min("moment"), "latest": F.max("moment")}
+    # Months are named after the grouping, since formatting a date costs more than all else that is done to a row.
+    dated = (
+        stored.unpivot([], faults.columns, "column_name", "moment")
+        .groupBy("column_name", F.trunc(F.to_date("moment"), "month").alias("period"))
+        .agg(row_count, *(moment.cast("timestamp_ntz").alias(name) for name, moment in extremes.items()))
+        .withColumn("period", month_label("period"))
+        .where(F.isnotnull("earliest"))
     )
+    faulty = faults.unpivot([], None, "column_name", "period").dropna().groupBy("column_name", "period").agg(row_count)
+    return union_all([dated, faulty])
 
 
 def run_import(
@@ -51,14 +63,17 @@ def run_import(
     nulls, so the result accounts for every date: per table, column and ``period`` (a month, ``missing`` or
     ``unreadable``), its rows and their earliest and latest value.
     """
-    records = read_export_files(output.spark, folder, multiline=multiline)
+    parse = partial(_parsed, date_format=date_format, time_format=time_format)
+    records = read_export_files(output.spark, folder, multiline=multiline, parse=parse)
     output.build_all(
-        {quarantine_name(table): partial(rejected_records, records[table], own) for table, own in SOURCE_TABLES.items()}
+        {
+            quarantine_name(table): partial(rejected_records, rows.drop(_FAULTS), SOURCE_TABLES[table])
+            for table, rows in records.items()
+        }
     )
-    loaded = {table: loaded_rows(rows, SOURCE_TABLES[table]) for table, rows in records.items()}
-    dates = {table: parsed_dates(rows.columns, date_format, time_format) for table, rows in loaded.items()}
-    raw = {table: rows.withColumns(dates[table]) for table, rows in loaded.items()}
-    cleaned = write_cleaned_tables(raw, output, as_of)
+    loaded = {table: loaded_rows(rows, SOURCE_TABLES[table], _FAULTS) for table, rows in records.items()}
+    cleaned = write_cleaned_tables({table: rows.drop(_FAULTS) for table, rows in loaded.items()}, output, as_of)
     run_features(output, output, as_of)
-    periods = {table: _date_periods(rows, dates[table], cleaned[f"{table}_clean"]) for table, rows in loaded.items()}
+    faults = {table: rows.select(f"{_FAULTS}.*") for table, rows in loaded.items()}
+    periods = {table: _date_periods(rows, cleaned[f"{table}_clean"]) for table, rows in faults.items()}
     return stack_labelled(periods, "table_name")

@@ -17,7 +17,11 @@ from churnloom.sources.outputs import OutputFolder
 
 
 def read_export_files(
-    spark: SparkSession, folder: str, tables: Iterable[str] = tuple(SOURCE_TABLES), multiline: bool = True
+    spark: SparkSession,
+    folder: str,
+    tables: Iterable[str] = tuple(SOURCE_TABLES),
+    multiline: bool = True,
+    parse: exports.FieldParser | None = None,
 ) -> dict[str, DataFrame]:
     """The records of each source table, from headed CSV files whose names may have a prefix and a number or date.
 
@@ -32,7 +36,7 @@ def read_export_files(
         paths = export_paths(spark, folder, table)
         if not paths:
             raise InputError(f"There is no CSV export of {table} in {folder}")
-        readers[table] = partial(exports.records_from_files, spark, paths, SOURCE_TABLES[table], multiline)
+        readers[table] = partial(exports.records_from_files, spark, paths, SOURCE_TABLES[table], multiline, parse)
     return dict(zip(readers, run_together(spark, readers.values()), strict=True))
 
 

@@ -27,6 +27,9 @@ _FIELD = r',((?:"[^"]*+")++(?![^,])|[^,]*+)'
 # The line break that ends an empty line.
 _EMPTY_LINE = r"(?<=\n)[\r\n]|(?<=\r)\r"
 
+# A row-by-row step that is given records and their table's schema, and turns text fields into typed values.
+FieldParser = Callable[[DataFrame, StructType], DataFrame]
+
 
 def _as_text(names: Sequence[str]) -> StructType:
     return schema_of(**dict.fromkeys(names, TEXT))
@@ -84,21 +87,31 @@ def _read_fields(spark: SparkSession, paths: list[str], names: Sequence[str], **
     return records.withColumns({"csv_text": text, "field_count": F.array_size(_split(text))})
 
 
+def _empty_lines(record: Column) -> Column:
+    """The number of empty lines inside a record. Only the few records with a line break are searched."""
+    has_line_break = record.contains("\n") | record.contains("\r")
+    return F.when(has_line_break, F.regexp_count(record, F.lit(_EMPTY_LINE))).otherwise(0)
+
+
 def records_from_files(
-    spark: SparkSession, paths: list[str], schema: StructType, multiline: bool = True
+    spark: SparkSession, paths: list[str], schema: StructType, multiline: bool = True, parse: FieldParser | None = None
 ) -> DataFrame:
     """The records in headed CSV files that have the table's column order. An empty line is a skipped record.
 
     A file whose fields may hold line breaks has to be read by one task. Pass ``multiline=False`` for
     large files without them, which Spark can then split. Where lines end in CRLF, a CRLF in a field is read as LF.
+    ``parse`` runs before the records are stored, and so only once however often they are read afterwards.
     """
     status = _status(F.col(schema.names[0]) == schema.names[0], len(schema))
-    read = _read_fields(spark, paths, schema.names, multiLine=multiline)
-    records = materialize(read.withColumns({"file_name": F.col("_metadata.file_name"), "status": status}), "records")
+    whole_record = F.coalesce("csv_text", F.concat_ws(",", *schema.names))
+    read = _read_fields(spark, paths, schema.names, multiLine=multiline).withColumns(
+        {"file_name": F.col("_metadata.file_name"), "status": status, "empty_lines": _empty_lines(whole_record)}
+    )
+    stored = materialize(parse(read, schema) if parse else read, "records")
+    records = stored.drop("empty_lines")
 
     # The reader passes over empty lines. They are those of the files that do not lie inside a field.
-    whole_record = F.coalesce("csv_text", F.concat_ws(",", *schema.names))
-    inside_fields = records.agg(total(F.regexp_count(whole_record, F.lit(_EMPTY_LINE)))).first()[0]
+    inside_fields = stored.agg(total("empty_lines")).first()[0]
     empty_lines = spark.range(spark.read.text(paths).where(F.col("value") == "").count() - inside_fields)
     return records.unionByName(empty_lines.select(F.lit(SKIPPED).alias("status")), allowMissingColumns=True)
 
@@ -123,9 +136,15 @@ def typed_fields(schema: StructType) -> list[Column]:
     return [read_field(F.col(field.name), field.dataType).alias(field.name) for field in schema]
 
 
+def with_typed_fields(records: DataFrame, schema: StructType) -> DataFrame:
+    """Put :func:`typed_fields` in the place of those fields that are still text. Doing it twice changes nothing."""
+    unparsed = StructType([field for field in schema if records.schema[field.name].dataType == TEXT])
+    return records.withColumns(dict(zip(unparsed.names, typed_fields(unparsed), strict=True)))
+
+
 def loaded_rows(records: DataFrame, schema: StructType, *also: str) -> DataFrame:
     """The loaded records as typed rows, after any record columns named in ``also``."""
-    return records.where(F.col("status") == LOADED).select(*also, *typed_fields(schema))
+    return with_typed_fields(records.where(F.col("status") == LOADED), schema).select(*also, *schema.names)
 
 
 def rejected_records(records: DataFrame, schema: StructType) -> DataFrame:

@@ -9,7 +9,7 @@ from churnloom.jobs.importing import run_import
 from churnloom.schemas import SOURCE_TABLES
 from churnloom.sources.inputs import InputError
 from churnloom.sources.outputs import OutputFolder
-from tests.helpers import assert_same_rows, tuples
+from tests.helpers import assert_same_rows, physical_plan, tuples
 
 AS_OF = date(2025, 3, 1)
 
@@ -47,6 +47,25 @@ def test_month_first_dates_are_accounted_for(spark, tmp_path):
     ]
 
 
+def test_fields_are_parsed_only_while_the_files_are_read(spark, tmp_path, monkeypatch):
+    plans, frame = [], type(spark.range(0))
+
+    def recorded(action):
+        def record(rows):
+            plans.append(physical_plan(rows))
+            return action(rows)
+
+        return record
+
+    monkeypatch.setattr(frame, "collect", recorded(frame.collect))
+    monkeypatch.setattr(frame, "write", property(recorded(frame.write.fget)))
+    output = OutputFolder(spark, str(tmp_path / "out"), "parquet")
+    run_import(write_exports(tmp_path), output, AS_OF, "MM/dd/yyyy", "MM/dd/yyyy HH:mm:ss").collect()
+    for parsing in ("MM/dd/yyyy", "try_cast", "regexp_extract_all"):
+        assert ["FileScan csv" in plan for plan in plans if parsing in plan] == [True] * len(SOURCE_TABLES)
+    assert output.inspect("accounts_quarantine").columns == ["csv_text", "file_name", "reason"]
+
+
 def test_the_command_reads_iso_dates_by_default(spark, tmp_path):
     assert main(["ingest", "--input", write_exports(tmp_path), "--output", str(tmp_path / "out")]) == 0
     master = OutputFolder(spark, str(tmp_path / "out")).read("master_accounts")
