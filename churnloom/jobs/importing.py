import_csv_folder: drop the repeated passes over each table

Symptom: The import read every CSV file twice, and went over each table's stored rows three more times only to count things.
Evidence: 4.6 million source rows cost 41,819,461 rows read, 49 scans and 85 stages; 9.2 million of those reads counted empty lines that the import never uses, and 9.2 million accounted for dates.
Fix: The import no longer asks for empty lines, which the load job still counts, and one grouping per table gives its months and its missing and unreadable dates together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1617 -> 1561 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 11.25 -> 7.13 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6213 -> 5523 s, shuffle 10.83 -> 10.83 GB, spill 0.00 -> 0.00 GB, read 67.47 -> 42.81 GB, longest task 64 -> 33 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1512 -> 1403 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 11.11 -> 6.99 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,7 +13,7 @@ from churnloom.jobs.cleaning import write_cleaned_tables
 from churnloom.jobs.features import run_features
 from churnloom.jobs.loading import quarantine_name, read_export_files
 from churnloom.operators.cleaning import parsed_dates
-from churnloom.operators.reshape import stack_labelled, union_all
+from churnloom.operators.reshape import stack_labelled
 from churnloom.schemas import SOURCE_TABLES
 from churnloom.sources.exports import loaded_rows, rejected_records, with_typed_fields
 from churnloom.sources.outputs import OutputFolder
@@ -33,20 +33,29 @@ def _parsed(records: DataFrame, schema: StructType, date_format: str | None, tim
     return parsed.withColumn(_FAULTS, F.struct(*faults)).drop(*is_blank)
 
 
-def _date_periods(faults: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per date column: the stored rows of each month, and the loaded ones that had no date or no readable one."""
-    row_count = F.count("*").alias("row_count")
+def _as_stored(moment: Column, file_format: str) -> Column:
+    """A date or time as a cleaned table holds it, with a date as midnight. CSV keeps times to the millisecond."""
+    if file_format == "csv":
+        moment = F.substring(moment.cast("string"), 1, len("yyyy-MM-dd HH:mm:ss.SSS"))
+    return moment.cast("timestamp_ntz")
+
+
+def _date_periods(loaded: DataFrame, file_format: str) -> DataFrame:
+    """Per date column: the rows of each month, and those that had no date or no readable one.
+
+    Cleaning keeps every loaded row and its parsed dates, so one pass over those rows accounts for the cleaned table.
+    """
+    names = loaded.schema[_FAULTS].dataType.names
+    cells = [cell for name in names for cell in (F.lit(name), F.col(name), F.col(_FAULTS)[name])]
     extremes = {"earliest": F.min("moment"), "latest": F.max("moment")}
+    stored_extremes = [_as_stored(moment, file_format).alias(name) for name, moment in extremes.items()]
     # Months are named after the grouping, since formatting a date costs more than all else that is done to a row.
-    dated = (
-        stored.unpivot([], faults.columns, "column_name", "moment")
-        .groupBy("column_name", F.trunc(F.to_date("moment"), "month").alias("period"))
-        .agg(row_count, *(moment.cast("timestamp_ntz").alias(name) for name, moment in extremes.items()))
-        .withColumn("period", month_label("period"))
-        .where(F.isnotnull("earliest"))
+    return (
+        loaded.select(F.stack(F.lit(len(names)), *cells).alias("column_name", "moment", "fault"))
+        .groupBy("column_name", "fault", F.trunc(F.to_date("moment"), "month").alias("month"))
+        .agg(F.count("*").alias("row_count"), *stored_extremes)
+        .select("column_name", F.coalesce("fault", month_label("month")).alias("period"), "row_count", *extremes)
     )
-    faulty = faults.unpivot([], None, "column_name", "period").dropna().groupBy("column_name", "period").agg(row_count)
-    return union_all([dated, faulty])
 
 
 def run_import(
@@ -64,7 +73,7 @@ def run_import(
     ``unreadable``), its rows and their earliest and latest value.
     """
     parse = partial(_parsed, date_format=date_format, time_format=time_format)
-    records = read_export_files(output.spark, folder, multiline=multiline, parse=parse)
+    records = read_export_files(output.spark, folder, multiline=multiline, parse=parse, count_empty_lines=False)
     output.build_all(
         {
             quarantine_name(table): partial(rejected_records, rows.drop(_FAULTS), SOURCE_TABLES[table])
@@ -72,8 +81,7 @@ def run_import(
         }
     )
     loaded = {table: loaded_rows(rows, SOURCE_TABLES[table], _FAULTS) for table, rows in records.items()}
-    cleaned = write_cleaned_tables({table: rows.drop(_FAULTS) for table, rows in loaded.items()}, output, as_of)
+    write_cleaned_tables({table: rows.drop(_FAULTS) for table, rows in loaded.items()}, output, as_of)
     run_features(output, output, as_of)
-    faults = {table: rows.select(f"{_FAULTS}.*") for table, rows in loaded.items()}
-    periods = {table: _date_periods(rows, cleaned[f"{table}_clean"]) for table, rows in faults.items()}
+    periods = {table: _date_periods(rows, output.file_format) for table, rows in loaded.items()}
     return stack_labelled(periods, "table_name")

@@ -22,6 +22,7 @@ def read_export_files(
     tables: Iterable[str] = tuple(SOURCE_TABLES),
     multiline: bool = True,
     parse: exports.FieldParser | None = None,
+    count_empty_lines: bool = True,
 ) -> dict[str, DataFrame]:
     """The records of each source table, from headed CSV files whose names may have a prefix and a number or date.
 
@@ -36,7 +37,8 @@ def read_export_files(
         paths = export_paths(spark, folder, table)
         if not paths:
             raise InputError(f"There is no CSV export of {table} in {folder}")
-        readers[table] = partial(exports.records_from_files, spark, paths, SOURCE_TABLES[table], multiline, parse)
+        schema = SOURCE_TABLES[table]
+        readers[table] = partial(exports.records_from_files, spark, paths, schema, multiline, parse, count_empty_lines)
     return dict(zip(readers, run_together(spark, readers.values()), strict=True))
 
 

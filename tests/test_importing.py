@@ -1,5 +1,6 @@
 """The import job reads dates by exactly the given patterns, and accounts for each of them."""
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -47,7 +48,9 @@ def test_month_first_dates_are_accounted_for(spark, tmp_path):
     ]
 
 
-def test_fields_are_parsed_only_while_the_files_are_read(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def plans(spark, monkeypatch) -> list[str]:
+    """The plans of all that is written or fetched during a test."""
     plans, frame = [], type(spark.range(0))
 
     def recorded(action):
@@ -58,7 +61,12 @@ def test_fields_are_parsed_only_while_the_files_are_read(spark, tmp_path, monkey
         return record
 
     monkeypatch.setattr(frame, "collect", recorded(frame.collect))
+    monkeypatch.setattr(frame, "count", recorded(frame.count))
     monkeypatch.setattr(frame, "write", property(recorded(frame.write.fget)))
+    return plans
+
+
+def test_fields_are_parsed_only_while_the_files_are_read(spark, tmp_path, plans):
     output = OutputFolder(spark, str(tmp_path / "out"), "parquet")
     run_import(write_exports(tmp_path), output, AS_OF, "MM/dd/yyyy", "MM/dd/yyyy HH:mm:ss").collect()
     for parsing in ("MM/dd/yyyy", "try_cast", "regexp_extract_all"):
@@ -66,6 +74,34 @@ def test_fields_are_parsed_only_while_the_files_are_read(spark, tmp_path, monkey
     assert output.inspect("accounts_quarantine").columns == ["csv_text", "file_name", "reason"]
 
 
+def test_the_files_are_read_once_and_the_dates_counted_in_one_pass(spark, tmp_path, plans):
+    periods = run_import(write_exports(tmp_path), OutputFolder(spark, str(tmp_path / "out"), "parquet"), AS_OF)
+    assert re.findall(r"FileScan (csv|text)", "".join(plans)) == ["csv"] * len(SOURCE_TABLES)
+    assert physical_plan(periods).count("FileScan") == len(SOURCE_TABLES)
+
+
+@pytest.mark.parametrize(("file_format", "microseconds"), [("parquet", 123999), ("csv", 123000)])
+def test_odd_records_are_accounted_for_as_they_are_stored(spark, tmp_path, file_format, microseconds):
+    # Made up for the test: empty lines, a repeated header and record, null ids, a short and an overlong record.
+    header, repeated = ",".join(SOURCE_TABLES["support_tickets"].names), "T,A0,03/10/2024 02:30:00.123999,soon"
+    lines = [header, "", repeated, "", "", header, repeated, ",,,", 'U,,"a\n\nb"', repeated + "," * 9, ""]
+    folder, output = write_exports(tmp_path), OutputFolder(spark, str(tmp_path / "out"), file_format)
+    (tmp_path / "crm_support_tickets_2025-01.csv").write_text("\n".join(lines) + "\n")
+    periods = run_import(folder, output, AS_OF, "MM/dd/yyyy", "MM/dd/yyyy HH:mm:ss.SSSSSS")
+    submitted = datetime(2024, 3, 10, 2, 30, 0, microseconds)
+    expected = [
+        ("submitted_at", "2024-03", 2, submitted, submitted),
+        ("submitted_at", "missing", 1, None, None),
+        ("submitted_at", "unreadable", 1, None, None),
+        ("closed_at", "missing", 2, None, None),
+        ("closed_at", "unreadable", 2, None, None),
+    ]
+    assert_same_rows(tuples(periods.where("table_name = 'support_tickets'").drop("table_name")), expected)
+    stored = tuples(output.read("support_tickets_clean"), "ticket_id", "submitted_at")
+    assert_same_rows(stored, [("T", submitted), ("T", submitted), (None, None), ("U", None)])
+    assert output.inspect("support_tickets_quarantine").count() == 1
+
+
 def test_the_command_reads_iso_dates_by_default(spark, tmp_path):
     assert main(["ingest", "--input", write_exports(tmp_path), "--output", str(tmp_path / "out")]) == 0
     master = OutputFolder(spark, str(tmp_path / "out")).read("master_accounts")
