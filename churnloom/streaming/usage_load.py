@@ -1,5 +1,9 @@
 """Loading arriving usage into a table stored by month, without the rows that are delivered again."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +27,15 @@ def _folder_columns() -> list[Column]:
     return [table.alias("table"), month.alias("usage_month")]
 
 
+@contextmanager
+def _computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors' disks until the block ends. Scratch tables would pile up while a stream runs."""
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+
+
 class UsageLoad(BatchwiseJob):
     """Appends each distinct row once to ``table=usage`` or, if it has no readable date, ``table=quarantine``.
 
@@ -39,18 +52,19 @@ class UsageLoad(BatchwiseJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         hashed = rows.withColumn("row_hash", F.xxhash64(*rows.columns))
-        arrived = hashed.select("row_hash").distinct()
-        hit_days = self._stored_on(rows, batch).join(arrived, "row_hash", "left_semi").select("usage_date")
-        suspects = self._stored_on(hit_days, batch).join(arrived, "row_hash", "left_semi")
-        fresh = (
-            union_all([hashed, suspects.select(*hashed.columns, "batch")])
-            .groupBy(*hashed.columns)
-            .agg(F.min("batch").alias("stored_by"))
-            .where(F.isnull("stored_by"))
-            .select(*hashed.columns, *_folder_columns(), F.lit(batch).alias("batch"))
-        )
-        by_day = fresh.hint("rebalance", "usage_month").sortWithinPartitions(*_FOLDERS, "usage_date")
-        by_day.write.option("partitionOverwriteMode", "dynamic").parquet(self.tables, "overwrite", _FOLDERS)
+        if batch == 0:
+            # There is no earlier batch to compare with.
+            self._append(hashed.distinct(), batch)
+            return
+        with _computed_once(hashed), _computed_once(self._hits(hashed, batch)) as hits:
+            suspects = self._stored_on(hits, batch).join(hits, "row_hash", "left_semi")
+            fresh = (
+                union_all([hashed, suspects.select(*hashed.columns, "batch")])
+                .groupBy(*hashed.columns)
+                .agg(F.min("batch").alias("stored_by"))
+                .where(F.isnull("stored_by"))
+            )
+            self._append(fresh.drop("stored_by"), batch)
 
     def rows(self) -> DataFrame:
         """All stored rows. The ``usage_month`` of a quarantined one reads ``quarantine``."""
@@ -63,6 +77,16 @@ class UsageLoad(BatchwiseJob):
             total("usage_count").alias("total_usage_count"),
         )
 
+    def _append(self, fresh: DataFrame, batch: int) -> None:
+        filed = fresh.select("*", *_folder_columns(), F.lit(batch).alias("batch"))
+        by_day = filed.hint("rebalance", "usage_month").sortWithinPartitions(*_FOLDERS, "usage_date")
+        by_day.write.option("partitionOverwriteMode", "dynamic").parquet(self.tables, "overwrite", _FOLDERS)
+
+    def _hits(self, hashed: DataFrame, batch: int) -> DataFrame:
+        """The day and hash of the stored rows whose hash has arrived again."""
+        arrived = hashed.select("row_hash").distinct()
+        return self._stored_on(hashed, batch).select("usage_date", "row_hash").join(arrived, "row_hash", "left_semi")
+
     def _stored_on(self, dated: DataFrame, batch: int) -> DataFrame:
         """What earlier batches stored for these rows' days. An interrupted run of this batch does not count."""
         folder = F.format_string("table=%s/usage_month=%s", *_folder_columns())

@@ -197,3 +197,25 @@ def test_different_usage_rows_with_one_hash_both_stay(spark, tmp_path):
     job.process(tidy_rows(spark, "feature_usage", first), 0)
     job.process(tidy_rows(spark, "feature_usage", first, second), 1)
     assert tuples(job.result()) == [("2025-01", 2, 1, 5)]
+
+
+def test_the_usage_load_reads_each_arriving_row_once_and_keeps_no_copy(spark, tmp_path):
+    job, landing = UsageLoad(spark, str(tmp_path / "job")), tmp_path / "landing"
+    persisted = set(spark.sparkContext._jsc.getPersistentRDDs())
+    deliver(landing, "feature_usage", used_on("2025-01-01", "2025-01-02"))
+    deliver(landing, "feature_usage", used_on("2025-01-02", "2025-02-01"))
+    query = job.start(str(landing), max_files_per_batch=1)
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [2, 2]
+    assert sorted(tuples(job.result())) == [("2025-01", 2, 1, 4), ("2025-02", 1, 1, 2)]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= persisted
+
+
+def test_null_undated_and_repeated_usage_rows_are_kept_once_through_replays(spark, tmp_path, many_partitions):
+    # Made up for the test: a row of nulls, one without an id, and two that are equal once their dates are null.
+    odd = [{}, {"usage_date": "2025-01-01"}, *used_on("2025-01-01", "soon", " ")]
+    job = UsageLoad(spark, str(tmp_path))
+    for batch, rows in enumerate([odd * 2, [], odd + used_on("2025-01-02") * 2, odd]):
+        for _ in range(2):
+            job.process(tidy_rows(spark, "feature_usage", *rows), batch)
+    assert sorted(tuples(job.result())) == [("2025-01", 3, 1, 4), ("quarantine", 2, 1, 2)]
