full_refresh: count rows while writing them

Symptom: After a refresh, all 14 CSV outputs were parsed again just to count their rows, and the master table once more for a log line.
Evidence: Those counts were 15 of 56 scans and 4.9 million of 19,736,479 rows read, in a job of 101 stages that read 987 MB.
Fix: Each write counts its own rows, on a copy of the caller's session, and the progress note keeps the count; the inventory reads an output only if it has no count or its files have changed since.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 850 -> 814 s, shuffle 1.55 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 10.73 -> 6.69 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 2944 -> 2879 s, shuffle 9.61 -> 9.61 GB, spill 0.00 -> 0.00 GB, read 64.35 -> 40.11 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 796 -> 739 s, shuffle 1.43 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 10.65 -> 6.62 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -23,5 +23,5 @@ def run_features(cleaned: OutputFolder, output: OutputFolder, as_of: date) -> Da
     status, subscriptions, usage, tickets = map(cleaned.read, FEATURE_INPUTS)
     rows = master_accounts(status, with_tenure(subscriptions, as_of), subscription_usage(usage), ticket_rollup(tickets))
     master = output.write("master_accounts", rows)
-    log.info("Master table: %d rows, %d columns", master.count(), len(master.columns))
+    log.info("Master table: %d rows, %d columns", output.row_count("master_accounts"), len(master.columns))
     return master

@@ -18,12 +18,12 @@ from churnloom.jobs.features import run_features
 from churnloom.jobs.manifest import check_exports
 from churnloom.jobs.reports import run_cohorts, run_metrics
 from churnloom.operators.cleaning import with_iso_dates
-from churnloom.operators.profiling import table_shapes
+from churnloom.operators.profiling import Shape, table_shapes
 from churnloom.schemas import CHURN_REPORTS, CLEANED_TABLES, COHORT_REPORTS, SOURCE_TABLES
 from churnloom.sources.filesystem import FileSystem
 from churnloom.sources.inputs import locate_table, read_tables
 from churnloom.sources.literals import literal_table
-from churnloom.sources.outputs import OutputFolder
+from churnloom.sources.outputs import CountingFolder, OutputFolder
 
 log = logging.getLogger(__name__)
 
@@ -38,11 +38,15 @@ PROGRESS_FILE = "_refresh_progress.json"
 
 @dataclass
 class Progress:
-    """What the folder was last refreshed from, the runs so far, and the run that finished each stage."""
+    """What the folder was last refreshed from, the runs so far, and the run that finished each stage.
+
+    ``written`` has each output's number of rows, and the fingerprint of the files that they were written to.
+    """
 
     request: str = ""
     runs: int = 0
     finished: dict[str, int] = field(default_factory=dict)
+    written: dict[str, dict] = field(default_factory=dict)
 
     @classmethod
     def load(cls, output: OutputFolder) -> "Progress":
@@ -56,6 +60,20 @@ class Progress:
     def save(self, output: OutputFolder) -> None:
         FileSystem(output.spark).write_text(f"{output.root}/{PROGRESS_FILE}", json.dumps(asdict(self), indent=2))
 
+    def finish(self, stage: str, output: OutputFolder) -> None:
+        """Note that this run has finished a stage, and what the stage wrote."""
+        self.finished[stage] = self.runs
+        for name in STAGE_OUTPUTS[stage]:
+            self.written[name] = {"rows": output.row_count(name), "files": _describe_files(output, name)}
+
+    def is_as_written(self, name: str, output: OutputFolder) -> bool:
+        """Whether an output's rows were counted, and its files have not changed since."""
+        return name in self.written and self.written[name]["files"] == _describe_files(output, name)
+
+
+def _describe_files(output: OutputFolder, name: str) -> str:
+    return str(FileSystem(output.spark).fingerprint(output.path(name)))
+
 
 def _describe_request(input_dir: str, output: OutputFolder, as_of: date, date_format: str | None) -> str:
     files = FileSystem(output.spark)
@@ -75,6 +93,7 @@ def run_refresh(
     """Bring all 14 outputs up to date and return the export check, or ``None`` if told to stop early."""
     if stop_after not in (None, *STAGE_OUTPUTS):
         raise ValueError(f"There is no stage named {stop_after!r}")
+    given, output = output, CountingFolder(output)
     as_stored = read_tables(output.spark, input_dir, multiline=multiline)
     raw = {table: with_iso_dates(rows, date_format) for table, rows in as_stored.items()}
     stages = {
@@ -89,6 +108,7 @@ def run_refresh(
     if earlier.request == progress.request:
         intact = takewhile(lambda stage: all(map(output.has, STAGE_OUTPUTS[stage])), earlier.finished)
         progress.finished = {stage: earlier.finished[stage] for stage in intact}
+        progress.written = earlier.written
     # Saved before anything is overwritten, so that the note never vouches for outputs of another request.
     progress.save(output)
 
@@ -98,20 +118,26 @@ def run_refresh(
         else:
             log.info("Running stage %s", stage)
             run()
-            progress.finished[stage] = progress.runs
+            progress.finish(stage, output)
             progress.save(output)
         if stage == stop_after:
             return None
-    return check_exports(output)
+    return check_exports(given)
 
 
 def refresh_inventory(output: OutputFolder) -> DataFrame:
-    """One row per output of a finished stage: its shape, and the number of the run that wrote it."""
-    finished = Progress.load(output).finished
-    stage_of = {name: stage for stage in finished for name in STAGE_OUTPUTS[stage]}
-    shapes = table_shapes({name: output.read(name) for name in stage_of})
+    """One row per output of a finished stage: its shape, and the number of the run that wrote it.
+
+    Rows were counted as they were written. Only an output that has changed since is read to count them again.
+    """
+    progress = Progress.load(output)
+    stage_of = {name: stage for stage in progress.finished for name in STAGE_OUTPUTS[stage]}
+    stored = {name: output.read(name) for name in stage_of}
+    shapes = table_shapes({name: rows for name, rows in stored.items() if not progress.is_as_written(name, output)})
+    for name in stored.keys() - shapes.keys():
+        shapes[name] = Shape(progress.written[name]["rows"], len(stored[name].columns))
     return literal_table(
         output.spark,
-        [(name, stage, *shapes[name], finished[stage]) for name, stage in stage_of.items()],
+        [(name, stage, *shapes[name], progress.finished[stage]) for name, stage in stage_of.items()],
         "output_name string, stage string, row_count bigint, column_count int, written_in_run int",
     )

@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -25,6 +27,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def copy_session(spark: SparkSession) -> SparkSession:
+    """A session of its own on the same executors, with the settings that ``spark`` has now."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Spark refuses settings of the whole application, which both sessions share anyway.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    return session
+
+
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once and return their results in the order given.
 

@@ -3,11 +3,12 @@
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnloom.schemas import STORED_TABLES
-from churnloom.session import run_together
+from churnloom.session import copy_session, run_together
 from churnloom.sources.exports import CSV_DIALECT
 from churnloom.sources.filesystem import MARK_SUCCESS, FileSystem
 from churnloom.sources.inputs import InputError
@@ -83,6 +84,10 @@ class OutputFolder:
             raise InputError(f"{self.path(table)} is missing or unfinished; run the job that writes it")
         return self._load(table, STORED_TABLES[table])
 
+    def row_count(self, table: str) -> int:
+        """The number of rows in a stored table."""
+        return self.read(table).count()
+
     def inspect(self, table: str) -> DataFrame:
         """A table with the columns that its files have, whatever was declared. CSV columns are text."""
         return self._load(table, None)
@@ -98,3 +103,24 @@ class OutputFolder:
     def _load(self, table: str, schema: StructType | None) -> DataFrame:
         options = _READ_OPTIONS[self.file_format]
         return self.spark.read.load(self.path(table), self.file_format, schema, **options)
+
+
+class CountingFolder(OutputFolder):
+    """The same folder, counting each table's rows as it writes them, so that no file is read just for that.
+
+    Build the rows on this folder's ``spark``, which is a copy: a session that has observed a query can no longer be
+    serialized, and some MLlib models then fail on it.
+    """
+
+    def __init__(self, folder: OutputFolder):
+        super().__init__(copy_session(folder.spark), folder.root, folder.file_format)
+        self._row_counts: dict[str, int] = {}
+
+    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        written = Observation()
+        stored = super().write(table, rows.observe(written, F.count("*").alias("rows")), partition_by)
+        self._row_counts[table] = written.get["rows"]
+        return stored
+
+    def row_count(self, table: str) -> int:
+        return self._row_counts[table] if table in self._row_counts else super().row_count(table)

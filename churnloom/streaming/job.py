@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from churnloom.operators.cleaning import standardize, with_iso_dates
 from churnloom.operators.reshape import union_all
 from churnloom.schemas import LONG, RAW_TABLES, schema_of
+from churnloom.session import copy_session
 from churnloom.sources.batches import MergedTable
 from churnloom.sources.filesystem import FileSystem
 from churnloom.sources.literals import literal_table
@@ -106,9 +107,7 @@ class AggregationJob(StreamJob):
 
     def stream_session(self) -> SparkSession:
         """A copy of the job's session, so that no other query is planned with the state's number of partitions."""
-        session = self.spark.newSession()
-        for key, value in self.spark.conf.getAll.items() - session.conf.getAll.items():
-            session.conf.set(key, value)
+        session = copy_session(self.spark)
         session.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
         return session
 

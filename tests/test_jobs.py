@@ -1,18 +1,21 @@
 """The batch jobs: what they write, and how they behave when stopped and run again."""
 
 import csv
+import json
 import shutil
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from churnloom.jobs import refresh
 from churnloom.jobs.features import run_features
 from churnloom.jobs.manifest import DASHBOARD_EXPORTS, check_exports
-from churnloom.jobs.refresh import Progress, run_refresh
+from churnloom.jobs.refresh import Progress, refresh_inventory, run_refresh
 from churnloom.jobs.updates import CHANGE_FEEDS, SubscriptionTable, arrival_batches
 from churnloom.operators.metrics import segment_summary
 from churnloom.plans import exploration, ingestion, publishing, quality, updates
@@ -51,6 +54,44 @@ def test_a_resumed_refresh_writes_all_outputs_in_full(refreshed, messy_dir):
         assert written_in_run == (1 if stage in ("clean", "features") else 2)
 
 
+def test_the_inventory_reads_no_output_again(spark, refreshed):
+    folder, inventory = refreshed
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "inventory")
+    try:
+        listed = refresh_inventory(OutputFolder(spark, folder.root))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs("inventory") == []
+    assert listed.collect() == inventory
+
+
+@pytest.mark.parametrize("counts_noted", [True, False])
+def test_the_inventory_counts_an_output_that_changed_or_has_no_noted_count(refreshed, refreshed_copy, counts_noted):
+    (Path(refreshed_copy.path("core_metrics")) / "part-added.csv").write_text("Metric,Value\nAdded,1.0\n")
+    if not counts_noted:
+        note = Path(refreshed_copy.root) / refresh.PROGRESS_FILE
+        note.with_name(f".{note.name}.crc").unlink()
+        note.write_text(json.dumps({key: json.loads(note.read_text())[key] for key in ("request", "runs", "finished")}))
+    expected = {row.output_name: row.row_count for row in refreshed[1]} | {"core_metrics": 13}
+    assert dict(tuples(refresh_inventory(refreshed_copy), "output_name", "row_count")) == expected
+
+
+def test_the_inventory_agrees_with_the_files_on_null_repeated_and_absent_rows(spark, tmp_path):
+    # Made up for the test: rows of nulls, a repeated id and a name with line breaks. The other tables are empty.
+    accounts = [{}, {"account_id": "A", "account_name": 'a\n\n"b"'}] * 2
+    input_dir = write_tables(tmp_path / "input", accounts=accounts, feature_usage=[{}] * 3)
+    folder = OutputFolder(spark, str(tmp_path / "output"))
+    counts = dict(tuples(publishing.full_refresh(spark, input_dir, output_dir=folder.root), "output_name", "row_count"))
+    assert counts == {name: folder.read(name).count() for name in STORED_TABLES}
+    assert (counts["master_accounts"], counts["feature_usage_clean"], counts["churn_reason_summary"]) == (4, 3, 0)
+
+
+def test_models_still_run_on_the_session_after_a_refresh(spark, refreshed):
+    labelled = spark.range(4).select(array_to_vector(F.array("id")).alias("features"), (F.col("id") % 2).alias("label"))
+    assert len(LogisticRegression(maxIter=1).fit(labelled).transform(labelled).collect()) == 4
+
+
 def test_report_files_hold_their_rows_in_order(refreshed):
     folder, _ = refreshed
     parts = sorted(Path(folder.path("segment_summary")).glob("part-*"))

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from churnloom.jobs.loading import load_exports, read_exports
@@ -13,7 +14,7 @@ from churnloom.sources.batches import BatchLog, MergedTable
 from churnloom.sources.exports import loaded_rows, records_from_table, rejected_records
 from churnloom.sources.inputs import InputError, read_table
 from churnloom.sources.literals import literal_table
-from churnloom.sources.outputs import OutputFolder
+from churnloom.sources.outputs import CountingFolder, OutputFolder
 from churnloom.sources.scratch import scratch_folder
 from tests.helpers import assert_same_rows, tuples, values
 
@@ -57,6 +58,15 @@ def test_a_table_that_is_not_an_earlier_output_is_never_replaced(spark, tmp_path
     assert spark.read.parquet(str(tmp_path / "accounts.parquet")).count() == 3
 
 
+def test_rows_are_counted_on_a_session_that_was_given_settings_after_its_start(spark, tmp_path):
+    settings = {"spark.executor.memory": "7g", "spark.sql.shuffle.partitions": "3"}
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.newSession(), settings)
+    folder = CountingFolder(OutputFolder(session, str(tmp_path)))
+    assert folder.spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    folder.write("table", folder.spark.range(5).orderBy(F.desc("id")))
+    assert folder.row_count("table") == 5
+
+
 def test_a_missing_table_or_column_is_an_error(spark, tmp_path):
     with pytest.raises(InputError, match="accounts"):
         read_table(spark, str(tmp_path), "accounts")
