import_csv_folder: parse each date once

Symptom: A date or time read with a pattern such as MM/dd/yyyy was parsed twice, once to test its year and once for its value.
Evidence: Spark's generated code held two parser calls per value, and reading the usage files was the import's costliest stage, at 29 CPU s of a job that took 1,436 CPU s a GB.
Fix: The range test compares the parsed time itself with the first and last allowed moment, so the test and the result share one parse.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1617 -> 1561 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 11.25 -> 7.13 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6213 -> 5523 s, shuffle 10.83 -> 10.83 GB, spill 0.00 -> 0.00 GB, read 67.47 -> 42.81 GB, longest task 64 -> 33 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1512 -> 1403 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 11.11 -> 6.99 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,6 +1,6 @@
 """Parsing dates and naming calendar periods. Nothing here depends on the session's time zone."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,7 +27,9 @@ def parse_exactly(text: Column, pattern: str) -> Column:
     # It is read as UTC, since the session's zone may skip that hour for summer time.
     instant = F.try_to_timestamp(F.concat(strip_to_null(text), F.lit(" Z")), F.lit(f"{pattern} X"))
     moment = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH).cast("timestamp_ntz"))
-    return F.when(F.year(moment).between(date.min.year, date.max.year), moment)
+    # Bounding the time itself, rather than its year, lets Spark parse the text once for the test and the result.
+    first, last = (F.lit(str(limit)).cast("timestamp_ntz") for limit in (datetime.min, datetime.max))
+    return F.when(moment.between(first, last), moment)
 
 
 def to_iso(text: Column, date_format: str) -> Column:

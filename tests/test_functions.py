@@ -120,3 +120,16 @@ def test_high_risk_needs_all_three_conditions(spark):
 )
 def test_exported_fields_that_misfit_their_type_are_null(check, data_type, expected):
     check(lambda field: fields.read_field(field, data_type), "string", expected)
+
+
+def test_an_exact_pattern_reads_the_years_1_to_9999_only(check):
+    # Made up for the test: the first and last readable times, those just beyond them, and text that is no time.
+    inside = {"01/01/0001 00:00:00.000000": datetime.min, " 12/31/9999 23:59:59.999999 ": datetime.max}
+    outside = ["12/31/0000 23:59:59.999999", "01/01/+10000 00:00:00.000000", "01/01/-0001 00:00:00.000000"]
+    expected = inside | dict.fromkeys([*outside, "soon", "", None])
+    check(lambda value: dates.parse_exactly(value, "MM/dd/yyyy HH:mm:ss.SSSSSS"), "string", expected)
+
+
+def test_an_exact_pattern_parses_each_text_once(spark, capsys):
+    spark.range(1).select(dates.parse_exactly(F.col("id").cast("string"), "MM/dd/yyyy")).explain("codegen")
+    assert capsys.readouterr().out.count(".parse(") == 1
